@@ -16,11 +16,17 @@ from pyspark.sql import functions as F
 from clickwise.operators.ranking import CLICK_COLUMN, ranking_window, with_click_column
 
 
-def display_ap(scored: DataFrame, k: int = 12, ascending: bool = False) -> DataFrame:
-    """(display_id, ap) for every display of the scored rows."""
+def display_ap(scored: DataFrame, k: int = 12, ascending: bool = False,
+               keys: tuple[str, ...] = ("display_id",), with_rows: bool = False) -> DataFrame:
+    """(*keys, ap) for every display of the scored rows.
+
+    ``keys`` ends with display_id and may start with the columns of several
+    rankings evaluated together; ``with_rows`` adds n_rows, the display's
+    row count.
+    """
     if k < 1:
         raise ValueError("k must be positive")
-    order = ranking_window(ascending)
+    order = ranking_window(ascending, keys)
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = (with_click_column(scored)
               .withColumn("position", F.row_number().over(order))
@@ -29,18 +35,23 @@ def display_ap(scored: DataFrame, k: int = 12, ascending: bool = False) -> DataF
                    & (F.col(CLICK_COLUMN) == 1) & (F.col("position") <= k))
     hits = (ranked.withColumn("_hit", first_click.cast("int"))
             .withColumn("_hits_so_far", F.sum("_hit").over(running)))
-    per_display = hits.groupBy("display_id").agg(
+    per_display = hits.groupBy(*keys).agg(
         F.sum(F.when(F.col("_hit") == 1, F.col("_hits_so_far") / F.col("position"))
               .otherwise(0.0)).alias("_precision_sum"),
-        F.sum(CLICK_COLUMN).alias("_clicked_rows"))
+        F.sum(CLICK_COLUMN).alias("_clicked_rows"),
+        F.count(F.lit(1)).alias("n_rows"))
+    extra = ["n_rows"] if with_rows else []
     return per_display.select(
-        "display_id",
+        *keys, *extra,
         F.when(F.col("_clicked_rows") > 0,
                F.col("_precision_sum") / F.least(F.col("_clicked_rows"), F.lit(k)))
         .otherwise(0.0).alias("ap"))
 
 
-def mean_ap(ap: DataFrame) -> DataFrame:
-    """One row: n_displays and map_at_k, the unweighted mean AP (NULL if none)."""
-    return ap.agg(F.count(F.lit(1)).alias("n_displays"),
-                  F.avg("ap").alias("map_at_k"))
+def mean_ap(ap: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """n_displays and map_at_k, the unweighted mean AP (NULL if none).
+
+    One row, or one row per value of the ``by`` columns.
+    """
+    return ap.groupBy(*by).agg(F.count(F.lit(1)).alias("n_displays"),
+                               F.avg("ap").alias("map_at_k"))

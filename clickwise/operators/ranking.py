@@ -10,17 +10,19 @@ from clickwise.functions import click_flag
 CLICK_COLUMN = "_click"
 
 
-def ranking_window(ascending: bool = False):
+def ranking_window(ascending: bool = False, keys: tuple[str, ...] = ("display_id",)):
     """Order of the ads within a display.
 
     Score first (highest first unless ``ascending``), ties by smaller ad_id,
     and the rows of one ad with a click before those without, so that the
     first row of an ad tells whether the ad was clicked in the display;
-    the raw ``clicked`` value settles the order of the remaining rows.  The window orders by the ``_click`` column that ``with_click_column``
+    the raw ``clicked`` value settles the order of the remaining rows.
+    ``keys`` may add columns in front of display_id, so that several
+    rankings of the same display are ranked in one pass.  The window orders by the ``_click`` column that ``with_click_column``
     adds, so that every window over the same order shares one sort.
     """
     score = F.col("score").asc() if ascending else F.col("score").desc()
-    return (Window.partitionBy("display_id")
+    return (Window.partitionBy(*keys)
             .orderBy(score, F.col("ad_id").asc(), F.col(CLICK_COLUMN).desc(),
                      F.col("clicked").asc_nulls_first()))
 

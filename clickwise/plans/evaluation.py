@@ -12,13 +12,16 @@ Every step is a DataFrame transformation; nothing is collected.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwise.operators.ctr import attach_scores, check_reg, smoothed_ctr
+from clickwise.operators import similarity
+from clickwise.operators.ctr import ad_counts, attach_scores, check_reg, smoothed_ctr
 from clickwise.operators.metrics import display_ap, mean_ap
 from clickwise.operators.ranking import rank_ads
-from clickwise.operators.sampling import DEFAULT_SEED, split_train_valid
+from clickwise.operators.sampling import DEFAULT_SEED, sampled_rows, split_train_valid
 
 
 def ctr_scores(train: DataFrame, reg: float = 10) -> DataFrame:
@@ -60,3 +63,104 @@ def evaluate_ctr_ranking(impressions: DataFrame, portion: float = 1.0, fraction:
     """MAP@k of ranking held-out displays by smoothed CTR learned on the rest."""
     check_reg(reg)
     return mean_ap(ctr_display_ap(impressions, portion, fraction, seed, reg, k, ascending))
+
+
+def fallback_scores(impressions: DataFrame, promoted_ads: DataFrame, doc_meta: DataFrame,
+                    portion: float = 1.0, fraction: float = 0.01, seed: int = DEFAULT_SEED,
+                    reg: float = 10, neighbors: int = 10, fallback: bool = True) -> DataFrame:
+    """(ad_id, score, source): CTR, else the neighbours' mean CTR, else 0."""
+    rows = sampled_rows(impressions, portion, seed)
+    activity = similarity.ad_activity(rows, fraction, seed, reg)
+    if not fallback:
+        return similarity.ctr_with_fallback(activity, None, fallback=False)
+    profiles = similarity.ad_profiles(promoted_ads, doc_meta)
+    nearest = similarity.nearest_warm_ads(
+        similarity.cold_ads(activity).join(profiles, "ad_id"),
+        similarity.ad_profiles_with_ctr(activity, profiles), neighbors)
+    return similarity.ctr_with_fallback(activity, similarity.neighbor_mean_ctr(nearest))
+
+
+def evaluate_similar_ad_ranking(impressions: DataFrame, promoted_ads: DataFrame,
+                                doc_meta: DataFrame, portion: float = 1.0,
+                                fraction: float = 0.01, seed: int = DEFAULT_SEED,
+                                reg: float = 10, neighbors: int = 10, k: int = 12,
+                                fallback: bool = True) -> DataFrame:
+    """MAP@k of the CTR ranking where cold ads take their neighbours' mean CTR.
+
+    Scores are rounded to 9 decimals before ranking, so that sums taken in
+    a different order cannot flip a tie.
+    """
+    scores = fallback_scores(impressions, promoted_ads, doc_meta, portion, fraction, seed,
+                             reg, neighbors, fallback)
+    _, valid = split_train_valid(impressions, portion, fraction, seed)
+    return evaluate_scores(valid, scores.select("ad_id", F.round("score", 9).alias("score")),
+                           k)
+
+
+def evaluate_keyed(valid: DataFrame, keyed_scores: DataFrame, key: str, values: list,
+                   k: int = 12) -> DataFrame:
+    """(key, n_displays, map_at_k) for several scorers on the same rows.
+
+    ``keyed_scores`` holds (key, ad_id, score) for each of ``values``.  The
+    validation rows are repeated once per key value (a short, fixed list)
+    and all rankings are ranked and evaluated in one pass.
+    """
+    tagged = valid.select("display_id", "ad_id", "clicked").withColumn(
+        key, F.explode(F.array(*[F.lit(v) for v in values])))
+    scores = keyed_scores.select(key, "ad_id", F.col("score").alias("_score"))
+    scored = (tagged.join(scores, [key, "ad_id"], "left")
+              .withColumn("score", F.coalesce("_score", F.lit(0.0))).drop("_score"))
+    return mean_ap(display_ap(scored, k, keys=(key, "display_id")), by=(key,))
+
+
+REG_SWEEP = [0, 1, 2, 5, 10, 20, 50, 100, 200]
+
+
+def reg_sweep(impressions: DataFrame, regs: list[int] | None = None, fraction: float = 0.2,
+              seed: int = DEFAULT_SEED, k: int = 12) -> DataFrame:
+    """(reg, n_displays, map_at_k) for each smoothing constant."""
+    regs = list(REG_SWEEP if regs is None else regs)
+    for reg in regs:
+        check_reg(reg)
+    train, valid = split_train_valid(impressions, 1.0, fraction, seed)
+    counts = ad_counts(train).where(F.col("clicks") > 0)
+    keyed = (counts.withColumn("reg", F.explode(F.array(*[F.lit(r) for r in regs])))
+             .select("reg", "ad_id",
+                     (F.col("clicks") / (F.col("views") + F.col("reg"))).alias("score")))
+    return evaluate_keyed(valid, keyed, "reg", regs, k).select("reg", "n_displays",
+                                                               "map_at_k")
+
+
+def compare_rankers(impressions: DataFrame, promoted_ads: DataFrame, doc_meta: DataFrame,
+                    fraction: float = 0.2, seed: int = DEFAULT_SEED, reg: float = 10,
+                    neighbors: int = 10, k: int = 12) -> DataFrame:
+    """(ranker, n_displays, map_at_k) of four scorers on one split.
+
+    'ctr' (smoothed, highest first), 'ctr_ascending' (lowest first, ties
+    still by smaller ad id), 'ctr_raw' (no smoothing) and 'ctr_fallback'
+    (similar-ad fallback for cold ads, scores rounded to 9 decimals).
+    """
+    train, valid = split_train_valid(impressions, 1.0, fraction, seed)
+    smoothed = ctr_scores(train, reg)
+    fallback = fallback_scores(impressions, promoted_ads, doc_meta, 1.0, fraction, seed, reg,
+                               neighbors).select("ad_id", F.round("score", 9).alias("score"))
+    scorers = {
+        "ctr": smoothed,
+        # Lowest score first with ties still by ad id: rank by the negated score.
+        "ctr_ascending": smoothed.select("ad_id", (-F.col("score")).alias("score")),
+        "ctr_raw": ctr_scores(train, 0),
+        "ctr_fallback": fallback,
+    }
+    keyed = reduce(DataFrame.unionByName,
+                   [df.select(F.lit(name).alias("ranker"), "ad_id", "score")
+                    for name, df in scorers.items()])
+    return evaluate_keyed(valid, keyed, "ranker", list(scorers), k).select(
+        "ranker", "n_displays", "map_at_k")
+
+
+def map_by_display_size(impressions: DataFrame, fraction: float = 0.2,
+                        seed: int = DEFAULT_SEED, reg: float = 10, k: int = 12) -> DataFrame:
+    """(n_rows, n_displays, map_at_k) by the row count of a held-out display."""
+    train, valid = split_train_valid(impressions, 1.0, fraction, seed)
+    ap = display_ap(score_rows(valid, ctr_scores(train, reg)), k, with_rows=True)
+    return mean_ap(ap, by=("n_rows",))
