@@ -1,9 +1,8 @@
-"""A stored table that batches are merged into, each batch at most once.
+"""Stored tables that batches are merged into, each batch at most once.
 
-The table is a series of immutable Parquet snapshots plus a commit log:
-one small JSON record per merged batch naming the batch and the snapshot
-it produced.  A merge writes a new snapshot into a fresh folder and then
-appends its record; the record is the commit, so a merge that dies before
+A table is a series of immutable Parquet folders plus a commit log: one
+small JSON record per merged batch naming the batch and the folder it
+produced.  A merge writes a new folder and then appends its record; the record is the commit, so a merge that dies before
 it leaves no trace that readers see, and a batch whose id is already in
 the log is skipped.  Nothing is ever overwritten or deleted.  One writer
 at a time is assumed.
@@ -16,6 +15,7 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from clickwise.sources.sinks import write_table
@@ -27,7 +27,7 @@ COMMIT_SCHEMA = StructType([
 ])
 
 
-class MergeTable:
+class _CommitLog:
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -48,6 +48,14 @@ class MergeTable:
     def merged_batches(self) -> set[str]:
         return {r["batch_id"] for r in self.commits()}
 
+    def _commit(self, seq: int, batch_id: str, snapshot: str) -> None:
+        record = self.spark.createDataFrame([(seq, batch_id, snapshot)], COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("append").json(self._log_dir)
+
+
+class MergeTable(_CommitLog):
+    """Each merge writes the whole merged table as a new snapshot."""
+
     def read(self) -> DataFrame:
         commits = self.commits()
         if not commits:
@@ -64,6 +72,37 @@ class MergeTable:
         seq = commits[-1]["seq"] + 1 if commits else 1
         snapshot = f"{self.path}/snapshot-{seq:06d}-{uuid.uuid4().hex[:8]}"
         write_table(combine(self.read(), batch).select(*self.schema.names), snapshot)
-        record = self.spark.createDataFrame([(seq, batch_id, snapshot)], COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").json(self._log_dir)
+        self._commit(seq, batch_id, snapshot)
         return self.read()
+
+
+class ChangeLogTable(_CommitLog):
+    """Each batch appends its changed rows; a key's latest row wins on read.
+
+    Writes cost the size of the batch, not of the table, which suits
+    streaming micro-batches that update a few keys each.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str]):
+        super().__init__(spark, path, schema)
+        self.keys = keys
+
+    def append(self, batch: DataFrame, batch_id: str) -> None:
+        """Record one batch of changed rows, at most once per batch id."""
+        commits = self.commits()
+        if batch_id in {r["batch_id"] for r in commits}:
+            return
+        seq = commits[-1]["seq"] + 1 if commits else 1
+        part = f"{self.path}/part-{seq:06d}-{uuid.uuid4().hex[:8]}"
+        write_table(batch.select(*self.schema.names).withColumn("_seq", F.lit(seq)), part)
+        self._commit(seq, batch_id, part)
+
+    def read(self) -> DataFrame:
+        parts = [r["snapshot"] for r in self.commits()]
+        if not parts:
+            return self.spark.createDataFrame([], self.schema)
+        values = [c for c in self.schema.names if c not in self.keys]
+        rows = self.spark.read.parquet(*parts)
+        latest = rows.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*values), F.col("_seq")).alias("_row"))
+        return latest.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values])
