@@ -1,8 +1,10 @@
 """Approximate aggregates with stated error bounds.
 
-Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``) at a
-relative standard deviation of 0.5%, so a 2% bound is four deviations;
-small counts fall in its linear-counting range and are near exact.
+Distinct counts use Spark's DataSketches HLL aggregate (``hll_sketch_agg``)
+with 2^16 buckets: a relative standard error of about 0.4%, so a 2% bound
+is five deviations, and small counts are kept as exact coupon lists.  Its
+sketches are small (tens of KB) and mergeable, so the aggregate's partial
+stage sends one sketch per group and partition through the shuffle.
 Quantiles use ``percentile_approx`` with a rank error of 1/10,000.
 
 Heavy hitters use a Misra-Gries summary of k counters.  Each partition
@@ -23,28 +25,30 @@ from pyspark.sql import functions as F
 from clickwise.functions import click_flag, utc_date
 from clickwise.operators.sampling import valid_rows
 
-DISTINCT_RSD = 0.005
+HLL_LG_K = 16
 QUANTILE_ACCURACY = 10_000
 DECILES = [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9]
 
 
+def approx_distinct(column: str) -> F.Column:
+    """Estimated number of distinct non-NULL values of a column."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, HLL_LG_K)).cast("bigint")
+
+
 def approx_distinct_viewers(page_view_log: DataFrame) -> DataFrame:
-    return page_view_log.agg(
-        F.approx_count_distinct("uuid", DISTINCT_RSD).cast("bigint").alias("viewers"))
+    return page_view_log.agg(approx_distinct("uuid").alias("viewers"))
 
 
 def approx_daily_viewers(page_view_log: DataFrame) -> DataFrame:
     return (page_view_log.withColumn("day", utc_date("view_time")).groupBy("day")
-            .agg(F.approx_count_distinct("uuid", DISTINCT_RSD).cast("bigint")
-                 .alias("viewers")))
+            .agg(approx_distinct("uuid").alias("viewers")))
 
 
 def approx_displays_per_geo(display_log: DataFrame) -> DataFrame:
     """Distinct displays per country: geo_location up to its first '>'."""
     country = F.substring_index(F.col("geo_location"), ">", 1)
     return (display_log.withColumn("country", country).groupBy("country")
-            .agg(F.approx_count_distinct("display_id", DISTINCT_RSD).cast("bigint")
-                 .alias("displays")))
+            .agg(approx_distinct("display_id").alias("displays")))
 
 
 def approx_ctr_quantiles(impressions: DataFrame, min_views: int = 20,

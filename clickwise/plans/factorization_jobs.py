@@ -41,23 +41,34 @@ class FittedFactors:
 def fit_factors(spark: SparkSession, impressions: DataFrame, display_log: DataFrame,
                 portion: float = 1.0, fraction: float = 0.2, seed: int = DEFAULT_SEED,
                 rank: int = 5, iterations: int = 10, reg_param: float = 0.01,
-                als_seed: int = DEFAULT_SEED) -> FittedFactors:
-    """Fit viewer and ad factors to the training clicks and store them."""
-    train, _ = split_train_valid(impressions, portion, fraction, seed)
-    clicks = fz.user_ad_clicks(train, display_log)
-    users = fz.dense_index(clicks, "uuid", "user_idx")
-    ads = fz.dense_index(clicks, "ad_id", "ad_idx")
+                als_seed: int = DEFAULT_SEED, blocks: int | None = None) -> FittedFactors:
+    """Fit viewer and ad factors to the training clicks and store them.
+
+    Each step writes its table and the next one reads it back: the click
+    rows, the two dense indexes, the ratings, the model and the factors.
+    Nothing is computed twice and a lost executor restarts from stored
+    files.  ``blocks`` (default: the cluster's default parallelism) sets
+    ALS's user and item block counts.
+    """
     run_dir = new_run_dir(spark, "als_fit")
-    write_table(fz.indexed_ratings(clicks, users, ads), f"{run_dir}/ratings")
-    ratings = spark.read.parquet(f"{run_dir}/ratings")
-    model = fz.fit_als(ratings, rank, iterations, reg_param, als_seed)
+
+    def stored(name: str, df: DataFrame) -> DataFrame:
+        write_table(df, f"{run_dir}/{name}")
+        return spark.read.parquet(f"{run_dir}/{name}")
+
+    train, _ = split_train_valid(impressions, portion, fraction, seed)
+    clicks = stored("clicks", fz.user_ad_clicks(train, display_log))
+    users = stored("user_index", fz.dense_index(clicks, "uuid", "user_idx"))
+    ads = stored("ad_index", fz.dense_index(clicks, "ad_id", "ad_idx"))
+    ratings = stored("ratings", fz.indexed_ratings(clicks, users, ads))
+    n_blocks = blocks or max(spark.sparkContext.defaultParallelism, 1)
+    model = fz.fit_als(ratings, rank, iterations, reg_param, als_seed, n_blocks)
     model.write().save(f"{run_dir}/model")
-    write_table(model.userFactors.withColumnRenamed("id", "user_idx").join(users, "user_idx")
-                .select("user_idx", "uuid", "features"), f"{run_dir}/user_factors")
-    write_table(model.itemFactors.withColumnRenamed("id", "ad_idx").join(ads, "ad_idx")
-                .select("ad_idx", "ad_id", "features"), f"{run_dir}/ad_factors")
-    return FittedFactors(ratings, spark.read.parquet(f"{run_dir}/user_factors"),
-                         spark.read.parquet(f"{run_dir}/ad_factors"), rank, f"{run_dir}/model")
+    user_factors = stored("user_factors", model.userFactors.withColumnRenamed("id", "user_idx")
+                          .join(users, "user_idx").select("user_idx", "uuid", "features"))
+    ad_factors = stored("ad_factors", model.itemFactors.withColumnRenamed("id", "ad_idx")
+                        .join(ads, "ad_idx").select("ad_idx", "ad_id", "features"))
+    return FittedFactors(ratings, user_factors, ad_factors, rank, f"{run_dir}/model")
 
 
 def _fit(spark: SparkSession, data_dir: str, portion: float, fraction: float, seed: int,
