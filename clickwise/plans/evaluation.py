@@ -12,8 +12,6 @@ Every step is a DataFrame transformation; nothing is collected.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -97,25 +95,35 @@ def evaluate_similar_ad_ranking(impressions: DataFrame, promoted_ads: DataFrame,
                            k)
 
 
-def evaluate_keyed(valid: DataFrame, keyed_scores: DataFrame, key: str, values: list,
-                   k: int = 12) -> DataFrame:
-    """(key, n_displays, map_at_k) for several scorers on the same rows.
+def evaluate_many(valid: DataFrame, ad_values: DataFrame, scorers: dict, key: str,
+                  k: int = 12) -> DataFrame:
+    """(key, n_displays, map_at_k) of several scorers on the same rows.
 
-    ``keyed_scores`` holds (key, ad_id, score) for each of ``values``.  The
-    validation rows are repeated once per key value (a short, fixed list)
-    and all rankings are ranked and evaluated in one pass.
+    ``ad_values`` holds one row per ad with the columns the scorers need,
+    and ``scorers`` maps each key value to a score expression over them
+    (NULL scores count as 0).  The validation rows are joined to
+    ``ad_values`` once and shuffled by display once; only then is each row
+    repeated per scorer, so the shuffle carries one copy of each row, and
+    the hash partitioning by display already serves the ranking window on
+    (key, display_id).
     """
-    tagged = valid.select("display_id", "ad_id", "clicked").withColumn(
-        key, F.explode(F.array(*[F.lit(v) for v in values])))
-    scores = keyed_scores.select(key, "ad_id", F.col("score").alias("_score"))
-    scored = (tagged.join(scores, [key, "ad_id"], "left")
-              .withColumn("score", F.coalesce("_score", F.lit(0.0))).drop("_score"))
-    return mean_ap(display_ap(scored, k, keys=(key, "display_id")), by=(key,))
+    joined = valid.select("display_id", "ad_id", "clicked").join(ad_values, "ad_id", "left")
+    choices = F.array(*[F.struct(F.lit(name).alias(key), expr.cast("double").alias("score"))
+                        for name, expr in scorers.items()])
+    spread = (joined.repartition("display_id")
+              .select("display_id", "ad_id", "clicked", F.explode(choices).alias("_s"))
+              .select(F.col(f"_s.{key}").alias(key), "display_id", "ad_id", "clicked",
+                      F.coalesce(F.col("_s.score"), F.lit(0.0)).alias("score")))
+    return mean_ap(display_ap(spread, k, keys=(key, "display_id")), by=(key,))
 
 
 REG_SWEEP = [0, 1, 2, 5, 10, 20, 50, 100, 200]
 
 
+def _ctr(reg: float) -> F.Column:
+    return F.when(F.col("clicks") > 0, F.col("clicks") / (F.col("views") + F.lit(reg)))
+
+
 def reg_sweep(impressions: DataFrame, regs: list[int] | None = None, fraction: float = 0.2,
               seed: int = DEFAULT_SEED, k: int = 12) -> DataFrame:
     """(reg, n_displays, map_at_k) for each smoothing constant."""
@@ -124,11 +132,9 @@ def reg_sweep(impressions: DataFrame, regs: list[int] | None = None, fraction: f
         check_reg(reg)
     train, valid = split_train_valid(impressions, 1.0, fraction, seed)
     counts = ad_counts(train).where(F.col("clicks") > 0)
-    keyed = (counts.withColumn("reg", F.explode(F.array(*[F.lit(r) for r in regs])))
-             .select("reg", "ad_id",
-                     (F.col("clicks") / (F.col("views") + F.col("reg"))).alias("score")))
-    return evaluate_keyed(valid, keyed, "reg", regs, k).select("reg", "n_displays",
-                                                               "map_at_k")
+    scorers = {reg: _ctr(reg) for reg in regs}
+    return evaluate_many(valid, counts, scorers, "reg", k).select("reg", "n_displays",
+                                                                  "map_at_k")
 
 
 def compare_rankers(impressions: DataFrame, promoted_ads: DataFrame, doc_meta: DataFrame,
@@ -140,21 +146,20 @@ def compare_rankers(impressions: DataFrame, promoted_ads: DataFrame, doc_meta: D
     still by smaller ad id), 'ctr_raw' (no smoothing) and 'ctr_fallback'
     (similar-ad fallback for cold ads, scores rounded to 9 decimals).
     """
+    check_reg(reg)
     train, valid = split_train_valid(impressions, 1.0, fraction, seed)
-    smoothed = ctr_scores(train, reg)
+    counts = ad_counts(train).where(F.col("clicks") > 0)
     fallback = fallback_scores(impressions, promoted_ads, doc_meta, 1.0, fraction, seed, reg,
-                               neighbors).select("ad_id", F.round("score", 9).alias("score"))
+                               neighbors).select("ad_id", F.col("score").alias("fallback"))
+    ad_values = counts.join(fallback, "ad_id", "full")
     scorers = {
-        "ctr": smoothed,
+        "ctr": _ctr(reg),
         # Lowest score first with ties still by ad id: rank by the negated score.
-        "ctr_ascending": smoothed.select("ad_id", (-F.col("score")).alias("score")),
-        "ctr_raw": ctr_scores(train, 0),
-        "ctr_fallback": fallback,
+        "ctr_ascending": -_ctr(reg),
+        "ctr_raw": _ctr(0),
+        "ctr_fallback": F.round("fallback", 9),
     }
-    keyed = reduce(DataFrame.unionByName,
-                   [df.select(F.lit(name).alias("ranker"), "ad_id", "score")
-                    for name, df in scorers.items()])
-    return evaluate_keyed(valid, keyed, "ranker", list(scorers), k).select(
+    return evaluate_many(valid, ad_values, scorers, "ranker", k).select(
         "ranker", "n_displays", "map_at_k")
 
 
