@@ -150,3 +150,24 @@ def recommend_unrated(model: ALSModel, ratings: DataFrame, k: int = 12,
     candidates = top.select("user_idx", F.explode("recommendations").alias("r")).select(
         "user_idx", F.col("r.ad_idx").alias("ad_idx"), F.col("r.rating").alias("rating"))
     return candidates.join(rated, ["user_idx", "ad_idx"], "left_anti")
+
+
+def predict_pairs(pairs: DataFrame, user_factors: DataFrame, ad_factors: DataFrame,
+                  rank: int) -> DataFrame:
+    """(user_idx, ad_idx, rating) for caller-supplied pairs: the unclipped
+    dot product of the two factors.  Pairs whose user or ad has no factor
+    give no row.  The pairs are an input, never generated here, so the
+    cost follows the caller's set rather than users x ads."""
+    users = user_factors.select(F.col("id").alias("user_idx"), F.col("features").alias("_u"))
+    ads = ad_factors.select(F.col("id").alias("ad_idx"), F.col("features").alias("_v"))
+    return (pairs.select("user_idx", "ad_idx").join(users, "user_idx").join(ads, "ad_idx")
+            .select("user_idx", "ad_idx", dot("_u", "_v", rank).alias("rating")))
+
+
+def complete_ratings(observed: DataFrame, predicted: DataFrame) -> DataFrame:
+    """Observed ratings (``observed`` = true) followed by predictions."""
+    return (observed.select("user_idx", "ad_idx", F.col("rating").cast("double"),
+                            F.lit(True).alias("observed"))
+            .unionByName(predicted.select("user_idx", "ad_idx",
+                                          F.col("rating").cast("double"),
+                                          F.lit(False).alias("observed"))))

@@ -92,3 +92,15 @@ def test_recommendations_skip_rated_ads(spark, sf0001):
     for _, rows in by_user:
         ratings = [r["rating"] for r in rows]
         assert ratings == sorted(ratings, reverse=True)
+
+
+def test_pair_predictions_and_completion(spark):
+    user_df = spark.createDataFrame([(0, [1.0, 2.0]), (1, [0.5, -1.0])],
+                                    "id int, features array<float>")
+    ad_df = spark.createDataFrame([(7, [2.0, 0.5])], "id int, features array<float>")
+    pairs = spark.createDataFrame([(0, 7), (1, 7), (5, 7), (0, 8)], "user_idx int, ad_idx int")
+    predicted = fz.predict_pairs(pairs, user_df, ad_df, 2)
+    assert sorted(predicted.collect()) == [(0, 7, 3.0), (1, 7, 0.5)]
+    observed = spark.createDataFrame([(0, 9, 1.0)], "user_idx int, ad_idx int, rating float")
+    completed = fz.complete_ratings(observed, predicted).collect()
+    assert sorted(completed) == [(0, 7, 3.0, False), (0, 9, 1.0, True), (1, 7, 0.5, False)]
