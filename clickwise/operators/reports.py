@@ -120,3 +120,16 @@ def top_ads_by_impressions(impressions: DataFrame, n: int = 20) -> DataFrame:
     order = Window.orderBy(F.col("views").desc(), F.col("ad_id").asc())
     return top.select(F.row_number().over(order).alias("rank"), "ad_id", "views", "clicks",
                       (F.col("views") / all_views).alias("share"))
+
+
+def viewer_country() -> F.Column:
+    """The country of a geo_location: the text up to its first '>'."""
+    return F.substring_index(F.col("geo_location"), ">", 1)
+
+
+def ctr_by_country(impressions: DataFrame, display_log: DataFrame) -> DataFrame:
+    """Impressions, clicks and CTR per viewer country of the display log;
+    displays absent from the log or with no location fall in NULL."""
+    per_display = (_per_display(impressions, display_log, "geo_location")
+                   .withColumn("country", viewer_country()))
+    return _sum_counts(per_display, "country").select("country", "views", "clicks", _rate())

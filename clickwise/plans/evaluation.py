@@ -15,7 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickwise.functions import utc_date
 from clickwise.operators import similarity
+from clickwise.operators.reports import unique_displays
 from clickwise.operators.ctr import ad_counts, attach_scores, check_reg, smoothed_ctr
 from clickwise.operators.metrics import display_ap, mean_ap
 from clickwise.operators.ranking import rank_ads
@@ -169,3 +171,14 @@ def map_by_display_size(impressions: DataFrame, fraction: float = 0.2,
     train, valid = split_train_valid(impressions, 1.0, fraction, seed)
     ap = display_ap(score_rows(valid, ctr_scores(train, reg)), k, with_rows=True)
     return mean_ap(ap, by=("n_rows",))
+
+
+def map_by_day(impressions: DataFrame, display_log: DataFrame, fraction: float = 0.2,
+               seed: int = DEFAULT_SEED, reg: float = 10, k: int = 12) -> DataFrame:
+    """(day, n_displays, map_at_k) of the CTR ranking per UTC day of the
+    held-out displays' event time; unlogged displays fall in a NULL day."""
+    train, valid = split_train_valid(impressions, 1.0, fraction, seed)
+    ap = display_ap(score_rows(valid, ctr_scores(train, reg)), k)
+    days = (unique_displays(display_log)
+            .select("display_id", utc_date("event_time").alias("day")))
+    return mean_ap(ap.join(days, "display_id", "left"), by=("day",))

@@ -107,3 +107,16 @@ def map_by_display_size(spark: SparkSession, data_dir: str, fraction: float = 0.
     """MAP@k of the CTR ranking by the size of a held-out display."""
     return evaluation.map_by_display_size(load_impressions(spark, data_dir), fraction, seed,
                                           k=k)
+
+
+def ctr_by_geo_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impressions, clicks and CTR per viewer country."""
+    return reports.ctr_by_country(load_impressions(spark, data_dir),
+                                  load_display_log(spark, data_dir))
+
+
+def evaluate_ctr_ranking_by_day(spark: SparkSession, data_dir: str, fraction: float = 0.2,
+                                seed: int = DEFAULT_SEED, k: int = 12) -> DataFrame:
+    """MAP@k of the CTR ranking per UTC day of the held-out displays."""
+    return evaluation.map_by_day(load_impressions(spark, data_dir),
+                                 load_display_log(spark, data_dir), fraction, seed, k=k)

@@ -2,8 +2,8 @@
 
 ``build_session`` gives the settings the jobs are tuned for: adaptive query
 execution (runtime broadcast of small join sides behind Spark's own size
-check, skew-join splitting of hot keys, partition coalescing) and a UTC
-session clock.  ``shared_dir`` is where jobs write the tables they persist:
+check, skew-join splitting of hot keys, partition coalescing), a UTC
+session clock and a RocksDB state store for streaming state.  ``shared_dir`` is where jobs write the tables they persist:
 the folder the cluster names in ``spark.checkpoint.dir``.
 """
 
@@ -24,6 +24,11 @@ RECOMMENDED_CONF = {
     # CSV rows with a wrong field count must be dropped whatever columns a
     # query reads, so the parser always sees every column.
     "spark.sql.csv.parser.columnPruning.enabled": "false",
+    # Streaming state (dedup keys, open windows and sessions) lives in
+    # RocksDB off the JVM heap, and checkpoints ship only changes.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -24,6 +24,8 @@ JOBS = [
     "reg_sweep",
     "compare_rankers",
     "map_by_display_size",
+    "ctr_by_geo_country",
+    "evaluate_ctr_ranking_by_day",
 ]
 
 
