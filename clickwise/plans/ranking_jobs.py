@@ -9,15 +9,15 @@ key-list jobs work on a quarter sample of displays.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickwise.operators import ranking, sampling
 from clickwise.operators.ctr import ad_counts as count_ads
 from clickwise.operators.ctr import smoothed_ctr as smoothed_ctr_op
 from clickwise.operators.sampling import DEFAULT_SEED
 from clickwise.plans import evaluation
+from clickwise.session import new_run_dir
 from clickwise.sources import load_impressions
-from clickwise.sources.sinks import persist_table, persist_tables
+from clickwise.sources.sinks import persist_table, write_table
 
 
 def sample_displays(spark: SparkSession, data_dir: str, portion: float = 0.25,
@@ -39,15 +39,26 @@ def train_display_keys(spark: SparkSession, data_dir: str, portion: float = 0.25
                                        seed)
 
 
+def write_split(impressions: DataFrame, out_dir: str, portion: float = 0.25,
+                fraction: float = 0.2, seed: int = DEFAULT_SEED) -> dict[str, str]:
+    """Write training and validation rows in one pass over the input.
+
+    The output is partitioned by side: ``<out_dir>/split=train`` and
+    ``<out_dir>/split=valid`` are the two tables.
+    """
+    rows = sampling.assign_split(impressions, portion, fraction, seed)
+    write_table(rows.select("display_id", "ad_id", "clicked", "split"), out_dir,
+                partition_by=["split"])
+    return {side: f"{out_dir}/split={side}" for side in ("train", "valid")}
+
+
 def split_train_valid(spark: SparkSession, data_dir: str, portion: float = 0.25,
                       fraction: float = 0.2, seed: int = DEFAULT_SEED) -> DataFrame:
     """Write the training and validation rows as two tables; return both
     with a ``split`` column."""
-    train, valid = sampling.split_train_valid(load_impressions(spark, data_dir), portion,
-                                              fraction, seed)
-    stored = persist_tables(spark, "split_train_valid", {"train": train, "valid": valid})
-    return (stored["train"].withColumn("split", F.lit("train"))
-            .unionByName(stored["valid"].withColumn("split", F.lit("valid"))))
+    out_dir = f"{new_run_dir(spark, 'split_train_valid')}/impressions"
+    write_split(load_impressions(spark, data_dir), out_dir, portion, fraction, seed)
+    return spark.read.parquet(out_dir).select("display_id", "ad_id", "clicked", "split")
 
 
 def ad_counts(spark: SparkSession, data_dir: str, portion: float = 1.0, fraction: float = 0.2,
