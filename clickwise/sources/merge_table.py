@@ -24,6 +24,7 @@ COMMIT_SCHEMA = StructType([
     StructField("seq", LongType(), False),
     StructField("batch_id", StringType(), False),
     StructField("snapshot", StringType(), False),
+    StructField("kind", StringType(), True),
 ])
 
 
@@ -48,8 +49,8 @@ class _CommitLog:
     def merged_batches(self) -> set[str]:
         return {r["batch_id"] for r in self.commits()}
 
-    def _commit(self, seq: int, batch_id: str, snapshot: str) -> None:
-        record = self.spark.createDataFrame([(seq, batch_id, snapshot)], COMMIT_SCHEMA)
+    def _commit(self, seq: int, batch_id: str, snapshot: str, kind: str) -> None:
+        record = self.spark.createDataFrame([(seq, batch_id, snapshot, kind)], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(self._log_dir)
 
 
@@ -72,7 +73,7 @@ class MergeTable(_CommitLog):
         seq = commits[-1]["seq"] + 1 if commits else 1
         snapshot = f"{self.path}/snapshot-{seq:06d}-{uuid.uuid4().hex[:8]}"
         write_table(combine(self.read(), batch).select(*self.schema.names), snapshot)
-        self._commit(seq, batch_id, snapshot)
+        self._commit(seq, batch_id, snapshot, "snapshot")
         return self.read()
 
 
@@ -80,12 +81,21 @@ class ChangeLogTable(_CommitLog):
     """Each batch appends its changed rows; a key's latest row wins on read.
 
     Writes cost the size of the batch, not of the table, which suits
-    streaming micro-batches that update a few keys each.
+    streaming micro-batches that update a few keys each.  Every
+    ``compact_every`` parts the latest rows are written as one compacted
+    part, and reads start from the newest compaction.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str],
+                 compact_every: int = 64):
         super().__init__(spark, path, schema)
         self.keys = keys
+        self.compact_every = compact_every
+
+    def _write_part(self, rows: DataFrame, seq: int, batch_id: str, kind: str) -> None:
+        part = f"{self.path}/part-{seq:06d}-{uuid.uuid4().hex[:8]}"
+        write_table(rows.select(*self.schema.names).withColumn("_seq", F.lit(seq)), part)
+        self._commit(seq, batch_id, part, kind)
 
     def append(self, batch: DataFrame, batch_id: str) -> None:
         """Record one batch of changed rows, at most once per batch id."""
@@ -93,12 +103,29 @@ class ChangeLogTable(_CommitLog):
         if batch_id in {r["batch_id"] for r in commits}:
             return
         seq = commits[-1]["seq"] + 1 if commits else 1
-        part = f"{self.path}/part-{seq:06d}-{uuid.uuid4().hex[:8]}"
-        write_table(batch.select(*self.schema.names).withColumn("_seq", F.lit(seq)), part)
-        self._commit(seq, batch_id, part)
+        self._write_part(batch, seq, batch_id, "part")
+        if len(self._live(commits)) + 1 >= self.compact_every:
+            self.compact()
+
+    def compact(self) -> None:
+        """Write the current table as one part that later reads start from."""
+        commits = self.commits()
+        if not commits:
+            return
+        seq = commits[-1]["seq"] + 1
+        self._write_part(self.read(), seq, f"compaction-{seq}", "compacted")
+
+    @staticmethod
+    def _live(commits: list) -> list:
+        """Commits from the newest compaction on."""
+        start = 0
+        for i, record in enumerate(commits):
+            if record["kind"] == "compacted":
+                start = i
+        return commits[start:]
 
     def read(self) -> DataFrame:
-        parts = [r["snapshot"] for r in self.commits()]
+        parts = [r["snapshot"] for r in self._live(self.commits())]
         if not parts:
             return self.spark.createDataFrame([], self.schema)
         values = [c for c in self.schema.names if c not in self.keys]

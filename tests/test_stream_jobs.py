@@ -88,3 +88,17 @@ def test_changelog_ignores_a_replayed_batch(spark):
     table.append(second, "epoch-1")
     table.append(first, "epoch-0")
     assert sorted(table.read().collect()) == [(1, 9, 2), (2, 3, 0)]
+
+
+def test_changelog_compaction_keeps_the_latest_rows(spark):
+    table = ChangeLogTable(spark, new_run_dir(spark, "test_compaction"), AD_COUNTS_SCHEMA,
+                           ["ad_id"], compact_every=3)
+    for epoch in range(5):
+        batch = spark.createDataFrame([(1, epoch, 0), (10 + epoch, 1, 1)], AD_COUNTS_SCHEMA)
+        table.append(batch, f"epoch-{epoch}")
+    kinds = [r["kind"] for r in table.commits()]
+    assert "compacted" in kinds
+    expected = [(1, 4, 0)] + [(10 + e, 1, 1) for e in range(5)]
+    assert sorted(table.read().collect()) == expected
+    table.append(spark.createDataFrame([(1, 99, 9)], AD_COUNTS_SCHEMA), "epoch-2")
+    assert sorted(table.read().collect()) == expected
