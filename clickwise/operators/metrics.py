@@ -4,8 +4,7 @@ For one display in ranked order: A is the number of clicked rows, repeats
 included.  Position i <= k is a hit when its ad has a clicked row in the
 display and has not appeared earlier.  AP = (sum over hits of
 hits-so-far / i) / min(A, k), or 0 when A = 0.  A repeated ad still takes
-up a position.  The whole computation is one ordered window pass over each
-display followed by a per-display aggregate on the same partitioning.
+up a position.
 """
 
 from __future__ import annotations
@@ -23,25 +22,32 @@ def display_ap(scored: DataFrame, k: int = 12, ascending: bool = False,
     ``keys`` ends with display_id and may start with the columns of several
     rankings evaluated together; ``with_rows`` adds n_rows, the display's
     row count.
+
+    AP@k needs only the first k rows of a display in ranked order and its
+    number of clicked rows.  The first k come from a per-display top-k that
+    Spark limits on each map partition before the shuffle, and the counts
+    from a partially aggregated ``groupBy``, so no task ever holds all rows
+    of a large display.
     """
     if k < 1:
         raise ValueError("k must be positive")
     order = ranking_window(ascending, keys)
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (with_click_column(scored)
-              .withColumn("position", F.row_number().over(order))
-              .withColumn("_prev_ad", F.lag("ad_id").over(order)))
-    first_click = ((F.col("_prev_ad").isNull() | (F.col("_prev_ad") != F.col("ad_id")))
-                   & (F.col(CLICK_COLUMN) == 1) & (F.col("position") <= k))
-    hits = (ranked.withColumn("_hit", first_click.cast("int"))
+    clicked = with_click_column(scored)
+    totals = clicked.groupBy(*keys).agg(F.sum(CLICK_COLUMN).alias("_clicked_rows"),
+                                        F.count(F.lit(1)).alias("n_rows"))
+    top = (clicked.withColumn("position", F.row_number().over(order))
+           .where(F.col("position") <= k))
+    first_click = (((F.lag("ad_id").over(order).isNull())
+                    | (F.lag("ad_id").over(order) != F.col("ad_id")))
+                   & (F.col(CLICK_COLUMN) == 1))
+    hits = (top.withColumn("_hit", first_click.cast("int"))
             .withColumn("_hits_so_far", F.sum("_hit").over(running)))
-    per_display = hits.groupBy(*keys).agg(
+    precision = hits.groupBy(*keys).agg(
         F.sum(F.when(F.col("_hit") == 1, F.col("_hits_so_far") / F.col("position"))
-              .otherwise(0.0)).alias("_precision_sum"),
-        F.sum(CLICK_COLUMN).alias("_clicked_rows"),
-        F.count(F.lit(1)).alias("n_rows"))
+              .otherwise(0.0)).alias("_precision_sum"))
     extra = ["n_rows"] if with_rows else []
-    return per_display.select(
+    return totals.join(precision, list(keys)).select(
         *keys, *extra,
         F.when(F.col("_clicked_rows") > 0,
                F.col("_precision_sum") / F.least(F.col("_clicked_rows"), F.lit(k)))

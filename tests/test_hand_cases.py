@@ -110,3 +110,31 @@ def test_csv_round_trip(spark, sf0001):
         f"{folder}/promoted", header=True)
     back = read_csv_table(spark, f"{folder}/promoted", "promoted_ads")
     assert sorted(back.collect(), key=str) == sorted(original.collect(), key=str)
+
+
+def _brute_ap(rows, k=12):
+    """AP@k of one display from (ad, clicked, score) rows, by the definition."""
+    ranked = sorted(rows, key=lambda r: (-r[2], r[0], -(r[1] == 1)))
+    clicked_ads = {ad for ad, c, _ in rows if c == 1}
+    a = sum(1 for _, c, _ in rows if c == 1)
+    if a == 0:
+        return 0.0
+    seen, hits, total = set(), 0, 0.0
+    for i, (ad, _, _) in enumerate(ranked[:k], start=1):
+        if ad in clicked_ads and ad not in seen:
+            hits += 1
+            total += hits / i
+        seen.add(ad)
+    return total / min(a, k)
+
+
+def test_ap_of_a_display_holding_most_rows(spark):
+    # Made-up display 1 with 3,000 rows (repeated ads, ties and clicks) beside
+    # a few ordinary displays, spread over many partitions.
+    big = [(1, 100 + i % 250, int(i % 7 == 0), float(i % 13)) for i in range(3000)]
+    small = [(2, 5, 1, 0.5), (2, 6, 0, 0.9), (3, 7, 0, 0.1)]
+    df = spark.createDataFrame(big + small, SCORED).repartition(16)
+    got = {r["display_id"]: r["ap"] for r in display_ap(df).collect()}
+    assert got[1] == pytest.approx(_brute_ap([(a, c, s) for _, a, c, s in big]))
+    assert got[2] == pytest.approx(0.5)
+    assert got[3] == 0.0
