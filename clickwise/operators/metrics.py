@@ -21,7 +21,8 @@ def display_ap(scored: DataFrame, k: int = 12, ascending: bool = False,
 
     ``keys`` ends with display_id and may start with the columns of several
     rankings evaluated together; ``with_rows`` adds n_rows, the display's
-    row count.
+    row count.  A score belongs to an ad, so all rows of one ad in a
+    display carry the same score and rank next to each other.
 
     AP@k needs only the first k rows of a display in ranked order and its
     number of clicked rows.  The first k come from a per-display top-k that

@@ -131,7 +131,7 @@ def _brute_ap(rows, k=12):
 def test_ap_of_a_display_holding_most_rows(spark):
     # Made-up display 1 with 3,000 rows (repeated ads, ties and clicks) beside
     # a few ordinary displays, spread over many partitions.
-    big = [(1, 100 + i % 250, int(i % 7 == 0), float(i % 13)) for i in range(3000)]
+    big = [(1, 100 + i % 250, int(i % 7 == 0), float((i % 250) * 7 % 13)) for i in range(3000)]
     small = [(2, 5, 1, 0.5), (2, 6, 0, 0.9), (3, 7, 0, 0.1)]
     df = spark.createDataFrame(big + small, SCORED).repartition(16)
     got = {r["display_id"]: r["ap"] for r in display_ap(df).collect()}
