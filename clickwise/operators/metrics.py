@@ -15,46 +15,64 @@ from pyspark.sql import functions as F
 from clickwise.operators.ranking import CLICK_COLUMN, ranking_window, with_click_column
 
 
-def display_ap(scored: DataFrame, k: int = 12, ascending: bool = False,
-               keys: tuple[str, ...] = ("display_id",), with_rows: bool = False) -> DataFrame:
-    """(*keys, ap) for every display of the scored rows.
+def display_totals(rows: DataFrame, keys: tuple[str, ...] = ("display_id",)) -> DataFrame:
+    """(*keys, _clicked_rows, n_rows) per display, partially aggregated."""
+    return (with_click_column(rows).groupBy(*keys)
+            .agg(F.sum(CLICK_COLUMN).alias("_clicked_rows"), F.count(F.lit(1)).alias("n_rows")))
 
-    ``keys`` ends with display_id and may start with the columns of several
-    rankings evaluated together; ``with_rows`` adds n_rows, the display's
-    row count.  A score belongs to an ad, so all rows of one ad in a
-    display carry the same score and rank next to each other.
 
-    AP@k needs only the first k rows of a display in ranked order and its
-    number of clicked rows.  The first k come from a per-display top-k that
-    Spark limits on each map partition before the shuffle, and the counts
-    from a partially aggregated ``groupBy``, so no task ever holds all rows
-    of a large display.
+def display_precision(scored: DataFrame, k: int = 12, ascending: bool = False,
+                      keys: tuple[str, ...] = ("display_id",)) -> DataFrame:
+    """(*keys, _precision_sum): the sum of hits-so-far / i over the hits
+    among the first k ranked rows of each display.
+
+    The first k rows come from a per-display top-k that Spark limits on
+    each map partition before the shuffle, so no task holds all rows of a
+    large display.
     """
     if k < 1:
         raise ValueError("k must be positive")
     order = ranking_window(ascending, keys)
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    clicked = with_click_column(scored)
-    totals = clicked.groupBy(*keys).agg(F.sum(CLICK_COLUMN).alias("_clicked_rows"),
-                                        F.count(F.lit(1)).alias("n_rows"))
-    top = (clicked.withColumn("position", F.row_number().over(order))
+    top = (with_click_column(scored).withColumn("position", F.row_number().over(order))
            .where(F.col("position") <= k))
-    first_click = (((F.lag("ad_id").over(order).isNull())
-                    | (F.lag("ad_id").over(order) != F.col("ad_id")))
-                   & (F.col(CLICK_COLUMN) == 1))
+    previous = F.lag("ad_id").over(order)
+    first_click = (previous.isNull() | (previous != F.col("ad_id"))) & (F.col(CLICK_COLUMN) == 1)
     hits = (top.withColumn("_hit", first_click.cast("int"))
             .withColumn("_hits_so_far", F.sum("_hit").over(running)))
-    precision = hits.groupBy(*keys).agg(
+    return hits.groupBy(*keys).agg(
         F.sum(F.when(F.col("_hit") == 1, F.col("_hits_so_far") / F.col("position"))
               .otherwise(0.0)).alias("_precision_sum"))
+
+
+def combine_ap(totals: DataFrame, precision: DataFrame, k: int, keys: tuple[str, ...],
+               with_rows: bool = False) -> DataFrame:
+    """(*keys, [n_rows,] ap) from per-display totals and precision sums;
+    the totals may be keyed by display alone and shared by all rankings."""
+    shared = [c for c in totals.columns if c in keys]
     extra = ["n_rows"] if with_rows else []
-    return totals.join(precision, list(keys)).select(
+    return precision.join(totals, shared).select(
         *keys, *extra,
         F.when(F.col("_clicked_rows") > 0,
                F.col("_precision_sum") / F.least(F.col("_clicked_rows"), F.lit(k)))
         .otherwise(0.0).alias("ap"))
 
 
+def display_ap(scored: DataFrame, k: int = 12, ascending: bool = False,
+               keys: tuple[str, ...] = ("display_id",), with_rows: bool = False) -> DataFrame:
+    """(*keys, ap) for every display of the scored rows.
+
+    ``keys`` ends with display_id and may start with the columns of several
+    rankings evaluated together; ``with_rows`` adds n_rows, the display's
+    row count.  A score belongs to an ad, so all rows of one ad in a
+    display carry the same score and rank next to each other.  AP@k needs
+    only the first k rows in ranked order (``display_precision``) and the
+    number of clicked rows (``display_totals``).
+    """
+    return combine_ap(display_totals(scored, keys), display_precision(scored, k, ascending, keys),
+                      k, keys, with_rows)
+
+
 def mean_ap(ap: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """n_displays and map_at_k, the unweighted mean AP (NULL if none).
 

@@ -19,7 +19,13 @@ from clickwise.functions import utc_date
 from clickwise.operators import similarity
 from clickwise.operators.reports import unique_displays
 from clickwise.operators.ctr import ad_counts, attach_scores, check_reg, smoothed_ctr
-from clickwise.operators.metrics import display_ap, mean_ap
+from clickwise.operators.metrics import (
+    combine_ap,
+    display_ap,
+    display_precision,
+    display_totals,
+    mean_ap,
+)
 from clickwise.operators.ranking import rank_ads
 from clickwise.operators.sampling import DEFAULT_SEED, sampled_rows, split_train_valid
 
@@ -107,7 +113,8 @@ def evaluate_many(valid: DataFrame, ad_values: DataFrame, scorers: dict, key: st
     ``ad_values`` once and shuffled by display once; only then is each row
     repeated per scorer, so the shuffle carries one copy of each row, and
     the hash partitioning by display already serves the ranking window on
-    (key, display_id).
+    (key, display_id).  Click totals do not depend on the scorer and come
+    from the validation rows once.
     """
     joined = valid.select("display_id", "ad_id", "clicked").join(ad_values, "ad_id", "left")
     choices = F.array(*[F.struct(F.lit(name).alias(key), expr.cast("double").alias("score"))
@@ -116,7 +123,9 @@ def evaluate_many(valid: DataFrame, ad_values: DataFrame, scorers: dict, key: st
               .select("display_id", "ad_id", "clicked", F.explode(choices).alias("_s"))
               .select(F.col(f"_s.{key}").alias(key), "display_id", "ad_id", "clicked",
                       F.coalesce(F.col("_s.score"), F.lit(0.0)).alias("score")))
-    return mean_ap(display_ap(spread, k, keys=(key, "display_id")), by=(key,))
+    precision = display_precision(spread, k, keys=(key, "display_id"))
+    totals = display_totals(valid.select("display_id", "clicked"))
+    return mean_ap(combine_ap(totals, precision, k, (key, "display_id")), by=(key,))
 
 
 REG_SWEEP = [0, 1, 2, 5, 10, 20, 50, 100, 200]
