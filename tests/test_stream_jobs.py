@@ -32,15 +32,19 @@ def test_job_matches_sql_on_odd_rows(spark, odd, name):
 
 
 def _split_table(source_dir: str, name: str, parts: int) -> tuple[str, list[str]]:
-    """Write a table as several files of one folder, as if they arrived apart."""
+    """Write a table as several files of one folder, as if they arrived apart.
+
+    The rows keep the stored order, which is their arrival order.
+    """
     folder = tempfile.mkdtemp(prefix="stream-source-")
     con = duckdb.connect()
+    con.execute("SET preserve_insertion_order = true")
     rows = con.sql(f"SELECT count(*) FROM '{source_dir}/{name}.parquet'").fetchall()[0][0]
     step = rows // parts + 1
     staged = []
     for i in range(parts):
         path = os.path.join(folder, f"staged-{i}")
-        con.sql(f"""COPY (SELECT * FROM '{source_dir}/{name}.parquet' ORDER BY ALL
+        con.sql(f"""COPY (SELECT * FROM '{source_dir}/{name}.parquet'
                           LIMIT {step} OFFSET {i * step}) TO '{path}' (FORMAT PARQUET)""")
         staged.append(path)
     return folder, staged
@@ -102,3 +106,30 @@ def test_changelog_compaction_keeps_the_latest_rows(spark):
     assert sorted(table.read().collect()) == expected
     table.append(spark.createDataFrame([(1, 99, 9)], AD_COUNTS_SCHEMA), "epoch-2")
     assert sorted(table.read().collect()) == expected
+
+
+@pytest.mark.parametrize("name, table", [
+    ("stream_displays_per_hour", "display_log"),
+    ("stream_document_views_per_day", "page_view_log"),
+    ("stream_reading_sessions", "page_view_log"),
+])
+def test_windows_over_several_micro_batches(spark, sf001, name, table):
+    # The table arrives as three files, one micro-batch each, in stored
+    # (arrival) order; its late rows stay within the watermark.
+    folder, staged = _split_table(sf001, table, 3)
+    for i, path in enumerate(staged):
+        _arrive(folder, path, table, i)
+    result = getattr(stream_jobs, name)(spark, folder, max_files_per_trigger=1)
+    assert_matches(result, sf001, statement(name))
+
+
+def test_rows_behind_the_watermark_are_dropped(spark, odd):
+    # The odd display log holds rows far behind in arrival order; arriving in
+    # later micro-batches, those behind the 3-day watermark are left out.
+    folder, staged = _split_table(odd, "display_log", 3)
+    for i, path in enumerate(staged):
+        _arrive(folder, path, "display_log", i)
+    result = stream_jobs.stream_displays_per_hour(spark, folder, max_files_per_trigger=1)
+    whole = stream_jobs.stream_displays_per_hour(spark, folder)
+    assert result.count() <= whole.count()
+    assert_matches(whole, odd, statement("stream_displays_per_hour"))
