@@ -104,3 +104,57 @@ def test_pair_predictions_and_completion(spark):
     observed = spark.createDataFrame([(0, 9, 1.0)], "user_idx int, ad_idx int, rating float")
     completed = fz.complete_ratings(observed, predicted).collect()
     assert sorted(completed) == [(0, 7, 3.0, False), (0, 9, 1.0, True), (1, 7, 0.5, False)]
+
+
+def _fitted_arrays(fitted):
+    import numpy as np
+
+    users = fitted.users.select("user_idx", "uuid", "features").toPandas()
+    ads = fitted.ads.select("ad_idx", "ad_id", "features").toPandas()
+    ratings = fitted.ratings.select("user_idx", "ad_idx").toPandas()
+    u = np.array(users["features"].tolist(), dtype=float)
+    v = np.array(ads["features"].tolist(), dtype=float)
+    return users, ads, ratings, u, v
+
+
+def test_ad_mean_rating_equals_the_explicit_grid(spark, sf0001):
+    import numpy as np
+
+    fitted = fj._fit(spark, sf0001, 1.0, 0.2, 123, 5, 10, 0.01)
+    users, ads, ratings, u, v = _fitted_arrays(fitted)
+    grid = u @ v.T                                   # every viewer x every ad
+    user_pos = {idx: i for i, idx in enumerate(users["user_idx"])}
+    ad_pos = {idx: j for j, idx in enumerate(ads["ad_idx"])}
+    rated = np.zeros_like(grid, dtype=bool)
+    counts = np.zeros(len(ads))
+    for user_idx, ad_idx in ratings.itertuples(index=False):
+        rated[user_pos[user_idx], ad_pos[ad_idx]] = True
+        counts[ad_pos[ad_idx]] += 1
+    expected = {}
+    for j, ad_id in enumerate(ads["ad_id"]):
+        unrated = grid[~rated[:, j], j]
+        expected[ad_id] = (counts[j] + unrated.sum()) / (counts[j] + len(unrated))
+    got = {r["ad_id"]: r["score"] for r in fj.ad_scores(fitted).collect()}
+    assert set(got) == set(expected)
+    for ad_id, score in expected.items():
+        assert got[ad_id] == pytest.approx(score, rel=1e-4, abs=1e-5)
+
+
+def test_recommendations_equal_an_exhaustive_top_k(spark, sf0001):
+    import numpy as np
+
+    from pyspark.ml.recommendation import ALSModel
+
+    fitted = fj._fit(spark, sf0001, 1.0, 0.2, 123, 5, 10, 0.01)
+    users, ads, ratings, u, v = _fitted_arrays(fitted)
+    grid = u @ v.T
+    rated = set(map(tuple, ratings.itertuples(index=False)))
+    got = fz.recommend_unrated(ALSModel.load(fitted.model_path), fitted.ratings, 12).toPandas()
+    for i, user_idx in enumerate(users["user_idx"]):
+        scores = [(-grid[i, j], ads["ad_idx"][j]) for j in range(len(ads))
+                  if (user_idx, ads["ad_idx"][j]) not in rated]
+        best = sorted(scores)[:12]
+        mine = got[got["user_idx"] == user_idx].sort_values("rating", ascending=False)
+        assert len(mine) >= min(12, len(scores))
+        top = mine["rating"].head(12).to_numpy()
+        assert np.allclose(top, [-s for s, _ in best], rtol=1e-4, atol=1e-5)
