@@ -29,7 +29,7 @@ class FittedFactors:
     users: DataFrame         # (user_idx, uuid, features)
     ads: DataFrame           # (ad_idx, ad_id, features)
     rank: int
-    model_path: str          # the saved ALS model
+    model_path: str | None   # the saved ALS model, when kept
 
     def user_factors(self) -> DataFrame:
         return self.users.select(F.col("user_idx").alias("id"), "features")
@@ -41,11 +41,13 @@ class FittedFactors:
 def fit_factors(spark: SparkSession, impressions: DataFrame, display_log: DataFrame,
                 portion: float = 1.0, fraction: float = 0.2, seed: int = DEFAULT_SEED,
                 rank: int = 5, iterations: int = 10, reg_param: float = 0.01,
-                als_seed: int = DEFAULT_SEED, blocks: int | None = None) -> FittedFactors:
+                als_seed: int = DEFAULT_SEED, blocks: int | None = None,
+                save_model: bool = False) -> FittedFactors:
     """Fit viewer and ad factors to the training clicks and store them.
 
     Each step writes its table and the next one reads it back: the click
-    rows, the two dense indexes, the ratings, the model and the factors.
+    rows, the two dense indexes, the ratings and the factors (and the
+    model itself when ``save_model``, for Spark ML's recommendation API).
     Nothing is computed twice and a lost executor restarts from stored
     files.  ``blocks`` (default: the cluster's default parallelism) sets
     ALS's user and item block counts.
@@ -63,19 +65,23 @@ def fit_factors(spark: SparkSession, impressions: DataFrame, display_log: DataFr
     ratings = stored("ratings", fz.indexed_ratings(clicks, users, ads))
     n_blocks = blocks or max(spark.sparkContext.defaultParallelism, 1)
     model = fz.fit_als(ratings, rank, iterations, reg_param, als_seed, n_blocks)
-    model.write().save(f"{run_dir}/model")
+    model_path = f"{run_dir}/model"
+    if save_model:
+        model.write().save(model_path)
     user_factors = stored("user_factors", model.userFactors.withColumnRenamed("id", "user_idx")
                           .join(users, "user_idx").select("user_idx", "uuid", "features"))
     ad_factors = stored("ad_factors", model.itemFactors.withColumnRenamed("id", "ad_idx")
                         .join(ads, "ad_idx").select("ad_idx", "ad_id", "features"))
-    return FittedFactors(ratings, user_factors, ad_factors, rank, f"{run_dir}/model")
+    return FittedFactors(ratings, user_factors, ad_factors, rank,
+                         model_path if save_model else None)
 
 
 def _fit(spark: SparkSession, data_dir: str, portion: float, fraction: float, seed: int,
-         rank: int, iterations: int, reg_param: float) -> FittedFactors:
+         rank: int, iterations: int, reg_param: float,
+         save_model: bool = False) -> FittedFactors:
     return fit_factors(spark, load_impressions(spark, data_dir),
                        load_display_log(spark, data_dir), portion, fraction, seed, rank,
-                       iterations, reg_param)
+                       iterations, reg_param, save_model=save_model)
 
 
 def training_display_log(spark: SparkSession, data_dir: str, portion: float = 0.25,
@@ -147,7 +153,8 @@ def als_user_recommendations(spark: SparkSession, data_dir: str, fraction: float
                              reg_param: float = 0.01, k: int = 12) -> DataFrame:
     """For each viewer with factors, the k unclicked ads with the highest
     predicted rating (ties by smaller ad id)."""
-    fitted = _fit(spark, data_dir, 1.0, fraction, seed, rank, iterations, reg_param)
+    fitted = _fit(spark, data_dir, 1.0, fraction, seed, rank, iterations, reg_param,
+                  save_model=True)
     recommended = fz.recommend_unrated(ALSModel.load(fitted.model_path), fitted.ratings, k)
     order = Window.partitionBy("user_idx").orderBy(F.col("rating").desc(),
                                                    F.col("ad_id").asc())

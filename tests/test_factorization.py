@@ -145,7 +145,7 @@ def test_recommendations_equal_an_exhaustive_top_k(spark, sf0001):
 
     from pyspark.ml.recommendation import ALSModel
 
-    fitted = fj._fit(spark, sf0001, 1.0, 0.2, 123, 5, 10, 0.01)
+    fitted = fj._fit(spark, sf0001, 1.0, 0.2, 123, 5, 10, 0.01, save_model=True)
     users, ads, ratings, u, v = _fitted_arrays(fitted)
     grid = u @ v.T
     rated = set(map(tuple, ratings.itertuples(index=False)))
