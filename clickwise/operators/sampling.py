@@ -85,3 +85,16 @@ def train_display_keys(impressions: DataFrame, portion: float = 0.25, fraction:
                        seed: int = DEFAULT_SEED) -> DataFrame:
     """Sampled displays that are not held out: the training display keys."""
     return sample_displays(impressions, portion, seed).where(~in_holdout(fraction, seed))
+
+
+def restrict_to_displays(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows whose display is in a key table (a semi join: keys never
+    duplicate rows, and a NULL key matches nothing)."""
+    return rows.join(keys.select("display_id"), "display_id", "left_semi")
+
+
+def exclude_displays(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows whose display is not in a key table (an anti join: a NULL key
+    in the table removes nothing, unlike NOT IN)."""
+    return rows.join(keys.select("display_id").where(F.col("display_id").isNotNull()),
+                     "display_id", "left_anti")

@@ -138,3 +138,14 @@ def test_ap_of_a_display_holding_most_rows(spark):
     assert got[1] == pytest.approx(_brute_ap([(a, c, s) for _, a, c, s in big]))
     assert got[2] == pytest.approx(0.5)
     assert got[3] == 0.0
+
+
+def test_restrict_and_exclude_displays(spark):
+    from clickwise.operators.sampling import exclude_displays, restrict_to_displays
+
+    rows = spark.createDataFrame([(1, 10, 1), (2, 11, 0), (3, 12, 0), (None, 13, 0)],
+                                 SCHEMAS["impressions"])
+    keys = spark.createDataFrame([(1,), (1,), (None,)], "display_id long")
+    assert sorted(restrict_to_displays(rows, keys).collect()) == [(1, 10, 1)]
+    kept = exclude_displays(rows, keys).collect()
+    assert sorted(kept, key=str) == sorted([(2, 11, 0), (3, 12, 0), (None, 13, 0)], key=str)
