@@ -182,12 +182,30 @@ def map_by_display_size(impressions: DataFrame, fraction: float = 0.2,
     return mean_ap(ap, by=("n_rows",))
 
 
-def map_by_day(impressions: DataFrame, display_log: DataFrame, fraction: float = 0.2,
-               seed: int = DEFAULT_SEED, reg: float = 10, k: int = 12) -> DataFrame:
-    """(day, n_displays, map_at_k) of the CTR ranking per UTC day of the
-    held-out displays' event time; unlogged displays fall in a NULL day."""
+def map_by_display_attribute(impressions: DataFrame, display_log: DataFrame,
+                             attribute: F.Column, name: str, fraction: float = 0.2,
+                             seed: int = DEFAULT_SEED, reg: float = 10,
+                             k: int = 12) -> DataFrame:
+    """(name, n_displays, map_at_k) of the CTR ranking per value of a
+    display-log attribute of the held-out displays; unlogged displays fall
+    in the NULL group.  AP is computed per display first, so the join to
+    the display log sees one row per display."""
     train, valid = split_train_valid(impressions, 1.0, fraction, seed)
     ap = display_ap(score_rows(valid, ctr_scores(train, reg)), k)
-    days = (unique_displays(display_log)
-            .select("display_id", utc_date("event_time").alias("day")))
-    return mean_ap(ap.join(days, "display_id", "left"), by=("day",))
+    groups = unique_displays(display_log).select("display_id", attribute.alias(name))
+    return mean_ap(ap.join(groups, "display_id", "left"), by=(name,))
+
+
+def map_by_day(impressions: DataFrame, display_log: DataFrame, fraction: float = 0.2,
+               seed: int = DEFAULT_SEED, reg: float = 10, k: int = 12) -> DataFrame:
+    """(day, n_displays, map_at_k) per UTC day of the held-out displays."""
+    return map_by_display_attribute(impressions, display_log, utc_date("event_time"), "day",
+                                    fraction, seed, reg, k)
+
+
+def map_by_platform(impressions: DataFrame, display_log: DataFrame, fraction: float = 0.2,
+                    seed: int = DEFAULT_SEED, reg: float = 10, k: int = 12) -> DataFrame:
+    """(platform, n_displays, map_at_k) per viewer platform of the held-out
+    displays."""
+    return map_by_display_attribute(impressions, display_log, F.col("platform"), "platform",
+                                    fraction, seed, reg, k)

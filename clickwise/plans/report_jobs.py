@@ -120,3 +120,11 @@ def evaluate_ctr_ranking_by_day(spark: SparkSession, data_dir: str, fraction: fl
     """MAP@k of the CTR ranking per UTC day of the held-out displays."""
     return evaluation.map_by_day(load_impressions(spark, data_dir),
                                  load_display_log(spark, data_dir), fraction, seed, k=k)
+
+
+def evaluate_ctr_ranking_by_platform(spark: SparkSession, data_dir: str,
+                                     fraction: float = 0.2, seed: int = DEFAULT_SEED,
+                                     k: int = 12) -> DataFrame:
+    """MAP@k of the CTR ranking per viewer platform of the held-out displays."""
+    return evaluation.map_by_platform(load_impressions(spark, data_dir),
+                                      load_display_log(spark, data_dir), fraction, seed, k=k)

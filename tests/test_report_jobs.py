@@ -26,6 +26,7 @@ JOBS = [
     "map_by_display_size",
     "ctr_by_geo_country",
     "evaluate_ctr_ranking_by_day",
+    "evaluate_ctr_ranking_by_platform",
 ]
 
 
