@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickwise.functions import click_flag, smoothed_ctr_expr
+from clickwise.operators.skew import salted_join
 
 
 def check_reg(reg: float) -> None:
@@ -35,11 +36,11 @@ def attach_scores(rows: DataFrame, scores: DataFrame, score_col: str = "score",
                   default: float = 0.0) -> DataFrame:
     """Give each row its ad's score, ``default`` when the ad has none.
 
-    ``scores`` holds one row per ad.  Spark picks the join: adaptive
-    execution broadcasts it when its measured size is small and otherwise
-    keeps the sort-merge join, splitting partitions of hot ads.
+    ``scores`` holds one row per ad.  Adaptive execution broadcasts it when
+    its measured size is small; otherwise the rows of hot ads are spread
+    over many tasks by a salted join (salted by display).
     """
     keyed = scores.select("ad_id", F.col(score_col).alias("_score"))
-    return (rows.join(keyed, "ad_id", "left")
+    return (salted_join(rows, keyed, ["ad_id"], "left", salt_columns=["display_id"])
             .withColumn("score", F.coalesce(F.col("_score"), F.lit(float(default))))
             .drop("_score"))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from clickwise.functions import is_click
 from clickwise.operators.reports import unique_displays
+from clickwise.operators.skew import salted_join
 
 DEFAULT_BUCKETS = 1024
 
@@ -74,9 +75,14 @@ def user_ad_clicks(train: DataFrame, display_log: DataFrame) -> DataFrame:
 
 
 def indexed_ratings(clicks: DataFrame, users: DataFrame, ads: DataFrame) -> DataFrame:
-    """(user_idx, ad_idx, rating 1.0) per click; repeated clicks repeat."""
-    return (clicks.join(users, "uuid").join(ads, "ad_id")
-            .select("user_idx", "ad_idx", F.lit(1.0).cast("float").alias("rating")))
+    """(user_idx, ad_idx, rating 1.0) per click; repeated clicks repeat.
+
+    Robot viewers and hot ads own many clicks, so both lookups are salted
+    joins that spread those keys over tasks.
+    """
+    with_users = salted_join(clicks, users, ["uuid"], salt_columns=["display_id", "ad_id"])
+    with_ads = salted_join(with_users, ads, ["ad_id"], salt_columns=["display_id", "uuid"])
+    return with_ads.select("user_idx", "ad_idx", F.lit(1.0).cast("float").alias("rating"))
 
 
 def fit_als(ratings: DataFrame, rank: int = 5, iterations: int = 10, reg_param: float = 0.01,
@@ -105,8 +111,9 @@ def ad_mean_rating(ratings: DataFrame, user_factors: DataFrame, ad_factors: Data
                               *[F.sum(F.col("features")[i]).alias(f"s{i}")
                                 for i in range(rank)]).first()
     n_users = totals["n"]
-    pairs = (ratings.groupBy("ad_idx", "user_idx").agg(F.count(F.lit(1)).alias("c"))
-             .join(user_factors.withColumnRenamed("id", "user_idx"), "user_idx"))
+    distinct_pairs = ratings.groupBy("ad_idx", "user_idx").agg(F.count(F.lit(1)).alias("c"))
+    pairs = salted_join(distinct_pairs, user_factors.withColumnRenamed("id", "user_idx"),
+                        ["user_idx"], salt_columns=["ad_idx"])
     per_ad = pairs.groupBy("ad_idx").agg(
         F.sum("c").alias("c"), F.count(F.lit(1)).alias("d"),
         *[F.sum(F.col("features")[i]).alias(f"u{i}") for i in range(rank)])

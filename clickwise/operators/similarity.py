@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from clickwise.functions import click_flag, smoothed_ctr_expr
 from clickwise.operators.ctr import check_reg
 from clickwise.operators.sampling import in_holdout
+from clickwise.operators.skew import salted_join
 
 ATTRIBUTES = ["document_id", "campaign_id", "advertiser_id", "source_id", "publisher_id"]
 CATALOG_ATTRIBUTES = ["document_id", "campaign_id", "advertiser_id"]
@@ -124,7 +125,9 @@ def nearest_warm_ads(cold_profiles: DataFrame, warm_profiles: DataFrame,
     cold = (cold_profiles.select("ad_id", F.struct(*ATTRIBUTES).alias("_cold"))
             .withColumn("_mask", _all_masks())
             .withColumn("_key", _subset_key(F.col("_mask"), "_cold.")))
-    pairs = (cold.join(candidates, ["_mask", "_key"])
+    # The empty subset is one key shared by every cold ad, and a popular
+    # publisher is another hot key: they are spread over tasks by cold ad.
+    pairs = (salted_join(cold, candidates, ["_mask", "_key"], salt_columns=["ad_id"])
              .select("ad_id", "neighbor_id", "ctr",
                      similarity_expr("_cold", "_warm").alias("similarity"))
              .repartition("ad_id")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from clickwise.functions import utc_date
 from clickwise.operators import similarity
 from clickwise.operators.reports import unique_displays
+from clickwise.operators.skew import salted_join
 from clickwise.operators.ctr import ad_counts, attach_scores, check_reg, smoothed_ctr
 from clickwise.operators.metrics import (
     combine_ap,
@@ -40,10 +41,22 @@ def score_rows(valid: DataFrame, scores: DataFrame) -> DataFrame:
     return attach_scores(valid.select("display_id", "ad_id", "clicked"), scores)
 
 
+def scored_display_ap(valid: DataFrame, scores: DataFrame, k: int = 12,
+                      ascending: bool = False, with_rows: bool = False) -> DataFrame:
+    """(display_id, [n_rows,] ap) of ranking the validation rows by ``scores``.
+
+    Click totals come from the validation rows themselves, so only the
+    top-k branch carries the score join.
+    """
+    rows = valid.select("display_id", "ad_id", "clicked")
+    precision = display_precision(score_rows(rows, scores), k, ascending)
+    return combine_ap(display_totals(rows), precision, k, ("display_id",), with_rows)
+
+
 def evaluate_scores(valid: DataFrame, scores: DataFrame, k: int = 12,
                     ascending: bool = False) -> DataFrame:
     """(n_displays, map_at_k) of ranking the validation rows by ``scores``."""
-    return mean_ap(display_ap(score_rows(valid, scores), k, ascending))
+    return mean_ap(scored_display_ap(valid, scores, k, ascending))
 
 
 def ranked_validation(impressions: DataFrame, portion: float = 1.0, fraction: float = 0.2,
@@ -60,7 +73,7 @@ def ctr_display_ap(impressions: DataFrame, portion: float = 1.0, fraction: float
                    ascending: bool = False) -> DataFrame:
     """(display_id, ap) of each validation display under the CTR ranking."""
     train, valid = split_train_valid(impressions, portion, fraction, seed)
-    return display_ap(score_rows(valid, ctr_scores(train, reg)), k, ascending)
+    return scored_display_ap(valid, ctr_scores(train, reg), k, ascending)
 
 
 def evaluate_ctr_ranking(impressions: DataFrame, portion: float = 1.0, fraction: float = 0.2,
@@ -116,7 +129,8 @@ def evaluate_many(valid: DataFrame, ad_values: DataFrame, scorers: dict, key: st
     (key, display_id).  Click totals do not depend on the scorer and come
     from the validation rows once.
     """
-    joined = valid.select("display_id", "ad_id", "clicked").join(ad_values, "ad_id", "left")
+    joined = salted_join(valid.select("display_id", "ad_id", "clicked"), ad_values,
+                         ["ad_id"], "left", salt_columns=["display_id"])
     choices = F.array(*[F.struct(F.lit(name).alias(key), expr.cast("double").alias("score"))
                         for name, expr in scorers.items()])
     spread = (joined.repartition("display_id")
@@ -178,7 +192,7 @@ def map_by_display_size(impressions: DataFrame, fraction: float = 0.2,
                         seed: int = DEFAULT_SEED, reg: float = 10, k: int = 12) -> DataFrame:
     """(n_rows, n_displays, map_at_k) by the row count of a held-out display."""
     train, valid = split_train_valid(impressions, 1.0, fraction, seed)
-    ap = display_ap(score_rows(valid, ctr_scores(train, reg)), k, with_rows=True)
+    ap = scored_display_ap(valid, ctr_scores(train, reg), k, with_rows=True)
     return mean_ap(ap, by=("n_rows",))
 
 
@@ -191,7 +205,7 @@ def map_by_display_attribute(impressions: DataFrame, display_log: DataFrame,
     in the NULL group.  AP is computed per display first, so the join to
     the display log sees one row per display."""
     train, valid = split_train_valid(impressions, 1.0, fraction, seed)
-    ap = display_ap(score_rows(valid, ctr_scores(train, reg)), k)
+    ap = scored_display_ap(valid, ctr_scores(train, reg), k)
     groups = unique_displays(display_log).select("display_id", attribute.alias(name))
     return mean_ap(ap.join(groups, "display_id", "left"), by=(name,))
 

@@ -149,3 +149,18 @@ def test_restrict_and_exclude_displays(spark):
     assert sorted(restrict_to_displays(rows, keys).collect()) == [(1, 10, 1)]
     kept = exclude_displays(rows, keys).collect()
     assert sorted(kept, key=str) == sorted([(2, 11, 0), (3, 12, 0), (None, 13, 0)], key=str)
+
+
+def test_salted_join_equals_the_plain_join(spark):
+    from clickwise.operators.skew import hot_keys, salted_join
+
+    # Made-up rows: key 1 holds a third of them, key 2 has no match.
+    large = spark.createDataFrame([(i, 1 if i % 3 == 0 else 2 + i % 50) for i in range(3000)],
+                                  "row long, k long")
+    small = spark.createDataFrame([(1, "a"), (3, "b"), (4, None), (999, "z")], "k long, v string")
+    assert [r["k"] for r in hot_keys(large, ["k"], 0.1).collect()] == [1]
+    for how in ("inner", "left"):
+        plain = sorted(large.join(small, "k", how).collect(), key=str)
+        salted = sorted(salted_join(large, small, ["k"], how, share=0.1, buckets=7)
+                        .select(*large.join(small, "k", how).columns).collect(), key=str)
+        assert salted == plain

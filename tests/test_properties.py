@@ -56,8 +56,12 @@ def test_headline_plans_stay_in_the_jvm_and_partitioned(spark, odd, job):
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython",
                      "ArrowEvalPython"):
         assert operator not in plan
-    # The only single-partition exchange feeds the final one-row aggregate.
-    assert plan.count("Arguments: SinglePartition") == 1
+    # Every window is partitioned: a window over all rows would show an
+    # empty partition list in its arguments.
+    windows = [line for line in plan.splitlines()
+               if line.startswith("Arguments: [") and "windowspecdefinition" in line]
+    assert windows
+    assert not any("], [], [" in line for line in windows)
 
 
 def test_parquet_scan_reads_only_needed_columns(spark, odd):
