@@ -77,10 +77,11 @@ def ctr_with_fallback(spark: SparkSession, data_dir: str, fraction: float = FRAC
 
 def evaluate_similar_ad_ranking(spark: SparkSession, data_dir: str, portion: float = 1.0,
                                 fraction: float = FRACTION, seed: int = DEFAULT_SEED,
-                                reg: float = 10, neighbors: int = 10,
-                                k: int = 12) -> DataFrame:
-    """MAP@k of the CTR ranking with the similar-ad fallback for cold ads."""
+                                reg: float = 10, neighbors: int = 10, k: int = 12,
+                                fallback: bool = True) -> DataFrame:
+    """MAP@k of the CTR ranking with the similar-ad fallback for cold ads;
+    ``fallback=False`` scores cold ads 0, which is the plain CTR ranking."""
     return evaluation.evaluate_similar_ad_ranking(load_impressions(spark, data_dir),
                                                   load_promoted_ads(spark, data_dir),
                                                   load_doc_meta(spark, data_dir), portion,
-                                                  fraction, seed, reg, neighbors, k)
+                                                  fraction, seed, reg, neighbors, k, fallback)

@@ -164,3 +164,10 @@ def test_salted_join_equals_the_plain_join(spark):
         salted = sorted(salted_join(large, small, ["k"], how, share=0.1, buckets=7)
                         .select(*large.join(small, "k", how).columns).collect(), key=str)
         assert salted == plain
+
+
+def test_no_validation_display_gives_a_null_metric(spark):
+    train, _ = _split_case(spark)
+    empty = train.where("display_id < 0")
+    result = evaluation.evaluate_scores(empty, evaluation.ctr_scores(train, 10)).collect()
+    assert [tuple(r) for r in result] == [(0, None)]
