@@ -39,15 +39,25 @@ def hot_keys(rows: DataFrame, keys: list[str], share: float = DEFAULT_SHARE) ->
     return counts.where(F.col("_n") > total * F.lit(share)).select(*keys)
 
 
+def hot_keys_from_counts(counts: DataFrame, keys: list[str], count_column: str,
+                         share: float = DEFAULT_SHARE) -> DataFrame:
+    """``hot_keys`` from a table that already counts rows per key."""
+    total = counts.agg(F.sum(count_column)).scalar()
+    return counts.where(F.col(count_column) > total * F.lit(share)).select(*keys)
+
+
 def salted_join(large: DataFrame, small: DataFrame, keys: list[str], how: str = "inner",
                 salt_columns: list[str] | None = None, share: float = DEFAULT_SHARE,
-                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                buckets: int = DEFAULT_BUCKETS, hot: DataFrame | None = None) -> DataFrame:
     """``large.join(small, keys, how)`` with the hot keys of ``large`` spread
     over ``buckets`` tasks.  ``how`` is 'inner' or 'left'; ``salt_columns``
-    (default: every column of ``large``) choose the salt of a row."""
+    (default: every column of ``large``) choose the salt of a row.  ``hot``
+    may give the hot keys (a table of at most a bounded number of keys)
+    when they are known from an earlier count."""
     if how not in ("inner", "left"):
         raise ValueError("salted joins keep the large side: use 'inner' or 'left'")
-    hot = F.broadcast(hot_keys(large, keys, share).withColumn(HOT, F.lit(True)))
+    hot_table = hot if hot is not None else hot_keys(large, keys, share)
+    hot = F.broadcast(hot_table.select(*keys).withColumn(HOT, F.lit(True)))
     columns = salt_columns or large.columns
     salted_large = (large.join(hot, keys, "left")
                     .withColumn(SALT, F.when(F.col(HOT), F.pmod(F.xxhash64(*columns),

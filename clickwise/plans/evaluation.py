@@ -19,7 +19,7 @@ from clickwise.functions import utc_date
 from clickwise.operators import similarity
 from clickwise.operators.reports import unique_displays
 from clickwise.operators.skew import salted_join
-from clickwise.operators.ctr import ad_counts, attach_scores, check_reg, smoothed_ctr
+from clickwise.operators.ctr import ad_counts, attach_scores, check_reg, hot_ads, smoothed_ctr
 from clickwise.operators.metrics import (
     combine_ap,
     display_ap,
@@ -36,20 +36,21 @@ def ctr_scores(train: DataFrame, reg: float = 10) -> DataFrame:
     return smoothed_ctr(train, reg).select("ad_id", F.col("ctr").alias("score"))
 
 
-def score_rows(valid: DataFrame, scores: DataFrame) -> DataFrame:
+def score_rows(valid: DataFrame, scores: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Validation rows with their ad's score, 0 for ads without one."""
-    return attach_scores(valid.select("display_id", "ad_id", "clicked"), scores)
+    return attach_scores(valid.select("display_id", "ad_id", "clicked"), scores, hot=hot)
 
 
 def scored_display_ap(valid: DataFrame, scores: DataFrame, k: int = 12,
-                      ascending: bool = False, with_rows: bool = False) -> DataFrame:
+                      ascending: bool = False, with_rows: bool = False,
+                      hot: DataFrame | None = None) -> DataFrame:
     """(display_id, [n_rows,] ap) of ranking the validation rows by ``scores``.
 
     Click totals come from the validation rows themselves, so only the
     top-k branch carries the score join.
     """
     rows = valid.select("display_id", "ad_id", "clicked")
-    precision = display_precision(score_rows(rows, scores), k, ascending)
+    precision = display_precision(score_rows(rows, scores, hot), k, ascending)
     return combine_ap(display_totals(rows), precision, k, ("display_id",), with_rows)
 
 
@@ -73,7 +74,8 @@ def ctr_display_ap(impressions: DataFrame, portion: float = 1.0, fraction: float
                    ascending: bool = False) -> DataFrame:
     """(display_id, ap) of each validation display under the CTR ranking."""
     train, valid = split_train_valid(impressions, portion, fraction, seed)
-    return scored_display_ap(valid, ctr_scores(train, reg), k, ascending)
+    return scored_display_ap(valid, ctr_scores(train, reg), k, ascending,
+                             hot=hot_ads(ad_counts(train)))
 
 
 def evaluate_ctr_ranking(impressions: DataFrame, portion: float = 1.0, fraction: float = 0.2,
