@@ -119,7 +119,7 @@ def evaluate_similar_ad_ranking(impressions: DataFrame, promoted_ads: DataFrame,
 
 
 def evaluate_many(valid: DataFrame, ad_values: DataFrame, scorers: dict, key: str,
-                  k: int = 12) -> DataFrame:
+                  k: int = 12, hot: DataFrame | None = None) -> DataFrame:
     """(key, n_displays, map_at_k) of several scorers on the same rows.
 
     ``ad_values`` holds one row per ad with the columns the scorers need,
@@ -132,7 +132,7 @@ def evaluate_many(valid: DataFrame, ad_values: DataFrame, scorers: dict, key: st
     from the validation rows once.
     """
     joined = salted_join(valid.select("display_id", "ad_id", "clicked"), ad_values,
-                         ["ad_id"], "left", salt_columns=["display_id"])
+                         ["ad_id"], "left", salt_columns=["display_id"], hot=hot)
     choices = F.array(*[F.struct(F.lit(name).alias(key), expr.cast("double").alias("score"))
                         for name, expr in scorers.items()])
     spread = (joined.repartition("display_id")
@@ -160,8 +160,8 @@ def reg_sweep(impressions: DataFrame, regs: list[int] | None = None, fraction: f
     train, valid = split_train_valid(impressions, 1.0, fraction, seed)
     counts = ad_counts(train).where(F.col("clicks") > 0)
     scorers = {reg: _ctr(reg) for reg in regs}
-    return evaluate_many(valid, counts, scorers, "reg", k).select("reg", "n_displays",
-                                                                  "map_at_k")
+    return evaluate_many(valid, counts, scorers, "reg", k,
+                         hot=hot_ads(ad_counts(train))).select("reg", "n_displays", "map_at_k")
 
 
 def compare_rankers(impressions: DataFrame, promoted_ads: DataFrame, doc_meta: DataFrame,
@@ -186,15 +186,17 @@ def compare_rankers(impressions: DataFrame, promoted_ads: DataFrame, doc_meta: D
         "ctr_raw": _ctr(0),
         "ctr_fallback": F.round("fallback", 9),
     }
-    return evaluate_many(valid, ad_values, scorers, "ranker", k).select(
-        "ranker", "n_displays", "map_at_k")
+    return evaluate_many(valid, ad_values, scorers, "ranker", k,
+                         hot=hot_ads(ad_counts(train))).select("ranker", "n_displays",
+                                                               "map_at_k")
 
 
 def map_by_display_size(impressions: DataFrame, fraction: float = 0.2,
                         seed: int = DEFAULT_SEED, reg: float = 10, k: int = 12) -> DataFrame:
     """(n_rows, n_displays, map_at_k) by the row count of a held-out display."""
     train, valid = split_train_valid(impressions, 1.0, fraction, seed)
-    ap = scored_display_ap(valid, ctr_scores(train, reg), k, with_rows=True)
+    ap = scored_display_ap(valid, ctr_scores(train, reg), k, with_rows=True,
+                           hot=hot_ads(ad_counts(train)))
     return mean_ap(ap, by=("n_rows",))
 
 
@@ -207,7 +209,7 @@ def map_by_display_attribute(impressions: DataFrame, display_log: DataFrame,
     in the NULL group.  AP is computed per display first, so the join to
     the display log sees one row per display."""
     train, valid = split_train_valid(impressions, 1.0, fraction, seed)
-    ap = scored_display_ap(valid, ctr_scores(train, reg), k)
+    ap = scored_display_ap(valid, ctr_scores(train, reg), k, hot=hot_ads(ad_counts(train)))
     groups = unique_displays(display_log).select("display_id", attribute.alias(name))
     return mean_ap(ap.join(groups, "display_id", "left"), by=(name,))
 
