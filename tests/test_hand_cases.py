@@ -171,3 +171,14 @@ def test_no_validation_display_gives_a_null_metric(spark):
     empty = train.where("display_id < 0")
     result = evaluation.evaluate_scores(empty, evaluation.ctr_scores(train, 10)).collect()
     assert [tuple(r) for r in result] == [(0, None)]
+
+
+def test_csv_round_trip_with_renamed_time_column(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="csv-trip-")
+    original = spark.read.parquet(f"{sf0001}/display_log.parquet")
+    export = original.withColumnRenamed("event_time", "timestamp")
+    export.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(
+        f"{folder}/events", header=True)
+    back = read_csv_table(spark, f"{folder}/events", "display_log")
+    assert back.columns == original.columns
+    assert sorted(back.collect(), key=str) == sorted(original.collect(), key=str)
