@@ -105,12 +105,15 @@ def ad_mean_rating(ratings: DataFrame, user_factors: DataFrame, ad_factors: Data
     """(ad_idx, score): mean completed rating of each ad with factors.
 
     ``user_factors`` and ``ad_factors`` are (id, features).  The sum of
-    all viewer factors is one small aggregate of ``rank`` numbers.
+    all viewer factors is one small aggregate of ``rank`` numbers, used as
+    scalar subqueries, so the result stays a lazy plan.
     """
     totals = user_factors.agg(F.count(F.lit(1)).alias("n"),
-                              *[F.sum(F.col("features")[i]).alias(f"s{i}")
-                                for i in range(rank)]).first()
-    n_users = totals["n"]
+                              *[F.coalesce(F.sum(F.col("features")[i]), F.lit(0.0))
+                                .alias(f"s{i}") for i in range(rank)])
+    # Scalar subqueries over one aggregate: Spark merges them into one job.
+    n_users = totals.select("n").scalar()
+    factor_sums = [totals.select(f"s{i}").scalar() for i in range(rank)]
     distinct_pairs = ratings.groupBy("ad_idx", "user_idx").agg(F.count(F.lit(1)).alias("c"))
     pairs = salted_join(distinct_pairs, user_factors.withColumnRenamed("id", "user_idx"),
                         ["user_idx"], salt_columns=["ad_idx"])
@@ -118,11 +121,10 @@ def ad_mean_rating(ratings: DataFrame, user_factors: DataFrame, ad_factors: Data
         F.sum("c").alias("c"), F.count(F.lit(1)).alias("d"),
         *[F.sum(F.col("features")[i]).alias(f"u{i}") for i in range(rank)])
     factors = ad_factors.select(F.col("id").alias("ad_idx"), F.col("features").alias("v"))
-    all_dot = sum_terms([F.lit(float(totals[f"s{i}"] or 0.0)) * F.col("v")[i]
-                         for i in range(rank)])
+    all_dot = sum_terms([factor_sums[i] * F.col("v")[i] for i in range(rank)])
     raters_dot = sum_terms([F.col(f"u{i}") * F.col("v")[i] for i in range(rank)])
     numerator = F.col("c") + all_dot - raters_dot
-    denominator = F.col("c") + F.lit(n_users) - F.col("d")
+    denominator = F.col("c") + n_users - F.col("d")
     return (per_ad.join(factors, "ad_idx")
             .select("ad_idx", (numerator / denominator).cast("double").alias("score")))
 
