@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from clickwise.functions import utc_date
 from clickwise.operators import similarity
 from clickwise.operators.reports import unique_displays
-from clickwise.operators.skew import salted_join
+from clickwise.operators.skew import hot_keys_from_counts, salted_join
 from clickwise.operators.ctr import ad_counts, attach_scores, check_reg, hot_ads, smoothed_ctr
 from clickwise.operators.metrics import (
     combine_ap,
@@ -55,9 +55,10 @@ def scored_display_ap(valid: DataFrame, scores: DataFrame, k: int = 12,
 
 
 def evaluate_scores(valid: DataFrame, scores: DataFrame, k: int = 12,
-                    ascending: bool = False) -> DataFrame:
-    """(n_displays, map_at_k) of ranking the validation rows by ``scores``."""
-    return mean_ap(scored_display_ap(valid, scores, k, ascending))
+                    ascending: bool = False, hot: DataFrame | None = None) -> DataFrame:
+    """(n_displays, map_at_k) of ranking the validation rows by ``scores``;
+    ``hot`` may name the hot ads when a count already found them."""
+    return mean_ap(scored_display_ap(valid, scores, k, ascending, hot=hot))
 
 
 def ranked_validation(impressions: DataFrame, portion: float = 1.0, fraction: float = 0.2,
@@ -88,10 +89,12 @@ def evaluate_ctr_ranking(impressions: DataFrame, portion: float = 1.0, fraction:
 
 def fallback_scores(impressions: DataFrame, promoted_ads: DataFrame, doc_meta: DataFrame,
                     portion: float = 1.0, fraction: float = 0.01, seed: int = DEFAULT_SEED,
-                    reg: float = 10, neighbors: int = 10, fallback: bool = True) -> DataFrame:
+                    reg: float = 10, neighbors: int = 10, fallback: bool = True,
+                    activity: DataFrame | None = None) -> DataFrame:
     """(ad_id, score, source): CTR, else the neighbours' mean CTR, else 0."""
-    rows = sampled_rows(impressions, portion, seed)
-    activity = similarity.ad_activity(rows, fraction, seed, reg)
+    if activity is None:
+        activity = similarity.ad_activity(sampled_rows(impressions, portion, seed), fraction,
+                                          seed, reg)
     if not fallback:
         return similarity.ctr_with_fallback(activity, None, fallback=False)
     profiles = similarity.ad_profiles(promoted_ads, doc_meta)
@@ -111,11 +114,14 @@ def evaluate_similar_ad_ranking(impressions: DataFrame, promoted_ads: DataFrame,
     Scores are rounded to 9 decimals before ranking, so that sums taken in
     a different order cannot flip a tie.
     """
+    activity = similarity.ad_activity(sampled_rows(impressions, portion, seed), fraction, seed,
+                                      reg)
     scores = fallback_scores(impressions, promoted_ads, doc_meta, portion, fraction, seed,
-                             reg, neighbors, fallback)
+                             reg, neighbors, fallback, activity)
     _, valid = split_train_valid(impressions, portion, fraction, seed)
+    hot = hot_keys_from_counts(activity, ["ad_id"], "train_views")
     return evaluate_scores(valid, scores.select("ad_id", F.round("score", 9).alias("score")),
-                           k)
+                           k, hot=hot)
 
 
 def evaluate_many(valid: DataFrame, ad_values: DataFrame, scorers: dict, key: str,
