@@ -112,7 +112,7 @@ def viewer_click_counts(impressions: DataFrame, display_log: DataFrame) -> DataF
 
 def top_ads_by_impressions(impressions: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` most shown ads (ties by smaller id) with their share of all
-    valid rows.  The top-n is a per-partition top-n merged on the driver,
+    valid rows.  The top-n is a per-partition top-n merged in one task,
     and the total is a scalar subquery."""
     totals = ad_totals(impressions)
     all_views = valid_rows(impressions).agg(F.count(F.lit(1))).scalar()
