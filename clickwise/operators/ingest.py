@@ -3,8 +3,10 @@
 Validation tags every impression row with the first reason that rejects it,
 or none, in one projection; the caller writes kept and rejected rows in a
 single pass.  The merge rules say how a batch combines with a stored
-table: both are associative, commutative and idempotent where the table
-needs it, so batch order and boundaries do not change the result.
+table.  Keeping the smallest catalogue row is associative, commutative
+and idempotent; adding counts is associative and commutative, and the
+table's batch log makes a repeated batch a no-op.  Either way, batch
+order and boundaries do not change the result.
 """
 
 from __future__ import annotations
