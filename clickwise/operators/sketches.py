@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from clickwise.functions import click_flag, utc_date
 from clickwise.operators.sampling import valid_rows
+from clickwise.session import shared_dir
 
 HLL_LG_K = 16
 QUANTILE_ACCURACY = 10_000
@@ -101,9 +102,13 @@ def heavy_ads(impressions: DataFrame, share: float = 0.01, k: int = 200) -> Data
         raise ValueError("k must be positive")
     summaries = (valid_rows(impressions).select("ad_id")
                  .mapInPandas(_summarise(k), SUMMARY_SCHEMA))
-    n_rows = summaries.where("is_total").agg(F.sum("count")).scalar()
-    counters = (summaries.where(~F.col("is_total")).groupBy("ad_id")
-                .agg(F.sum("count").alias("count")))
+    # One aggregate of the summaries feeds everything below; the row totals
+    # form its NULL group.  It holds at most (partitions x (k + 1)) rows and
+    # is checkpointed, so the pass over the impressions runs exactly once.
+    shared_dir(impressions.sparkSession)
+    merged = summaries.groupBy("ad_id").agg(F.sum("count").alias("count")).checkpoint()
+    n_rows = merged.where(F.col("ad_id").isNull()).select("count").scalar()
+    counters = merged.where(F.col("ad_id").isNotNull())
     cut = (counters.orderBy(F.col("count").desc()).limit(k + 1)
            .agg(F.when(F.count(F.lit(1)) > k, F.min("count")).otherwise(F.lit(0)))
            .scalar())

@@ -85,3 +85,23 @@ def test_heavy_ads_on_a_skewed_stream(spark):
     got = {r["ad_id"]: r["views"] for r in sketches.heavy_ads(df, 0.01, 200).collect()}
     assert set(got) == {1, 2}
     assert 3000 - 45 <= got[1] <= 3000 and 900 - 45 <= got[2] <= 900
+
+
+def test_heavy_ads_summarise_each_partition_once(spark, sf0001, monkeypatch):
+    from clickwise.sources import load_impressions
+
+    calls = spark.sparkContext.accumulator(0)
+    original = sketches._summarise
+
+    def counted(k):
+        summarise = original(k)
+
+        def run(batches):
+            calls.add(1)
+            yield from summarise(batches)
+        return run
+
+    monkeypatch.setattr(sketches, "_summarise", counted)
+    impressions = load_impressions(spark, sf0001).repartition(3)
+    sketches.heavy_ads(impressions, 0.01, 200).collect()
+    assert calls.value == 3
