@@ -7,9 +7,10 @@ only when both join sides come straight from a shuffle, which is not the
 case when one side is an aggregate.  ``salted_join`` handles hot keys
 explicitly:
 
-* ``hot_keys`` finds the key values holding more than ``share`` of the
-  rows with one partially aggregated count.  At most 1 / share values
-  can, so the table is small by construction and safe to broadcast.
+* ``hot_keys`` takes the ceil(1 / share) most frequent key values from
+  one partially aggregated count.  Every value holding more than
+  ``share`` of the rows is among them (at most 1 / share values can), and
+  the table is small by construction and safe to broadcast.
 * Rows of the large side with a hot key get a salt, a hash of other
   columns modulo ``buckets``; all other rows get salt 0.
 * Rows of the small side with a hot key are repeated once per salt.
@@ -21,6 +22,8 @@ gets the same salts.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,20 +33,20 @@ SALT = "_salt"
 HOT = "_hot"
 
 
-def hot_keys(rows: DataFrame, keys: list[str], share: float = DEFAULT_SHARE) -> DataFrame:
-    """Key values holding more than ``share`` of the rows (at most 1/share)."""
+def hot_keys_from_counts(counts: DataFrame, keys: list[str], count_column: str,
+                         share: float = DEFAULT_SHARE) -> DataFrame:
+    """The ceil(1/share) most frequent keys of a table of per-key counts:
+    a superset of the keys holding more than ``share`` of the rows."""
     if not 0 < share < 1:
         raise ValueError("share must lie in (0, 1)")
-    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).scalar()
-    return counts.where(F.col("_n") > total * F.lit(share)).select(*keys)
+    return (counts.orderBy(F.col(count_column).desc()).limit(math.ceil(1 / share))
+            .select(*keys))
 
 
-def hot_keys_from_counts(counts: DataFrame, keys: list[str], count_column: str,
-                         share: float = DEFAULT_SHARE) -> DataFrame:
-    """``hot_keys`` from a table that already counts rows per key."""
-    total = counts.agg(F.sum(count_column)).scalar()
-    return counts.where(F.col(count_column) > total * F.lit(share)).select(*keys)
+def hot_keys(rows: DataFrame, keys: list[str], share: float = DEFAULT_SHARE) -> DataFrame:
+    """``hot_keys_from_counts`` over one partially aggregated count of rows."""
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    return hot_keys_from_counts(counts, keys, "_n", share)
 
 
 def salted_join(large: DataFrame, small: DataFrame, keys: list[str], how: str = "inner",
