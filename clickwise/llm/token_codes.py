@@ -23,6 +23,7 @@ from __future__ import annotations
 import os
 import struct
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -127,8 +128,9 @@ def word_encoder(tokenizer_file: str) -> Callable[[bytes], np.ndarray]:
 
     Where the tokenizer cuts at white space and drops it, a text's ids are its
     words' ids in a row.  Each distinct word is then encoded once and
-    remembered, which is several times faster than encoding running text.
-    Other tokenizers get the whole text.
+    remembered, which is several times faster than encoding running text.  If
+    the tokenizer also ignores case and cuts off a final stop, "Word." shares
+    the entry of "word".  Other tokenizers get the whole text.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -140,27 +142,41 @@ def word_encoder(tokenizer_file: str) -> Callable[[bytes], np.ndarray]:
     probe = "Two words,\tit's\n 3 more.  é a"
     if ids(probe) != [i for word in probe.split() for i in ids(word)]:
         return lambda text: np.array(ids(text.decode()), np.uint32)
-
-    new: dict[bytes, bytes] = {}
-    old: dict[bytes, bytes] = {}
+    plain = all(ids(f"{word}{stop}") == ids(word.lower()) + ids(stop)
+                for word in ("Two", "MORE", "x", "é3b") for stop in (".", ","))
+
+    def parts(word: bytes) -> tuple[bytes, bytes]:
+        """What to encode of a word, and a final stop to encode apart."""
+        if not plain:
+            return word, b""
+        if word[-1:] in (b".", b",") and word[-2:-1].isalpha():
+            return word[:-1].lower(), word[-1:]
+        return word.lower(), b""
+
+    known: dict[bytes, bytes] = {}
+    older: dict[bytes, bytes] = {}
+
+    def learn(words: set[bytes]) -> None:
+        cut = {word: parts(word) for word in words}
+        needed = {part for pair in cut.values() for part in pair if part}
+        known.update((part, older[part]) for part in needed if part not in known and part in older)
+        new = [part for part in needed if part not in known]
+        for part, code in zip(new, tokenizer.encode_batch_fast(
+                [part.decode() for part in new], add_special_tokens=False)):
+            known[part] = array("I", code.ids).tobytes()
+        known.update((word, known[stem] + (known[stop] if stop else b""))
+                     for word, (stem, stop) in cut.items())
 
     def encode(text: bytes) -> np.ndarray:
-        nonlocal new, old
+        nonlocal known, older
+        if len(known) > REMEMBERED_WORDS:
+            known, older = {}, known
         words = text.split()  # ASCII white space; the tokenizer sees any other
-        missing = list({word for word in words if word not in new})
-        unknown = [word for word in missing if word not in old]
-        if len(new) > REMEMBERED_WORDS:
-            # Words of this text that only the older generation holds are carried over.
-            old, new = new, {word: (new.get(word) or old.get(word)) for word in set(words)
-                             if word in new or word in old}
-        else:
-            new.update((word, old[word]) for word in missing if word in old)
-        for first in range(0, len(unknown), 10_000):
-            part = unknown[first:first + 10_000]
-            for word, code in zip(part, tokenizer.encode_batch_fast(
-                    [w.decode() for w in part], add_special_tokens=False)):
-                new[word] = np.array(code.ids, np.uint32).tobytes()
-        return np.frombuffer(b"".join([new[word] for word in words]), np.uint32)
+        codes = list(map(known.get, words))
+        if None in codes:
+            learn({word for word, code in zip(words, codes) if code is None})
+            codes = map(known.__getitem__, words)
+        return np.frombuffer(b"".join(codes), np.uint32)
 
     return encode
 
@@ -211,40 +227,43 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     write_table(ordered.mapInArrow(_segments(tokenizer_file, end_id), SEGMENTS), path)
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """The segments in a folder of token files, each with ``first_id``, the
-    number of ids before it in the whole set."""
-    segments = spark.read.schema(SEGMENTS).parquet(path)
-    parts = segments.groupBy("part").agg(F.sum("n_ids").alias("part_ids"))
-    # One row per written partition, so this running total stays small.
-    before_part = parts.select("part", (F.sum("part_ids").over(Window.orderBy("part"))
-                                        - F.col("part_ids")).alias("before_part"))
-    in_part = Window.partitionBy("part").orderBy("segment")
-    before = (segments.select("part", "segment", "n_ids").join(before_part, "part")
-              .select("part", "segment", (F.col("before_part") + F.sum("n_ids").over(in_part)
-                                          - F.col("n_ids")).alias("first_id")))
-    return segments.join(before, ["part", "segment"])
-
-
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document of each segment: its place and the checksum of its ids."""
+    """Per document of each segment: its place there and its ids' checksum."""
     for batch in batches:
         for row in range(batch.num_rows):
-            docs, ends, codes, first = (batch.column(i)[row].as_py() for i in range(4))
+            part, segment, docs, ends, codes = (batch.column(i)[row].as_py() for i in range(5))
             stops = np.array(ends, np.int64)
             starts = np.concatenate([[0], stops[:-1]])
             ids = TokenCodes(codes).read(0, int(stops[-1])).astype("<u4")
             sums = [zlib.crc32(ids[a:b]) for a, b in zip(starts.tolist(), ends)]
             yield pa.RecordBatch.from_arrays([
-                pa.array(docs, pa.int64()), pa.array(starts + first), pa.array(stops - starts),
-                pa.array(sums, pa.int64())], names=["doc_id", "start", "n_tokens", "ids_crc32"])
+                pa.array([part] * len(docs), pa.int32()), pa.array([segment] * len(docs), pa.int32()),
+                pa.array(docs, pa.int64()), pa.array(starts), pa.array(stops - starts),
+                pa.array(sums, pa.int64())],
+                names=["part", "segment", "doc_id", "inside", "n_tokens", "ids_crc32"])
+
+
+def segment_starts(segments: DataFrame) -> DataFrame:
+    """(part, segment, first_id): the ids before each segment in the whole set."""
+    parts = segments.groupBy("part").agg(F.sum("n_ids").alias("ids"))
+    # One row per written partition, so this running total stays small.
+    before = parts.select("part", (F.sum("ids").over(Window.orderBy("part")) - F.col("ids"))
+                          .alias("before"))
+    in_part = F.sum("n_ids").over(Window.partitionBy("part").orderBy("segment"))
+    return (segments.select("part", "segment", "n_ids").join(before, "part")
+            .select("part", "segment", (F.col("before") + in_part - F.col("n_ids")).alias("first_id")))
 
 
 def token_index(spark: SparkSession, path: str) -> DataFrame:
-    """Per document in the token files: ``start`` (ids before it), ``n_tokens``
-    (with the end id) and ``ids_crc32`` over its ids as little-endian uint32."""
-    return (read_token_files(spark, path).select("doc_ids", "doc_ends", "codes", "first_id")
-            .mapInArrow(_documents, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"))
+    """Per document in a folder of token files: ``start`` (ids before it),
+    ``n_tokens`` (with the end id) and ``ids_crc32`` over its ids as
+    little-endian uint32."""
+    segments = spark.read.schema(SEGMENTS).parquet(path)
+    documents = segments.select("part", "segment", "doc_ids", "doc_ends", "codes").mapInArrow(
+        _documents, """part int, segment int, doc_id bigint, inside bigint, n_tokens bigint,
+                       ids_crc32 bigint""")
+    return documents.join(segment_starts(segments), ["part", "segment"]).select(
+        "doc_id", (F.col("first_id") + F.col("inside")).alias("start"), "n_tokens", "ids_crc32")
 
 
 def tokenize_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 2) -> DataFrame:
