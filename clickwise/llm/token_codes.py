@@ -41,7 +41,7 @@ GROUP_BITS = 512
 SEGMENT_IDS = 1_000_000
 
 # Encoded words a worker remembers, in two generations of this many.
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 600_000
 
 SEGMENTS = """part int, segment int, doc_ids array<bigint>, doc_ends array<bigint>,
               n_ids bigint, codes binary"""
