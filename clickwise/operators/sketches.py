@@ -94,9 +94,10 @@ def _summarise(k: int):
 def heavy_ads(impressions: DataFrame, share: float = 0.01, k: int = 200) -> DataFrame:
     """(ad_id, views): ads that may hold more than ``share`` of valid rows.
 
-    Reported are the ads whose lower-bound estimate exceeds N / (k + 1), so
-    with k >= 2 / share every ad above ``share`` of N is reported and none
-    at or below half of it, each with views in [true - N / (k + 1), true].
+    Reported are the ads whose lower-bound estimate exceeds half of ``share``
+    of the N rows, so with k >= 2 / share every ad above ``share`` of N is
+    reported and none at or below half of it, each with views in
+    [true - N / (k + 1), true].
     """
     if k < 1:
         raise ValueError("k must be positive")
@@ -113,5 +114,5 @@ def heavy_ads(impressions: DataFrame, share: float = 0.01, k: int = 200) -> Data
            .agg(F.when(F.count(F.lit(1)) > k, F.min("count")).otherwise(F.lit(0)))
            .scalar())
     estimates = counters.select("ad_id", (F.col("count") - cut).alias("views"))
-    return (estimates.where(F.col("views") > n_rows / F.lit(k + 1))
+    return (estimates.where(F.col("views") > n_rows * F.lit(share / 2))
             .select("ad_id", F.col("views").cast("bigint").alias("views")))

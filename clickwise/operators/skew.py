@@ -39,7 +39,7 @@ def hot_keys_from_counts(counts: DataFrame, keys: list[str], count_column: str,
     a superset of the keys holding more than ``share`` of the rows."""
     if not 0 < share < 1:
         raise ValueError("share must lie in (0, 1)")
-    return (counts.orderBy(F.col(count_column).desc()).limit(math.ceil(1 / share))
+    return (counts.orderBy(F.col(count_column).desc(), *keys).limit(math.ceil(1 / share))
             .select(*keys))
 
 

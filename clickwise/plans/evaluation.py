@@ -130,7 +130,8 @@ def evaluate_many(valid: DataFrame, ad_values: DataFrame, scorers: dict, key: st
 
     ``ad_values`` holds one row per ad with the columns the scorers need,
     and ``scorers`` maps each key value to a score expression over them
-    (NULL scores count as 0).  The validation rows are joined to
+    (NULL scores count as 0).  Every key gets a row, with 0 displays and a
+    NULL metric when there is nothing to rank.  The validation rows are joined to
     ``ad_values`` once and shuffled by display once; only then is each row
     repeated per scorer, so the shuffle carries one copy of each row, and
     the hash partitioning by display already serves the ranking window on
@@ -147,7 +148,11 @@ def evaluate_many(valid: DataFrame, ad_values: DataFrame, scorers: dict, key: st
                       F.coalesce(F.col("_s.score"), F.lit(0.0)).alias("score")))
     precision = display_precision(spread, k, keys=(key, "display_id"))
     totals = display_totals(valid.select("display_id", "clicked"))
-    return mean_ap(combine_ap(totals, precision, k, (key, "display_id")), by=(key,))
+    found = mean_ap(combine_ap(totals, precision, k, (key, "display_id")), by=(key,))
+    names = valid.sparkSession.range(1).select(
+        F.explode(F.array(*[F.lit(name) for name in scorers])).alias(key))
+    return names.join(found, key, "left").withColumn(
+        "n_displays", F.coalesce("n_displays", F.lit(0).cast("bigint")))
 
 
 REG_SWEEP = [0, 1, 2, 5, 10, 20, 50, 100, 200]

@@ -19,6 +19,9 @@ AD_COUNTS_SCHEMA = StructType([
     StructField("clicks", LongType(), True),
 ])
 
+# Declared, so that tables without any row can be read back.
+CHECKED_SCHEMA = "display_id bigint, ad_id bigint, clicked int, reason string, outcome string"
+
 
 def write_checked_impressions(spark: SparkSession, impressions: DataFrame,
                               out_dir: str) -> dict[str, str]:
@@ -33,7 +36,7 @@ def write_checked_impressions(spark: SparkSession, impressions: DataFrame,
 
 
 def read_checked(spark: SparkSession, out_dir: str, outcome: str) -> DataFrame:
-    checked = spark.read.parquet(out_dir).where(F.col("outcome") == outcome)
+    checked = spark.read.schema(CHECKED_SCHEMA).parquet(out_dir).where(F.col("outcome") == outcome)
     if outcome == "kept":
         return checked.select("display_id", "ad_id", "clicked")
     return checked.select("display_id", "ad_id", "clicked", "reason")
@@ -41,7 +44,7 @@ def read_checked(spark: SparkSession, out_dir: str, outcome: str) -> DataFrame:
 
 def ingest_report(spark: SparkSession, out_dir: str) -> DataFrame:
     """(metric, value): rows read, kept and rejected, from the stored tables."""
-    checked = spark.read.parquet(out_dir)
+    checked = spark.read.schema(CHECKED_SCHEMA).parquet(out_dir)
     counts = checked.agg(F.count(F.lit(1)).alias("read"),
                          F.count_if(F.col("outcome") == "kept").alias("kept"),
                          F.count_if(F.col("outcome") == "rejected").alias("rejected"))

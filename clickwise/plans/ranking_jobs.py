@@ -58,7 +58,8 @@ def split_train_valid(spark: SparkSession, data_dir: str, portion: float = 0.25,
     with a ``split`` column."""
     out_dir = f"{new_run_dir(spark, 'split_train_valid')}/impressions"
     write_split(load_impressions(spark, data_dir), out_dir, portion, fraction, seed)
-    return spark.read.parquet(out_dir).select("display_id", "ad_id", "clicked", "split")
+    schema = "display_id bigint, ad_id bigint, clicked int, split string"
+    return spark.read.schema(schema).parquet(out_dir)
 
 
 def ad_counts(spark: SparkSession, data_dir: str, portion: float = 1.0, fraction: float = 0.2,

@@ -23,13 +23,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one table as a stream: its file and any later file of that name
-    pattern (``<table>.parquet``, ``<table>-*.parquet``) in the folder."""
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}{{.parquet,-*.parquet}}"))
+    """Read one table as a stream: ``<table>.parquet`` and any later
+    ``<table>-*.parquet``, each a single file or a folder of part files."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir.rstrip("/"))
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}{{.parquet,-*.parquet}}")
 
 
 def load_impressions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@ after new input arrives neither loses nor repeats rows."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -108,28 +109,39 @@ def test_changelog_compaction_keeps_the_latest_rows(spark):
     assert sorted(table.read().collect()) == expected
 
 
-@pytest.mark.parametrize("name, table", [
+EVENT_TIME_JOBS = [
     ("stream_displays_per_hour", "display_log"),
     ("stream_document_views_per_day", "page_view_log"),
     ("stream_reading_sessions", "page_view_log"),
-])
-def test_windows_over_several_micro_batches(spark, sf001, name, table):
+]
+
+
+@pytest.mark.parametrize("name, table", EVENT_TIME_JOBS)
+def test_every_row_counts_however_late_it_arrives(spark, odd, name, table):
     # The table arrives as three files, one micro-batch each, in stored
-    # (arrival) order; its late rows stay within the watermark.
-    folder, staged = _split_table(sf001, table, 3)
+    # (arrival) order; its late rows lie far behind the newest event time.
+    folder, staged = _split_table(odd, table, 3)
     for i, path in enumerate(staged):
         _arrive(folder, path, table, i)
     result = getattr(stream_jobs, name)(spark, folder, max_files_per_trigger=1)
-    assert_matches(result, sf001, statement(name))
-
-
-def test_rows_behind_the_watermark_are_dropped(spark, odd):
-    # The odd display log holds rows far behind in arrival order; arriving in
-    # later micro-batches, those behind the 3-day watermark are left out.
-    folder, staged = _split_table(odd, "display_log", 3)
-    for i, path in enumerate(staged):
-        _arrive(folder, path, "display_log", i)
-    result = stream_jobs.stream_displays_per_hour(spark, folder, max_files_per_trigger=1)
-    whole = stream_jobs.stream_displays_per_hour(spark, folder)
-    assert result.count() <= whole.count()
-    assert_matches(whole, odd, statement("stream_displays_per_hour"))
+    assert_matches(result, odd, statement(name))
+
+
+@pytest.mark.parametrize("name, table", [("stream_ingest_impressions", "impressions"),
+                                         EVENT_TIME_JOBS[0]])
+def test_a_table_may_be_a_folder_of_part_files(spark, odd, name, table):
+    folder = tempfile.mkdtemp(prefix="stream-folder-")
+    spark.read.parquet(f"{odd}/{table}.parquet").repartition(3).write.parquet(
+        f"{folder}/{table}.parquet")
+    assert_matches(getattr(stream_jobs, name)(spark, folder), odd, statement(name))
+
+
+@pytest.mark.parametrize("gap_microseconds, sessions", [(0, 1), (1, 2)])
+def test_sessions_split_after_more_than_thirty_minutes(spark, gap_microseconds, sessions):
+    start = dt.datetime(2020, 1, 1, 10)
+    folder = tempfile.mkdtemp(prefix="stream-sessions-")
+    views = [("a" * 14, 1, start, 1, "US", 1),
+             ("a" * 14, 2, start + dt.timedelta(minutes=30, microseconds=gap_microseconds), 1, "US", 1)]
+    spark.createDataFrame(views, SCHEMAS["page_view_log"]).write.parquet(
+        f"{folder}/page_view_log.parquet")
+    assert stream_jobs.stream_reading_sessions(spark, folder).count() == sessions
