@@ -168,13 +168,14 @@ def fit_weights(rows: list[list[int]], labels: np.ndarray, swaps: list[tuple[int
     weights, velocity = np.zeros(size + 1), np.zeros(size + 1)
     bias = np.array([math.log((labels.sum() + 1) / (count - labels.sum() + 1))])
     weights[-1] = bias[0]
-    # One rate per feature: common features have larger curvature.
-    curve = np.append(np.bincount(feature, minlength=size) / count, 1.0)
+    # One rate per feature, from a bound on the loss's curvature along it.
+    curve = np.append(np.bincount(feature, lengths[of_row] + 1.0, minlength=size),
+                      (lengths + 1.0).sum()) / (4 * count)
     if len(moved):
-        curve[:size] += fairness * np.bincount(moved, minlength=size) / count
-    mean_length = max(1.0, float(np.sqrt((lengths.astype(float) ** 2).mean())))
-    rate = 1.0 / (0.25 * curve * mean_length + ridge + 1e-6)
-    for step in range(steps):
+        together = np.bincount(pair)[pair].astype(float)
+        curve[:size] += 2 * fairness * np.bincount(moved, together, minlength=size) / count
+    rate = 1.0 / (curve + ridge + 1e-9)
+    for _ in range(steps):
         ahead = weights + velocity * 0.9
         logits = np.bincount(of_row, ahead[feature], minlength=len(rows)) + ahead[-1]
         error = 1 / (1 + np.exp(-np.clip(logits, -50, 50))) - labels
