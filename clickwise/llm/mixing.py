@@ -7,8 +7,9 @@ language shares, then to the topic shares, and again, until all three hold.
 Each document is then drawn with a probability in proportion to its
 combination's weight, calibrated to the wanted sample size.
 
-Only the table of combinations is fitted, and every step is an aggregate or a
-join, so neither the number of documents nor of sources matters to the driver.
+Only the table of combinations is fitted, with one aggregation per round.
+Neither the number of documents nor of sources matters to the driver, which
+holds one factor per common language and per topic.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ TOPICS = 16
 TOPIC_RANGE = (0.005, 0.1)
 # Wanted shares are the present ones to this power: large groups shrink.
 TEMPER = 0.8
+# Languages with a smaller share of the tokens form one group.
+LANGUAGE_SHARE = 0.001
 SAMPLE_SHARE = 0.3
 ROUNDS = 20
 TOLERANCE = 0.005
@@ -74,30 +77,57 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = ROUNDS)
     ``targets`` has (value, wanted) per dimension.  Values without a target or
     with the target 0 get weight 0.  Fitting ends when no share is off by more
     than TOLERANCE, or after ``rounds``: shares that contradict each other are
-    then met for the last dimension only."""
-    spark = cells.sparkSession
-    fitted = cells.withColumn("weight", F.col("tokens").cast("double"))
+    then met for the first dimension only.
+
+    The first dimension may have any number of values: each is one row with
+    its cells, whose factor follows from the others'.  The other dimensions
+    have few values, so a round is one aggregation of the cells to the
+    combinations of these, and their factors are kept as plain numbers."""
+    first, *others = targets
+    wanted = {d: {row["value"]: row["wanted"] for row in targets[d].collect()} for d in others}
+    factors = {d: dict.fromkeys(wanted[d], 1.0) for d in others}
+    rows = persist_table(cells.sparkSession, "mixing", cells.groupBy(first).agg(
+        F.collect_list(F.struct(*others, "tokens")).alias("cells")).join(
+        targets[first].select(F.col("value").alias(first), "wanted"), first, "left"))
+
+    def weighted() -> DataFrame:
+        maps = {d: F.create_map(*[F.lit(x) for pair in factors[d].items() for x in pair])
+                for d in others if factors[d]}
+
+        def mass(cell: Column) -> Column:
+            value = cell["tokens"].cast("double")
+            for d in others:
+                value = value * (F.coalesce(maps[d][cell[d]], F.lit(0.0)) if d in maps else F.lit(0.0))
+            return value
+        whole = F.aggregate("cells", F.lit(0.0), lambda total, cell: total + mass(cell))
+        scale = F.when(F.col("whole") > 0, F.coalesce("wanted", F.lit(0.0)) / F.col("whole")).otherwise(0.0)
+        return (rows.withColumn("whole", whole)
+                .select(first, scale.alias("scale"), F.explode("cells").alias("cell"))
+                .select(first, "cell.*", (F.col("scale") * mass(F.col("cell"))).alias("weight")))
+
     for _ in range(rounds):
-        errors = []
-        for dimension, target in targets.items():
-            factors = (fitted.groupBy(F.col(dimension).alias("value")).agg(F.sum("weight").alias("now"))
-                       .join(target, "value", "left")
-                       .select(F.col("value").alias(dimension), F.when(
-                           F.col("now") > 0, F.coalesce("wanted", F.lit(0.0)) / F.col("now"))
-                           .otherwise(0.0).alias("factor")))
-            error = free_name(fitted, f"error_{dimension}")
-            fitted = (fitted.join(factors, dimension)
-                      .withColumn("weight", F.col("weight") * F.col("factor"))
-                      .withColumnRenamed("factor", error))
-            errors.append(error)
-        fitted = persist_table(spark, "mixing", fitted)
-        # A factor of 1 means that the share held already when its turn came.
-        off = fitted.filter("weight > 0").agg(F.max(F.greatest(*[
-            F.abs(F.col(error) - 1) for error in errors]))).first()[0]
-        fitted = fitted.drop(*errors)
-        if off is None or off < TOLERANCE:
+        sums = {tuple(row[d] for d in others): row["weight"] for row in
+                weighted().groupBy(*others).agg(F.sum("weight").alias("weight")).collect()}
+        off = 0.0
+        for at, d in enumerate(others):
+            now = dict.fromkeys(wanted[d], 0.0)
+            for key, weight in sums.items():
+                if key[at] in now:
+                    now[key[at]] += weight
+            change = {value: wanted[d][value] / now[value] for value in now if now[value]}
+            off = max([off, *(abs(c - 1) for c in change.values() if c)])
+            factors[d].update((value, factors[d][value] * c) for value, c in change.items())
+            sums = {key: weight * change.get(key[at], 0.0) for key, weight in sums.items()}
+        if off < TOLERANCE:
             break
-    return fitted
+    return weighted()
+
+
+def common_languages(cells: DataFrame, share: float = LANGUAGE_SHARE) -> list[str]:
+    """The languages with at least ``share`` of all tokens: 1 / share at most."""
+    whole = cells.agg(F.sum("tokens")).scalar()
+    sums = cells.groupBy("lang").agg(F.sum("tokens").alias("tokens"))
+    return [row["lang"] for row in sums.filter(F.col("tokens") >= share * whole).select("lang").collect()]
 
 
 def inclusion_probabilities(cells: DataFrame, share: float = SAMPLE_SHARE) -> DataFrame:
@@ -128,8 +158,8 @@ def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, share: flo
 
     The struct holds the topic, the number of tokens (words), the probability
     and whether the document is sampled.  A draw depends only on the document,
-    so it is the same on every run.  Missing sources and languages form a
-    group of their own, ''.  Texts without words (null, empty) weigh nothing
+    so it is the same on every run.  Missing sources form a group of their
+    own, '', and so do missing and rare languages.  Texts without words (null, empty) weigh nothing
     and are never sampled; repeated rows share one draw.
     """
     name = free_name(docs, "mix")
@@ -142,13 +172,21 @@ def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, share: flo
                                            tokens.alias("tokens")))
     cells = persist_table(docs.sparkSession, "mixing", facts.select(f"{name}.*").groupBy(
         *DIMENSIONS).agg(F.sum("tokens").alias("tokens")))
-    targets = targets or {d: persist_table(docs.sparkSession, "mixing", tempered_targets(cells, d))
-                          for d in DIMENSIONS}
+    languages = ([row["value"] for row in targets["lang"].select("value").collect()] if targets
+                 else common_languages(cells))
+
+    def group(language: Column) -> Column:
+        return F.when(language.isin(languages), language).otherwise("")
+    cells = (cells.withColumn("lang", group(F.col("lang"))).groupBy(*DIMENSIONS)
+             .agg(F.sum("tokens").alias("tokens")))
+    targets = targets or {d: tempered_targets(cells, d) for d in DIMENSIONS}
     cell, chance = free_name(facts, "cell"), free_name(facts, "chance")
     fitted = persist_table(docs.sparkSession, "mixing", inclusion_probabilities(
         rake(cells, targets), share).select(F.struct(*DIMENSIONS).alias(cell),
                                             F.col("probability").alias(chance)))
-    keyed = facts.withColumn(cell, F.struct(*[column(name)[d].alias(d) for d in DIMENSIONS]))
+    parts = column(name)
+    keyed = facts.withColumn(cell, F.struct(parts["source"].alias("source"), group(
+        parts["lang"]).alias("lang"), parts["topic"].alias("topic")))
     if fitted.count() <= BROADCAST_ROWS:
         joined = keyed.join(F.broadcast(fitted), cell, "left")
     else:
