@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from functools import reduce
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -100,3 +102,33 @@ def split_summary(impressions: DataFrame, portion: float = 1.0, fraction: float
     ads = per_ad.agg(F.count_if(F.col("warm") == 1).alias("warm_ads"),
                      F.count_if(F.col("warm") == 0).alias("cold_ads"))
     return _union([_as_metrics(sides), _as_metrics(ads)])
+
+
+def unmatched_keys(link: str, rows: DataFrame, other: DataFrame) -> DataFrame:
+    """(link, rows, null_rows, missing_rows, missing_keys): how many rows refer,
+    by the column that ``link`` ends with, to nothing in ``other``.
+
+    Rows are counted per key first, so a hot key is one row of the join."""
+    key = link.split(".")[-1]
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    known = other.select(key).where(F.col(key).isNotNull()).distinct().withColumn("known", F.lit(True))
+    missing = F.col(key).isNotNull() & F.col("known").isNull()
+
+    def total(condition: F.Column) -> F.Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0)).cast("bigint")
+    return counts.join(known, key, "left").agg(
+        total(F.lit(True)).alias("rows"), total(F.col(key).isNull()).alias("null_rows"),
+        total(missing).alias("missing_rows"), F.count(F.when(missing, 1)).alias("missing_keys"),
+    ).select(F.lit(link).alias("link"), "rows", "null_rows", "missing_rows", "missing_keys")
+
+
+def audit_references(impressions: DataFrame, display_log: DataFrame, promoted_ads: DataFrame,
+                     doc_meta: DataFrame, page_view_log: DataFrame) -> DataFrame:
+    """One row of ``unmatched_keys`` for each link between the tables."""
+    links = [("impressions.display_id", impressions, display_log),
+             ("impressions.ad_id", impressions, promoted_ads),
+             ("display_log.display_id", display_log, impressions),
+             ("promoted_ads.document_id", promoted_ads, doc_meta),
+             ("display_log.document_id", display_log, doc_meta),
+             ("page_view_log.document_id", page_view_log, doc_meta)]
+    return reduce(DataFrame.union, [unmatched_keys(*link) for link in links])

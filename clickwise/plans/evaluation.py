@@ -12,10 +12,10 @@ Every step is a DataFrame transformation; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickwise.functions import utc_date
+from clickwise.functions import click_flag, utc_date
 from clickwise.operators import similarity
 from clickwise.operators.reports import unique_displays
 from clickwise.operators.skew import hot_keys_from_counts, salted_join
@@ -28,7 +28,12 @@ from clickwise.operators.metrics import (
     mean_ap,
 )
 from clickwise.operators.ranking import rank_ads
-from clickwise.operators.sampling import DEFAULT_SEED, sampled_rows, split_train_valid
+from clickwise.operators.sampling import (
+    DEFAULT_SEED,
+    sampled_rows,
+    split_train_valid,
+    valid_rows,
+)
 
 
 def ctr_scores(train: DataFrame, reg: float = 10) -> DataFrame:
@@ -238,3 +243,25 @@ def map_by_platform(impressions: DataFrame, display_log: DataFrame, fraction: fl
     displays."""
     return map_by_display_attribute(impressions, display_log, F.col("platform"), "platform",
                                     fraction, seed, reg, k)
+
+
+def backtest_ctr_ranking(impressions: DataFrame, display_log: DataFrame, reg: float = 10,
+                         k: int = 12) -> DataFrame:
+    """(day, n_displays, map_at_k) of ranking each UTC day's displays by the
+    smoothed CTR of all earlier days, as a live ranker would.
+
+    Counts are summed per ad and day first; the running total is taken over
+    that table, which has at most one row per ad and day.
+    """
+    check_reg(reg)
+    days = unique_displays(display_log).select("display_id", utc_date("event_time").alias("day"))
+    rows = valid_rows(impressions).select("display_id", "ad_id", "clicked").join(days, "display_id")
+    daily = rows.groupBy("ad_id", "day").agg(F.count(F.lit(1)).alias("views"),
+                                             F.sum(click_flag()).alias("clicks"))
+    before = Window.partitionBy("ad_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    views, clicks = F.sum("views").over(before), F.sum("clicks").over(before)
+    scores = daily.select("ad_id", "day", F.when(clicks > 0, clicks / (views + F.lit(reg)))
+                          .otherwise(0.0).alias("score"))
+    scored = salted_join(rows, scores, ["ad_id", "day"], salt_columns=["display_id"])
+    ap = combine_ap(display_totals(rows), display_precision(scored, k), k, ("display_id",))
+    return mean_ap(ap.join(days, "display_id"), by=("day",))

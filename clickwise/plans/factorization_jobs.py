@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickwise.operators import factorization as fz
-from clickwise.operators.sampling import DEFAULT_SEED, split_train_valid, train_display_keys
+from clickwise.operators.metrics import display_ap, mean_ap
 from clickwise.operators.reports import unique_displays
+from clickwise.operators.sampling import DEFAULT_SEED, split_train_valid, train_display_keys
+from clickwise.operators.skew import hot_keys, salted_join
 from clickwise.plans.evaluation import evaluate_scores
 from clickwise.session import new_run_dir
 from clickwise.sources import load_display_log, load_impressions
-from clickwise.sources.sinks import write_table
+from clickwise.sources.sinks import persist_table, write_table
 
 
 @dataclass
@@ -148,6 +150,42 @@ def evaluate_als_ranking(spark: SparkSession, data_dir: str, portion: float = 1.
     return evaluate_scores(valid, scores, k)
 
 
+def score_for_viewers(rows: DataFrame, display_log: DataFrame, fitted: FittedFactors) -> DataFrame:
+    """(display_id, ad_id, clicked, personal, score): each row scored for the
+    viewer of its display.
+
+    The score is the prediction for viewer and ad where both have factors
+    (``personal``), else the ad's mean rating, else 0, to 9 decimals."""
+    viewers = salted_join(
+        unique_displays(display_log).where(F.col("uuid").isNotNull()).select("display_id", "uuid"),
+        fitted.users.select("uuid", F.col("features").alias("_viewer")), ["uuid"],
+        salt_columns=["display_id"]).select("display_id", "_viewer")
+    ads = fitted.ads.select("ad_id", F.col("features").alias("_ad")).join(
+        ad_scores(fitted).withColumnRenamed("score", "_mean"), "ad_id", "left")
+    rows = rows.select("display_id", "ad_id", "clicked")
+    joined = salted_join(rows.join(viewers, "display_id", "left"), ads, ["ad_id"], "left",
+                         salt_columns=["display_id"], hot=hot_keys(rows, ["ad_id"]))
+    prediction = fz.dot("_viewer", "_ad", fitted.rank)
+    return joined.select("display_id", "ad_id", "clicked", prediction.isNotNull().alias("personal"),
+                         F.round(F.coalesce(prediction, "_mean", F.lit(0.0)), 9).alias("score"))
+
+
+def evaluate_personal_als_ranking(spark: SparkSession, data_dir: str, portion: float = 1.0,
+                                  fraction: float = 0.2, seed: int = DEFAULT_SEED, rank: int = 5,
+                                  iterations: int = 10, reg_param: float = 0.01,
+                                  k: int = 12) -> DataFrame:
+    """MAP@k of ranking held-out displays by the ratings predicted for their
+    own viewers, and how many rows had such a prediction."""
+    impressions, display_log = load_impressions(spark, data_dir), load_display_log(spark, data_dir)
+    fitted = fit_factors(spark, impressions, display_log, portion, fraction, seed, rank,
+                         iterations, reg_param)
+    _, valid = split_train_valid(impressions, portion, fraction, seed)
+    scored = persist_table(spark, "personal_scores", score_for_viewers(valid, display_log, fitted))
+    personal = scored.agg(F.count(F.when(F.col("personal"), 1))).scalar()
+    return mean_ap(display_ap(scored, k)).select("n_displays", personal.alias("personal_rows"),
+                                                 "map_at_k")
+
+
 def als_user_recommendations(spark: SparkSession, data_dir: str, fraction: float = 0.2,
                              seed: int = DEFAULT_SEED, rank: int = 5, iterations: int = 10,
                              reg_param: float = 0.01, k: int = 12) -> DataFrame:

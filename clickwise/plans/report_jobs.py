@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickwise.operators import profiling, reports
+from clickwise.operators import journeys, profiling, reports
 from clickwise.operators.sampling import DEFAULT_SEED
 from clickwise.plans import evaluation
 from clickwise.sources import (
@@ -14,6 +14,7 @@ from clickwise.sources import (
     load_page_view_log,
     load_promoted_ads,
 )
+from clickwise.sources.sinks import persist_table
 
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,3 +129,38 @@ def evaluate_ctr_ranking_by_platform(spark: SparkSession, data_dir: str,
     """MAP@k of the CTR ranking per viewer platform of the held-out displays."""
     return evaluation.map_by_platform(load_impressions(spark, data_dir),
                                       load_display_log(spark, data_dir), fraction, seed, k=k)
+
+
+def backtest_ctr_ranking(spark: SparkSession, data_dir: str, reg: float = 10,
+                         k: int = 12) -> DataFrame:
+    """MAP@k per day of the CTR ranking learned from the days before."""
+    return evaluation.backtest_ctr_ranking(load_impressions(spark, data_dir),
+                                           load_display_log(spark, data_dir), reg, k)
+
+
+def audit_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and keys of each link between the tables that point to nothing."""
+    return profiling.audit_references(
+        load_impressions(spark, data_dir), load_display_log(spark, data_dir),
+        load_promoted_ads(spark, data_dir), load_doc_meta(spark, data_dir),
+        load_page_view_log(spark, data_dir))
+
+
+def ctr_by_prior_exposures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CTR by how often the viewer had been shown the ad before."""
+    return journeys.ctr_by_prior_exposures(load_impressions(spark, data_dir),
+                                           load_display_log(spark, data_dir))
+
+
+def landing_page_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the viewer of each click first opened the ad's landing page."""
+    return journeys.landing_page_visits(
+        load_impressions(spark, data_dir), load_display_log(spark, data_dir),
+        load_promoted_ads(spark, data_dir), load_page_view_log(spark, data_dir))
+
+
+def enriched_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every impression with its viewer, page, ad and document attributes."""
+    return persist_table(spark, "enriched_impressions", journeys.enriched_impressions(
+        load_impressions(spark, data_dir), load_display_log(spark, data_dir),
+        load_promoted_ads(spark, data_dir), load_doc_meta(spark, data_dir)))

@@ -27,6 +27,10 @@ JOBS = [
     "ctr_by_geo_country",
     "evaluate_ctr_ranking_by_day",
     "evaluate_ctr_ranking_by_platform",
+    "audit_references",
+    "ctr_by_prior_exposures",
+    "landing_page_visits",
+    "enriched_impressions",
 ]
 
 
