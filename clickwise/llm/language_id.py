@@ -27,6 +27,7 @@ from clickwise.llm.frames import annotate, id_bucket
 LANGUAGE_CHARS = 40_000
 ALL_CHARS = 200_000
 LANGUAGE_ROWS = 400
+DRAWN = 4  # rows drawn per row wanted
 ALPHABET = 64
 GAP, OTHER = 0, 1  # anything but letters; letters outside the alphabet
 # Long texts are parsed in pieces of this many characters side by side.
@@ -159,8 +160,14 @@ def reference_texts(docs: DataFrame) -> dict[str, str]:
     if not languages:
         return {}
     size = min(LANGUAGE_CHARS, ALL_CHARS // languages)
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "chars")
-    chosen = (usable.withColumn("chars", F.length("text")).filter(F.col("chars") <= size)
+    short = usable.withColumn("chars", F.length("text")).filter(F.col("chars") <= size)
+    # A share of each language that holds several times the rows wanted, so
+    # that what reaches a language's task does not grow with the corpus.
+    counts = short.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", "chars", "text")
+    chosen = (short.join(F.broadcast(counts), "lang")  # one row per language
+              .filter(draw * F.col("rows") < DRAWN * LANGUAGE_ROWS)
               .withColumn("place", F.row_number().over(order))
               .filter(F.col("place") <= LANGUAGE_ROWS)
               .withColumn("total", F.sum("chars").over(order.rowsBetween(Window.unboundedPreceding, 0)))
