@@ -122,11 +122,12 @@ def rule_votes() -> dict[str, Column]:
 def estimate_accuracies(patterns: DataFrame, rules: list[str], rounds: int = ROUNDS) -> Column:
     """Expectation maximisation over vote patterns with their number ``n``.
 
-    Returns the posterior log-odds of *good* as a column over the votes.  Each
-    round is one small aggregate; the driver keeps three shares per rule."""
-    votes = (-1, 0, 1)
-    good = {rule: {-1: FALSE_ALARMS, 0: 0.3, 1: 0.7} for rule in rules}
-    bad = {rule: {-1: 0.3, 0: 0.3, 1: 0.4} for rule in rules}
+    Returns the posterior log-odds of *good* as a column over the votes.  An
+    abstention says nothing: shares are of the votes that a rule casts.  Each
+    round is one small aggregate; the driver keeps two shares per rule."""
+    votes = (-1, 1)
+    good = {rule: {-1: FALSE_ALARMS, 1: 1 - FALSE_ALARMS} for rule in rules}
+    bad = {rule: {-1: 0.4, 1: 0.6} for rule in rules}
     prior = 0.8
 
     def log_odds() -> Column:
@@ -134,7 +135,7 @@ def estimate_accuracies(patterns: DataFrame, rules: list[str], rounds: int = ROU
         for rule in rules:
             weight = {v: math.log(good[rule][v] / bad[rule][v]) for v in votes}
             total = total + (F.when(F.col(rule) == 1, weight[1]).when(F.col(rule) == -1, weight[-1])
-                             .otherwise(weight[0]))
+                             .otherwise(0.0))
         return total
     for _ in range(rounds):
         is_good = 1 / (1 + F.exp(-log_odds()))
@@ -148,14 +149,14 @@ def estimate_accuracies(patterns: DataFrame, rules: list[str], rounds: int = ROU
         found = rows.agg(*sums).first()
         if not found["n"]:
             break
-        n_good, n_bad = found["good"], found["n"] - found["good"]
-        before, prior = prior, min(0.999, max(0.001, n_good / found["n"]))
+        before, prior = prior, min(0.999, max(0.001, found["good"] / found["n"]))
         for rule in rules:
-            for vote in votes:  # one pseudo-vote each keeps all shares positive
-                in_good = found[f"{rule} {vote} good"]
-                good[rule][vote] = (in_good + 1) / (n_good + 3)
-                bad[rule][vote] = (max(0.0, found[f"{rule} {vote}"] - in_good) + 1) / (n_bad + 3)
-            good[rule][-1] = min(FALSE_ALARMS, good[rule][-1])
+            # One pseudo-vote each keeps all shares positive.
+            in_good = {vote: found[f"{rule} {vote} good"] + 1 for vote in votes}
+            in_bad = {vote: max(0.0, found[f"{rule} {vote}"] + 1 - in_good[vote]) + 1 for vote in votes}
+            alarms = min(FALSE_ALARMS, in_good[-1] / sum(in_good.values()))
+            good[rule] = {-1: alarms, 1: 1 - alarms}
+            bad[rule] = {vote: in_bad[vote] / sum(in_bad.values()) for vote in votes}
         if abs(prior - before) < 1e-5:
             break
     return log_odds()

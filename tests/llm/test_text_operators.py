@@ -64,6 +64,15 @@ def test_quality_counts_match_a_plain_count(docs):
         assert not (row["base_failed"] and row["kept"])
 
 
+def test_an_abstention_is_no_objection(spark):
+    # Junk breaks the first rule only; the others abstain, as on a few clean texts.
+    patterns = spark.createDataFrame([(1, 1, 1, 800), (-1, 0, 0, 100), (1, 0, 0, 5)],
+                                     "a int, b int, c int, n bigint")
+    odds = quality_rules.estimate_accuracies(patterns, ["a", "b", "c"])
+    assert {r["n"]: r["odds"] > 0 for r in patterns.select("n", odds.alias("odds")).collect()} == {
+        800: True, 100: False, 5: True}
+
+
 def test_log_probabilities_match_plain_counts(docs):
     tokens = [(r["doc_id"], WORDS.findall((r["text"] or "").lower()) + [" "]) for r in docs.collect()
               if not r["text"] or r["text"].isascii()]
