@@ -30,12 +30,16 @@ HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 ARTICLE_TAGS = frozenset(("article", "main"))
 FURNITURE_TAGS = frozenset("""head nav header footer aside form button select menu dialog
     object audio video canvas""".split())
-# Words in class, id or role attributes that mark page furniture.
+# Elements that hold the whole page or its article, whatever they are called.
+WHOLE_TAGS = ARTICLE_TAGS | {"html", "body"}
+# Names in class, id or role attributes that mark page furniture.
 FURNITURE_NAMES = frozenset("""ad ads advert advertisement advertising adsense sponsor sponsored
     promo promotion banner cookie cookies consent gdpr notice alert newsletter subscribe popup
     modal comment comments disqus reply replies sidebar widget menu nav navbar navigation
     breadcrumb breadcrumbs footer header masthead related recommended share sharing social login
     signup search toolbar pagination copyright""".split())
+# Words that may stand beside them in a name, as in "comments-area".
+BOX_WORDS = frozenset("area box container list section slot unit wrap wrapper".split())
 
 _PIECES = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>" + "|".join(RAW_TAGS) + r")\b.*?(?:</(?P=raw)\s*>|\Z)"
@@ -46,12 +50,20 @@ _WORDS = re.compile(r"[a-z]+")
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、！？¿¡]")
 
 
+def _names_furniture(name: str) -> bool:
+    """Whether a whole name means furniture: "ad-banner" does, "has-sidebar" does not."""
+    words = set(_WORDS.findall(name)) - BOX_WORDS
+    return bool(words) and words <= FURNITURE_NAMES
+
+
 def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
+    if tag in WHOLE_TAGS:
+        return False
     if tag in FURNITURE_TAGS and not (tag == "header" and in_article):
         return True
     return "=" in attributes and any(
-        word in FURNITURE_NAMES for names in _NAMES.findall(attributes)
-        for word in _WORDS.findall("".join(names).lower()))
+        _names_furniture(name) for names in _NAMES.findall(attributes)
+        for name in "".join(names).lower().split())
 
 
 def text_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:

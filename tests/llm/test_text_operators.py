@@ -112,6 +112,10 @@ def test_lines_on_many_sites_go(spark):
      "<div class='comments'><p>First! A long comment, by a reader, with stops.</p></div>"
      "<script>var a = '<p>no</p>'</script>", "Head\nLong prose, with stops. And more.\nShort"),
     ("<article><p>Cut off he", "Cut off he"),
+    ("<html class='no-sidebar'><body class='has-header-image menu'><main id=search><article class='comment'>"
+     "<div class='entry-header'><h1>Head</h1></div><p>Prose, with stops.</p>"
+     "<div class='wide ad-banner'>Buy.</div><div id=comments-area>First!</div></article></main></body></html>",
+     "Head\nProse, with stops."),
 ])
 def test_main_text_of_pages(page, text):
     assert html_extraction.main_text(page) == text
