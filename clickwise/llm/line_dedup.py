@@ -5,6 +5,9 @@ passage copied around.  How many sites carry a line is first estimated with
 one HyperLogLog sketch per line, merged by aggregation, so a line in a third of
 all documents costs no more than its sketch.  Only lines whose estimate lies
 near the threshold get an exact count of their distinct sites.
+
+Long shared lines are prose, not labels: an article that many sites copied.
+One document keeps them, so that the article itself stays in the corpus.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from clickwise.sources.sinks import persist_table
 
 MIN_SITES = 5
 MIN_WORDS = 4
+PROSE_WORDS = 20  # lines from this length on stay in one document
 SKETCH_BITS = 8  # log2 of the sketch's registers
 # Three standard errors of such a sketch: 3 * 1.04 / sqrt(2 ** 8).
 MARGIN = 0.2
@@ -27,32 +31,45 @@ def line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+def _has_words(line: Column, count: int) -> Column:
+    return line.rlike(rf"^\s*+(?:\S++\s++){{{count - 1}}}\S")
+
+
 def _lines(docs: DataFrame, min_words: int) -> DataFrame:
-    long_enough = F.filter(F.split("text", "\n"),
-                           lambda line: line.rlike(rf"(\S+\s+){{{min_words - 1}}}\S"))
-    return docs.select("doc_id", "source", F.explode(F.array_distinct(
-        F.transform(long_enough, line_key))).alias("line"))
+    """Each document's distinct lines of at least ``min_words`` words."""
+    long_enough = F.filter(F.split("text", "\n"), lambda line: _has_words(line, min_words))
+    return docs.select("doc_id", "source", F.explode(F.array_distinct(F.transform(
+        long_enough, lambda line: F.struct(
+            line_key(line).alias("line"), _has_words(line, PROSE_WORDS).alias("prose"))))).alias("of")
+    ).select("doc_id", "source", "of.*")
 
 
 def shared_lines(docs: DataFrame, min_sites: int = MIN_SITES, min_words: int = MIN_WORDS) -> DataFrame:
     """The keys of the lines that at least ``min_sites`` sources carry.
 
-    Documents without a source are no site's and count for none."""
-    lines = _lines(docs, min_words).filter(F.col("source").isNotNull())
+    ``prose`` tells the long ones, and ``keeper`` is the smallest id of the
+    documents that have the line.  Documents without a source are no site's
+    and count for none."""
+    lines = _lines(docs, min_words)
     spread = persist_table(docs.sparkSession, "lines", (
-        lines.groupBy("line").agg(F.hll_sketch_agg("source", SKETCH_BITS).alias("sites"))
-        .select("line", F.hll_sketch_estimate("sites").alias("sites"))
+        lines.groupBy("line", "prose").agg(F.hll_sketch_agg("source", SKETCH_BITS).alias("sites"),
+                                           F.min("doc_id").alias("keeper"))
+        .withColumn("sites", F.hll_sketch_estimate("sites"))
         .filter(F.col("sites") >= min_sites * (1 - MARGIN))))
     sure = F.col("sites") > min_sites * (1 + MARGIN)
-    near = lines.join(spread.filter(~sure), "line", "left_semi").select("line", "source").distinct()
+    near = (lines.filter(F.col("source").isNotNull()).join(spread.filter(~sure), "line", "left_semi")
+            .select("line", "source").distinct())
     exact = near.groupBy("line").count().filter(F.col("count") >= min_sites)
-    return spread.filter(sure).select("line").union(exact.select("line"))
+    return spread.filter(sure).union(spread.filter(~sure).join(exact, "line", "left_semi")).drop("sites")
 
 
 def drop_shared_lines(docs: DataFrame, min_sites: int = MIN_SITES,
                       min_words: int = MIN_WORDS) -> DataFrame:
     """The documents without the lines that many sites share.
 
+    A shared line of PROSE_WORDS words or more stays in the document with the
+    smallest id; if no document with it has an id, it stays in all of them.
+
     All columns stay; ``text`` loses the shared lines, and a new column (named
     ``dropped_lines``, or with underscores in front if taken) counts them.
     Lines under ``min_words`` words are never dropped.  A null text stays null;
@@ -60,7 +77,8 @@ def drop_shared_lines(docs: DataFrame, min_sites: int = MIN_SITES,
     alike; documents without an id are cleaned too.
     """
     shared = persist_table(docs.sparkSession, "lines", shared_lines(docs, min_sites, min_words))
-    found = (_lines(docs, min_words).join(shared, "line").groupBy("doc_id")
+    kept = F.col("prose") & F.col("doc_id").eqNullSafe(F.col("keeper"))
+    found = (_lines(docs, min_words).drop("prose").join(shared, "line").filter(~kept).groupBy("doc_id")
              .agg(F.collect_set("line").alias("lines")))
     doc, keys = free_name(docs, "shared_doc"), free_name(docs, "shared_keys")
     found = found.toDF(doc, keys)

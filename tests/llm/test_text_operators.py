@@ -103,6 +103,15 @@ def test_lines_on_many_sites_go(spark):
         + [(10, None, 0), (None, "", 1)], key=repr)
 
 
+def test_one_copy_of_a_copied_article_stays(spark):
+    article = "\n".join(" ".join(f"w{i}" for i in range(start, start + 30)) for start in (0, 40))
+    rows = [(i, article, f"s{i}") for i in range(3, 12)] + [(None, article, "s1")]
+    result = line_dedup.deduplicated_lines(spark.createDataFrame(
+        rows, "doc_id bigint, text string, source string"))
+    assert pairs(result) == sorted(
+        [(3, article, 0), (None, "", 2)] + [(i, "", 2) for i in range(4, 12)], key=repr)
+
+
 @pytest.mark.parametrize("page, text", [
     (None, ""), ("", ""), ("<nav>Home</nav>", ""),
     ("<body><nav><a>Home</a></nav><div class='ad'>Buy now.</div><article><h1>A &amp; B</h1><p>One,"
