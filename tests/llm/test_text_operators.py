@@ -112,6 +112,15 @@ def test_one_copy_of_a_copied_article_stays(spark):
         [(3, article, 0), (None, "", 2)] + [(i, "", 2) for i in range(4, 12)], key=repr)
 
 
+def test_a_long_passage_stays_in_one_document(spark):
+    long, short = (" ".join(f"w{i}" for i in range(n)) for n in (51, 50))
+    rows = [(i, f"{long}\n{short}\nown words of page {i}", "s1") for i in (7, 5, 6)]
+    result = line_dedup.deduplicated_lines(spark.createDataFrame(
+        rows, "doc_id bigint, text string, source string"))
+    assert pairs(result) == [(5, rows[1][1], 0)] + [
+        (i, f"{short}\nown words of page {i}", 1) for i in (6, 7)]
+
+
 @pytest.mark.parametrize("page, text", [
     (None, ""), ("", ""), ("<nav>Home</nav>", ""),
     ("<body><nav><a>Home</a></nav><div class='ad'>Buy now.</div><article><h1>A &amp; B</h1><p>One,"
