@@ -23,7 +23,8 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from clickwise.llm.frames import annotate, id_bucket
 
-# Reference text per language and over all languages: bounds the automata.
+# Reference text per language, and of the languages whose automata are in memory
+# at a time.
 LANGUAGE_CHARS = 40_000
 ALL_CHARS = 200_000
 LANGUAGE_ROWS = 400
@@ -96,15 +97,35 @@ class LetterCodes:
         return codes[keep]
 
 
+def common_letters(references: dict[str, str]) -> str:
+    """The most frequent letters of all languages, as many as have a number."""
+    counts: Counter[str] = Counter()
+    for text in references.values():
+        counts.update(text.lower())
+    ranked = sorted((c for c in counts if c.isalpha() and ord(c) < 1 << 16),
+                    key=lambda c: (-counts[c], c))
+    return "".join(ranked[:ALPHABET - 2])
+
+
+def language_blocks(references: dict[str, str]) -> list[dict[str, str]]:
+    """The references in blocks of at most ALL_CHARS characters; at least one."""
+    blocks: list[dict[str, str]] = [{}]
+    size = 0
+    for language in sorted(references):
+        size += len(references[language])
+        if blocks[-1] and size > ALL_CHARS:
+            blocks.append({})
+            size = len(references[language])
+        blocks[-1][language] = references[language]
+    return blocks
+
+
 class LanguageModel:
     """Parses texts against the reference text of each language."""
 
-    def __init__(self, references: dict[str, str]):
+    def __init__(self, references: dict[str, str], letters: str):
         self.languages = sorted(references)
-        counts = Counter(c for text in references.values() for c in text.lower()
-                         if c.isalpha() and ord(c) < 1 << 16)
-        ranked = sorted(counts, key=lambda c: (-counts[c], c))
-        self.codes = LetterCodes("".join(ranked[:ALPHABET - 2]))
+        self.codes = LetterCodes(letters)
         tables, self.starts, weights = [], [], []
         for language in self.languages:
             codes = self.codes(references[language])
@@ -134,33 +155,28 @@ class LanguageModel:
         np.add.at(totals, [p[1] for p in pieces], count.T)
         return totals
 
-    def predict(self, texts: list[str]) -> tuple[list[str], list[float]]:
-        """The language of each text, and how far the next one is behind (0 to 1)."""
+    def predict(self, texts: list[str]) -> dict[str, list]:
+        """The ``name`` of each text's language, its ``cost`` and that of the ``next`` one."""
         codes = [self.codes(text) for text in texts]
         cost = self.phrases(codes) * self.weights
-        names, scores = [], []
+        found: dict[str, list] = {"cost": [], "name": [], "next": []}
         for row, letters in zip(cost, codes):
-            if not (letters != GAP).any() or not self.languages:
-                names.append(UNDETERMINED)
-                scores.append(0.0)
-                continue
-            best, *others = np.argsort(row, kind="stable")
-            names.append(self.languages[best])
-            scores.append(1 - float(row[best] / row[others[0]]) if others else 1.0)
-        return names, scores
+            name, costs = UNDETERMINED, [None, None]
+            if (letters != GAP).any() and self.languages:
+                order = np.argsort(row, kind="stable")
+                name, costs = self.languages[order[0]], [*row[order[:2]].tolist(), None]
+            for field, value in zip(found, (costs[0], name, costs[1])):
+                found[field].append(value)
+        return found
 
 
 def reference_texts(docs: DataFrame) -> dict[str, str]:
-    """Whole texts of each language up to a bounded length, in hash order of
-    their ids.  At most LANGUAGE_ROWS texts per language are considered, and
-    only texts that fit the bound; all languages share ALL_CHARS."""
-    usable = docs.select("doc_id", "text", "lang").filter(
-        F.col("lang").isNotNull() & (F.length("text") > 0))
-    languages = usable.select("lang").distinct().count()
-    if not languages:
-        return {}
-    size = min(LANGUAGE_CHARS, ALL_CHARS // languages)
-    short = usable.withColumn("chars", F.length("text")).filter(F.col("chars") <= size)
+    """Texts of each language up to LANGUAGE_CHARS characters together, in hash
+    order of their ids.  At most LANGUAGE_ROWS texts per language are
+    considered; of a longer text only its beginning is."""
+    usable = docs.filter(F.col("lang").isNotNull() & (F.length("text") > 0)).select(
+        "doc_id", F.substring("text", 1, LANGUAGE_CHARS).alias("text"), "lang")
+    short = usable.withColumn("chars", F.length("text"))
     # A share of each language that holds several times the rows wanted, so
     # that what reaches a language's task does not grow with the corpus.
     counts = short.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
@@ -171,33 +187,62 @@ def reference_texts(docs: DataFrame) -> dict[str, str]:
               .withColumn("place", F.row_number().over(order))
               .filter(F.col("place") <= LANGUAGE_ROWS)
               .withColumn("total", F.sum("chars").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-              .filter(F.col("total") <= size))
+              .filter(F.col("total") <= LANGUAGE_CHARS))
     texts: dict[str, list[str]] = {}
     for row in chosen.orderBy("lang", "place").select("lang", "text").collect():
         texts.setdefault(row["lang"], []).append(row["text"])
     return {language: "\n".join(parts) for language, parts in texts.items()}
 
 
+def _best_of_blocks(found: list[DataFrame]) -> DataFrame:
+    """One row per document from the results of several blocks of languages.
+
+    Repeated rows have equal results in every block, so they are counted and
+    given back as often as they came."""
+    every = found[0].withColumn("block", F.lit(0))
+    for number, frame in enumerate(found[1:], 1):
+        every = every.union(frame.withColumn("block", F.lit(number)))
+    costs = F.sort_array(F.concat(F.collect_list("language.cost"), F.collect_list("language.next")))
+    return (every.groupBy("doc_id", "text_key", "block")
+            .agg(F.min("language").alias("language"), F.count(F.lit(1)).alias("rows"))
+            .groupBy("doc_id", "text_key")
+            .agg(F.min("language").alias("language"), F.get(costs, F.lit(1)).alias("next"),
+                 F.min("rows").alias("rows"))
+            .select("doc_id", "text_key", F.col("language").withField("next", F.col("next")).alias("language"),
+                    F.explode(F.sequence(F.lit(1), F.col("rows"))))
+            .select("doc_id", "text_key", "language"))
+
+
 def identify_languages(docs: DataFrame, folds: int = 4, held_out_fold: int = 2) -> DataFrame:
     """The language of every text, from references outside the held-out fold.
 
     ``lang_pred`` is one of the learned languages, or ``und`` for null texts,
     texts without a letter, or when nothing could be learned.  ``score`` is
     the share by which the next best language needs more phrases.  Repeated
-    rows are each returned.
+    rows are each returned.  Many languages are tried in blocks, one pass over
+    the texts each, so that a task holds the automata of one block only.
     """
     held_out = id_bucket("doc_id", folds) == held_out_fold
     references = reference_texts(docs.filter(~held_out))
 
-    def start():
-        model = LanguageModel(references)
-
-        def run(texts: list[bytes | None]) -> dict[str, list]:
-            names, scores = model.predict([(t or b"").decode("utf-8", "replace") for t in texts])
-            return {"name": names, "score": scores}
-        return run
-
-    kind = StructType([StructField("name", StringType()), StructField("score", DoubleType())])
-    return annotate(docs, "text", ["doc_id"], "language", kind, start).select(
-        "doc_id", held_out.alias("held_out"), F.col("language.name").alias("lang_pred"),
-        F.col("language.score").alias("score"))
+    letters = common_letters(references)
+
+    def parsed(frame: DataFrame, keep: list[str], block: dict[str, str]) -> DataFrame:
+        def start():
+            model = LanguageModel(block, letters)
+            return lambda texts: model.predict([(t or b"").decode("utf-8", "replace") for t in texts])
+        return annotate(frame, "text", keep, "language", kind, start)
+
+    # The cost comes first: the smallest struct is the best language.
+    kind = StructType([StructField("cost", DoubleType()), StructField("name", StringType()),
+                       StructField("next", DoubleType())])
+    blocks = language_blocks(references)
+    if len(blocks) == 1:
+        found = parsed(docs, ["doc_id"], blocks[0])
+    else:
+        keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+        found = _best_of_blocks([parsed(keyed, ["doc_id", "text_key"], block) for block in blocks])
+    cost, following = F.col("language.cost"), F.col("language.next")
+    score = F.when(cost.isNull(), 0.0).when(following.isNull(), 1.0).otherwise(1 - cost / following)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language.name").alias("lang_pred"),
+                        score.alias("score"))

@@ -146,6 +146,23 @@ def test_languages_of_held_out_documents(spark, sf001):
     assert sum(r["lang"] == r["lang_pred"] for r in rows) >= 0.95 * len(rows)
 
 
+def test_every_language_is_learned_however_many_there_are(spark, monkeypatch):
+    # Invented languages of three letters each, and one text longer than a reference.
+    monkeypatch.setattr(language_id, "LANGUAGE_CHARS", 1_000)
+    monkeypatch.setattr(language_id, "ALL_CHARS", 3_000)
+    rng = random.Random(2)
+    rows = [(12 * n + i, "".join(rng.choices("abcdefghijklmnopqrstu"[3 * n:3 * n + 3] + " ", k=1_500 if n == 4 else 700)),
+             f"l{n}") for n in range(7) for i in range(12)]
+    frame = spark.createDataFrame([*rows, rows[0], (None, None, None), (None, None, None)],
+                                  "doc_id bigint, text string, lang string")
+    found = language_id.identify_languages(frame).select("doc_id", "lang_pred", "score").collect()
+    assert sorted((r[0] is None, r[0] or 0, r[1]) for r in found) == sorted(
+        [(False, i, lang) for i, _, lang in [*rows, rows[0]]] + [(True, 0, "und")] * 2)
+    monkeypatch.setattr(language_id, "ALL_CHARS", 100_000)
+    assert pairs(language_id.identify_languages(frame).select("doc_id", "lang_pred", "score")) == sorted(
+        map(tuple, found), key=repr)
+
+
 def test_texts_without_letters_have_no_language(docs):
     found = {r["doc_id"]: r["lang_pred"] for r in language_id.identify_languages(docs).collect()}
     assert [found[i] for i in (63, 64, 65, 69)] == ["und"] * 4
