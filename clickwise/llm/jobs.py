@@ -10,15 +10,19 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickwise.llm import (
     decontamination,
     html_extraction,
     language_id,
+    lexical_search,
     line_dedup,
     lm_scoring,
     mixing,
+    phrase_mining,
     quality_rules,
+    sharding,
     simhash,
     token_codes,
     toxicity,
@@ -84,3 +88,30 @@ def document_tokens(spark: SparkSession, data_dir: str,
     """Write the documents' token files and list where each document lies."""
     return token_codes.tokenize_documents(read_text_table(spark, data_dir, "documents"),
                                           tokenizer_file or tokenizer_path())
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrase_mining.collocations(read_text_table(spark, data_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    return lexical_search.rank_documents(read_text_table(spark, data_dir, "documents"),
+                                         read_text_table(spark, data_dir, "benchmark"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard and slot of every document in a reproducible shuffle.
+
+    Shards differ by one document at most (the law ``rows``), so one more shard
+    moves most documents and ``grown_shard`` stays null.  A null text has the
+    checksum of an empty one.
+    """
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    documents = read_text_table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"),
+        F.crc32(text).alias("text_crc32"))
+    return sharding.shard_rows(documents).select(
+        "row.*", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
