@@ -10,9 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickwise.operators import ranking, sampling
+from clickwise.operators import choice, ranking, sampling
 from clickwise.operators.ctr import ad_counts as count_ads
+from clickwise.operators.ctr import attach_scores
 from clickwise.operators.ctr import smoothed_ctr as smoothed_ctr_op
+from clickwise.operators.metrics import display_ap as display_average_precision
+from clickwise.operators.metrics import mean_ap
 from clickwise.operators.sampling import DEFAULT_SEED
 from clickwise.plans import evaluation
 from clickwise.session import new_run_dir
@@ -131,3 +134,20 @@ def display_items(spark: SparkSession, data_dir: str, fraction: float = 0.2,
     _, valid = sampling.split_train_valid(load_impressions(spark, data_dir), 1.0, fraction,
                                           seed)
     return ranking.display_items(valid.select("display_id", "ad_id", "clicked"))
+
+
+def ad_choice_strengths(spark: SparkSession, data_dir: str, fraction: float = 0.2,
+                        seed: int = DEFAULT_SEED, reg: float = 10) -> DataFrame:
+    """How well each training ad wins clicks against the ads beside it."""
+    train, _ = sampling.split_train_valid(load_impressions(spark, data_dir), 1.0, fraction, seed)
+    return choice.choice_strengths(train, reg)
+
+
+def evaluate_choice_ranking(spark: SparkSession, data_dir: str, fraction: float = 0.2,
+                            seed: int = DEFAULT_SEED, reg: float = 10, k: int = 12) -> DataFrame:
+    """MAP@k of ranking held-out displays by choice strength; unseen ads score 1."""
+    _, valid = sampling.split_train_valid(load_impressions(spark, data_dir), 1.0, fraction, seed)
+    strengths = ad_choice_strengths(spark, data_dir, fraction, seed, reg)
+    scored = attach_scores(valid.select("display_id", "ad_id", "clicked"), strengths, "strength",
+                           default=1.0)
+    return mean_ap(display_average_precision(scored, k))

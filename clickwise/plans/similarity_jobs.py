@@ -8,10 +8,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickwise.operators import similarity
+from clickwise.operators import coclicks, similarity
 from clickwise.operators.sampling import DEFAULT_SEED, sampled_rows
 from clickwise.plans import evaluation
-from clickwise.sources import load_doc_meta, load_impressions, load_promoted_ads
+from clickwise.sources import (
+    load_display_log,
+    load_doc_meta,
+    load_impressions,
+    load_promoted_ads,
+)
 
 FRACTION = 0.01
 
@@ -85,3 +90,10 @@ def evaluate_similar_ad_ranking(spark: SparkSession, data_dir: str, portion: flo
                                                   load_promoted_ads(spark, data_dir),
                                                   load_doc_meta(spark, data_dir), portion,
                                                   fraction, seed, reg, neighbors, k, fallback)
+
+
+def also_clicked_ads(spark: SparkSession, data_dir: str, neighbors: int = 10) -> DataFrame:
+    """For each clicked ad, the ads whose clickers overlap most with its own."""
+    clickers = coclicks.ad_clickers(load_impressions(spark, data_dir),
+                                    load_display_log(spark, data_dir))
+    return coclicks.also_clicked_ads(clickers, neighbors)
