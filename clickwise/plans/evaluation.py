@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwise.functions import click_flag, utc_date
-from clickwise.operators import similarity
+from clickwise.operators import click_model, similarity
 from clickwise.operators.reports import unique_displays
 from clickwise.operators.skew import hot_keys_from_counts, salted_join
 from clickwise.operators.ctr import ad_counts, attach_scores, check_reg, hot_ads, smoothed_ctr
@@ -27,6 +27,7 @@ from clickwise.operators.metrics import (
     display_totals,
     mean_ap,
 )
+from clickwise.operators.platform_ctr import add_platform, attach_platform_scores, platform_ctr
 from clickwise.operators.ranking import rank_ads
 from clickwise.operators.sampling import (
     DEFAULT_SEED,
@@ -34,6 +35,8 @@ from clickwise.operators.sampling import (
     split_train_valid,
     valid_rows,
 )
+from clickwise.session import new_run_dir
+from clickwise.sources.sinks import persist_table
 
 
 def ctr_scores(train: DataFrame, reg: float = 10) -> DataFrame:
@@ -265,3 +268,44 @@ def backtest_ctr_ranking(impressions: DataFrame, display_log: DataFrame, reg: fl
     scored = salted_join(rows, scores, ["ad_id", "day"], salt_columns=["display_id"])
     ap = combine_ap(display_totals(rows), display_precision(scored, k), k, ("display_id",))
     return mean_ap(ap.join(days, "display_id"), by=("day",))
+
+
+def evaluate_platform_ctr_ranking(impressions: DataFrame, display_log: DataFrame,
+                                  fraction: float = 0.2, seed: int = DEFAULT_SEED,
+                                  reg: float = 10, k: int = 12) -> DataFrame:
+    """MAP@k of ranking held-out displays by the CTR on their own platform."""
+    train, valid = split_train_valid(impressions, 1.0, fraction, seed)
+    scores = platform_ctr(add_platform(train, display_log), reg)
+    scored = attach_platform_scores(add_platform(valid, display_log), scores, "ctr")
+    return mean_ap(display_ap(scored, k))
+
+
+def evaluate_click_model_ranking(impressions: DataFrame, display_log: DataFrame,
+                                 promoted_ads: DataFrame, doc_meta: DataFrame,
+                                 fraction: float = 0.2, seed: int = DEFAULT_SEED, k: int = 12,
+                                 model_path: str | None = None) -> DataFrame:
+    """(n_displays, map_at_k, train_log_loss, base_log_loss) of ranking held-out
+    displays by the click probability that the logistic model gives.
+
+    The fitted model is saved at ``model_path`` (default: a new folder in the
+    shared folder) and can be loaded from there with Spark ML.  Training rows
+    without any click, or with nothing else, fit no model: then all rows get the
+    click share.
+    """
+    spark = impressions.sparkSession
+    train, valid = split_train_valid(impressions, 1.0, fraction, seed)
+    profiles = persist_table(spark, "ad_profiles", similarity.ad_profiles(promoted_ads, doc_meta))
+    cases = persist_table(spark, "click_model_cases",
+                          click_model.count_cases(add_platform(train, display_log), profiles))
+    model = click_model.fit_click_model(cases)
+    if model is not None:
+        model.write().save(model_path or f"{new_run_dir(spark, 'click_model')}/model")
+    share = cases.agg(F.coalesce(F.sum("clicks") / F.sum("views"), F.lit(0.0))).first()[0]
+    train_loss, base_loss = click_model.log_losses(
+        click_model.click_probabilities(model, cases, share))
+    rows = add_platform(valid, display_log)
+    scores = click_model.click_probabilities(model, click_model.count_cases(rows, profiles), share)
+    ranking = mean_ap(display_ap(attach_platform_scores(rows, scores, "probability"), k))
+    return ranking.select("n_displays", "map_at_k",
+                          F.lit(train_loss).cast("double").alias("train_log_loss"),
+                          F.lit(base_loss).cast("double").alias("base_log_loss"))

@@ -9,7 +9,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from clickwise.operators import ingest
 from clickwise.session import new_run_dir
-from clickwise.sources import SCHEMAS, read_table
+from clickwise.sources import SCHEMAS, CsvFolder, load_impressions, read_table
 from clickwise.sources.merge_table import MergeTable
 from clickwise.sources.sinks import persist_table, write_table
 
@@ -61,6 +61,15 @@ def ingest_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_checked(spark, out_dir, "kept")
 
 
+def import_click_csv(spark: SparkSession, folder: CsvFolder) -> DataFrame:
+    """The impression log of a folder of CSV exports, written as a table.
+
+    Lines with a wrong number of fields are dropped; a value that is no number
+    becomes NULL and its line stays.
+    """
+    return persist_table(spark, "import_click_csv", load_impressions(spark, folder), "impressions")
+
+
 def ingest_display_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The display log with one row per display, written as a table."""
     table = ingest.unique_display_log(read_table(spark, data_dir, "display_log"))

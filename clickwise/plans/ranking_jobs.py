@@ -16,10 +16,16 @@ from clickwise.operators.ctr import attach_scores
 from clickwise.operators.ctr import smoothed_ctr as smoothed_ctr_op
 from clickwise.operators.metrics import display_ap as display_average_precision
 from clickwise.operators.metrics import mean_ap
+from clickwise.operators.platform_ctr import add_platform, platform_ctr
 from clickwise.operators.sampling import DEFAULT_SEED
 from clickwise.plans import evaluation
 from clickwise.session import new_run_dir
-from clickwise.sources import load_impressions
+from clickwise.sources import (
+    load_display_log,
+    load_doc_meta,
+    load_impressions,
+    load_promoted_ads,
+)
 from clickwise.sources.sinks import persist_table, write_table
 
 
@@ -151,3 +157,26 @@ def evaluate_choice_ranking(spark: SparkSession, data_dir: str, fraction: float
     scored = attach_scores(valid.select("display_id", "ad_id", "clicked"), strengths, "strength",
                            default=1.0)
     return mean_ap(display_average_precision(scored, k))
+
+
+def ad_ctr_by_platform(spark: SparkSession, data_dir: str, fraction: float = 0.2,
+                       seed: int = DEFAULT_SEED, reg: float = 10) -> DataFrame:
+    """Smoothed training CTR of every ad on each platform where it was clicked."""
+    train, _ = sampling.split_train_valid(load_impressions(spark, data_dir), 1.0, fraction, seed)
+    return platform_ctr(add_platform(train, load_display_log(spark, data_dir)), reg)
+
+
+def evaluate_platform_ctr_ranking(spark: SparkSession, data_dir: str, fraction: float = 0.2,
+                                  seed: int = DEFAULT_SEED, reg: float = 10,
+                                  k: int = 12) -> DataFrame:
+    """MAP@k of ranking held-out displays by the CTR on their own platform."""
+    return evaluation.evaluate_platform_ctr_ranking(
+        load_impressions(spark, data_dir), load_display_log(spark, data_dir), fraction, seed, reg, k)
+
+
+def evaluate_click_model_ranking(spark: SparkSession, data_dir: str, fraction: float = 0.2,
+                                 seed: int = DEFAULT_SEED, k: int = 12) -> DataFrame:
+    """MAP@k and log loss of a logistic click model over ad and display attributes."""
+    return evaluation.evaluate_click_model_ranking(
+        load_impressions(spark, data_dir), load_display_log(spark, data_dir),
+        load_promoted_ads(spark, data_dir), load_doc_meta(spark, data_dir), fraction, seed, k)

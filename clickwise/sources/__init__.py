@@ -2,6 +2,7 @@
 
 from clickwise.sources.schemas import SCHEMAS
 from clickwise.sources.tables import (
+    CsvFolder,
     load_display_log,
     load_doc_meta,
     load_impressions,
@@ -13,6 +14,7 @@ from clickwise.sources.tables import (
 )
 
 __all__ = [
+    "CsvFolder",
     "SCHEMAS",
     "load_display_log",
     "load_doc_meta",
