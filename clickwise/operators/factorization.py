@@ -136,31 +136,6 @@ def sum_terms(terms: list[F.Column]) -> F.Column:
     return total
 
 
-def recommend_unrated(model: ALSModel, ratings: DataFrame, k: int = 12,
-                      light: int = 32) -> DataFrame:
-    """(user_idx, ad_idx, rating): for every user, the top predictions among
-    the ads it has not rated, at least ``k`` of them when there are.
-
-    Dropping a user's rated ads from its top ``k + r`` predictions, r being
-    how many distinct ads it rated, leaves its true top ``k``.  Spark ML's
-    blocked top-n takes one size per call, so users are served in two
-    tiers: those with at most ``light`` rated ads get the top ``k + light``,
-    and the few heavy raters get the top ``k`` plus the largest r.
-    """
-    rated = ratings.select("user_idx", "ad_idx").distinct()
-    per_user = rated.groupBy("user_idx").agg(F.count(F.lit(1)).alias("r"))
-    most_rated = per_user.agg(F.max("r")).first()[0] or 0
-    tiers = [(per_user.where(F.col("r") <= light), k + min(light, most_rated))]
-    if most_rated > light:
-        tiers.append((per_user.where(F.col("r") > light), k + most_rated))
-    tops = [model.recommendForUserSubset(users.select("user_idx"), size)
-            for users, size in tiers]
-    top = tops[0] if len(tops) == 1 else tops[0].unionByName(tops[1])
-    candidates = top.select("user_idx", F.explode("recommendations").alias("r")).select(
-        "user_idx", F.col("r.ad_idx").alias("ad_idx"), F.col("r.rating").alias("rating"))
-    return candidates.join(rated, ["user_idx", "ad_idx"], "left_anti")
-
-
 def predict_pairs(pairs: DataFrame, user_factors: DataFrame, ad_factors: DataFrame,
                   rank: int) -> DataFrame:
     """(user_idx, ad_idx, rating) for caller-supplied pairs: the unclipped

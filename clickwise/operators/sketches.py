@@ -69,6 +69,36 @@ def approx_ctr_quantiles(impressions: DataFrame, min_views: int = 20,
                     F.col("z.ctr_q").cast("double").alias("ctr_q")))
 
 
+# Theta sketches can also be intersected.  Their error is 0.4 % of the union.
+THETA_LG_K = 16
+
+
+def reader_summaries(page_view_log: DataFrame) -> DataFrame:
+    """(day, readers): a theta sketch of each UTC day's readers."""
+    return (page_view_log.where(F.col("view_time").isNotNull())
+            .groupBy(utc_date("view_time").alias("day"))
+            .agg(F.theta_sketch_agg("uuid", THETA_LG_K).alias("readers")))
+
+
+def merge_reader_summaries(current: DataFrame, new: DataFrame) -> DataFrame:
+    """The union of two tables of summaries.  Readers already known change nothing."""
+    return (current.unionByName(new).groupBy("day")
+            .agg(F.theta_union_agg("readers", THETA_LG_K).alias("readers")))
+
+
+def returning_readers(summaries: DataFrame) -> DataFrame:
+    """(day, later_day, readers, either_day, returning) for every two days, estimated
+    from one summary per day."""
+    later = summaries.select(F.col("day").alias("later_day"), F.col("readers").alias("_later"))
+    estimates = {
+        "readers": F.theta_sketch_estimate("readers"),
+        "either_day": F.theta_sketch_estimate(F.theta_union("readers", "_later", THETA_LG_K)),
+        "returning": F.theta_sketch_estimate(F.theta_intersection("readers", "_later")),
+    }
+    return (summaries.join(later, F.col("day") < F.col("later_day"))
+            .select("day", "later_day", *[e.cast("bigint").alias(n) for n, e in estimates.items()]))
+
+
 SUMMARY_SCHEMA = "ad_id bigint, count bigint, is_total boolean"
 
 

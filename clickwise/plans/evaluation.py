@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from clickwise.functions import click_flag, utc_date
 from clickwise.operators import click_model, similarity
+from clickwise.operators.confidence import ranker_intervals
 from clickwise.operators.reports import unique_displays
 from clickwise.operators.skew import hot_keys_from_counts, salted_join
 from clickwise.operators.ctr import ad_counts, attach_scores, check_reg, hot_ads, smoothed_ctr
@@ -29,6 +30,7 @@ from clickwise.operators.metrics import (
 )
 from clickwise.operators.platform_ctr import add_platform, attach_platform_scores, platform_ctr
 from clickwise.operators.ranking import rank_ads
+from clickwise.operators.smoothing import fit_click_rates
 from clickwise.operators.sampling import (
     DEFAULT_SEED,
     sampled_rows,
@@ -146,6 +148,16 @@ def evaluate_many(valid: DataFrame, ad_values: DataFrame, scorers: dict, key: st
     (key, display_id).  Click totals do not depend on the scorer and come
     from the validation rows once.
     """
+    found = mean_ap(display_ap_of_many(valid, ad_values, scorers, key, k, hot), by=(key,))
+    names = valid.sparkSession.range(1).select(
+        F.explode(F.array(*[F.lit(name) for name in scorers])).alias(key))
+    return names.join(found, key, "left").withColumn(
+        "n_displays", F.coalesce("n_displays", F.lit(0).cast("bigint")))
+
+
+def display_ap_of_many(valid: DataFrame, ad_values: DataFrame, scorers: dict, key: str,
+                       k: int = 12, hot: DataFrame | None = None) -> DataFrame:
+    """(key, display_id, ap) of every scorer; see ``evaluate_many``."""
     joined = salted_join(valid.select("display_id", "ad_id", "clicked"), ad_values,
                          ["ad_id"], "left", salt_columns=["display_id"], hot=hot)
     choices = F.array(*[F.struct(F.lit(name).alias(key), expr.cast("double").alias("score"))
@@ -156,11 +168,7 @@ def evaluate_many(valid: DataFrame, ad_values: DataFrame, scorers: dict, key: st
                       F.coalesce(F.col("_s.score"), F.lit(0.0)).alias("score")))
     precision = display_precision(spread, k, keys=(key, "display_id"))
     totals = display_totals(valid.select("display_id", "clicked"))
-    found = mean_ap(combine_ap(totals, precision, k, (key, "display_id")), by=(key,))
-    names = valid.sparkSession.range(1).select(
-        F.explode(F.array(*[F.lit(name) for name in scorers])).alias(key))
-    return names.join(found, key, "left").withColumn(
-        "n_displays", F.coalesce("n_displays", F.lit(0).cast("bigint")))
+    return combine_ap(totals, precision, k, (key, "display_id"))
 
 
 REG_SWEEP = [0, 1, 2, 5, 10, 20, 50, 100, 200]
@@ -192,12 +200,19 @@ def compare_rankers(impressions: DataFrame, promoted_ads: DataFrame, doc_meta: D
     still by smaller ad id), 'ctr_raw' (no smoothing) and 'ctr_fallback'
     (similar-ad fallback for cold ads, scores rounded to 9 decimals).
     """
+    inputs = _ranker_inputs(impressions, promoted_ads, doc_meta, fraction, seed, reg, neighbors)
+    return evaluate_many(*inputs[:3], "ranker", k, hot=inputs[3]).select("ranker", "n_displays",
+                                                                         "map_at_k")
+
+
+def _ranker_inputs(impressions: DataFrame, promoted_ads: DataFrame, doc_meta: DataFrame,
+                   fraction: float, seed: int, reg: float, neighbors: int) -> tuple:
+    """Validation rows, values per ad, scorers and hot ads of ``compare_rankers``."""
     check_reg(reg)
     train, valid = split_train_valid(impressions, 1.0, fraction, seed)
     counts = ad_counts(train).where(F.col("clicks") > 0)
     fallback = fallback_scores(impressions, promoted_ads, doc_meta, 1.0, fraction, seed, reg,
                                neighbors).select("ad_id", F.col("score").alias("fallback"))
-    ad_values = counts.join(fallback, "ad_id", "full")
     scorers = {
         "ctr": _ctr(reg),
         # Lowest score first with ties still by ad id: rank by the negated score.
@@ -205,9 +220,45 @@ def compare_rankers(impressions: DataFrame, promoted_ads: DataFrame, doc_meta: D
         "ctr_raw": _ctr(0),
         "ctr_fallback": F.round("fallback", 9),
     }
-    return evaluate_many(valid, ad_values, scorers, "ranker", k,
-                         hot=hot_ads(ad_counts(train))).select("ranker", "n_displays",
-                                                               "map_at_k")
+    return valid, counts.join(fallback, "ad_id", "full"), scorers, hot_ads(ad_counts(train))
+
+
+def ranker_confidence(impressions: DataFrame, promoted_ads: DataFrame, doc_meta: DataFrame,
+                      fraction: float = 0.2, seed: int = DEFAULT_SEED, reg: float = 10,
+                      neighbors: int = 10, k: int = 12) -> DataFrame:
+    """The rankers of ``compare_rankers`` with 95 % intervals of their MAP@k and
+    of their lead over the CTR ranking."""
+    valid, values, scorers, hot = _ranker_inputs(impressions, promoted_ads, doc_meta, fraction,
+                                                 seed, reg, neighbors)
+    ap = display_ap_of_many(valid, values, scorers, "ranker", k, hot)
+    per_display = ap.groupBy("display_id").agg(
+        *[F.max(F.when(F.col("ranker") == name, F.col("ap"))).alias(name) for name in scorers])
+    stored = persist_table(impressions.sparkSession, "ranker_ap", per_display)
+    return ranker_intervals(stored, list(scorers), "ctr", seed)
+
+
+def learned_smoothing(impressions: DataFrame, fraction: float = 0.2, seed: int = DEFAULT_SEED,
+                      k: int = 12) -> DataFrame:
+    """(n_ads, alpha, beta, log_likelihood, n_displays, map_at_k) of ranking held-out
+    displays by click rates smoothed as the training log suggests.
+
+    Without training rows only the counts are not NULL.
+    """
+    train, valid = split_train_valid(impressions, 1.0, fraction, seed)
+    counts = persist_table(impressions.sparkSession, "ad_counts", ad_counts(train))
+    fitted = fit_click_rates(counts)
+    n_ads, alpha, beta, likelihood = fitted or (0, None, None, None)
+    prior, weight = (alpha, alpha + beta) if fitted else (0.0, 1.0)
+    rate = F.round((F.col("clicks") + prior) / (F.col("views") + weight), 9)
+    scored = attach_scores(valid.select("display_id", "ad_id", "clicked"),
+                           counts.select("ad_id", rate.alias("score")),
+                           default=round(prior / weight, 9), hot=hot_ads(counts))
+    found = mean_ap(display_ap(scored, k))
+    return found.select(
+        F.lit(n_ads).cast("bigint").alias("n_ads"),
+        *[F.lit(value).cast("double").alias(name) for name, value in (
+            ("alpha", alpha), ("beta", beta), ("log_likelihood", likelihood))],
+        "n_displays", F.when(F.lit(fitted is not None), F.col("map_at_k")).alias("map_at_k"))
 
 
 def map_by_display_size(impressions: DataFrame, fraction: float = 0.2,

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALSModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickwise.operators import factorization as fz
 from clickwise.operators.metrics import display_ap, mean_ap
+from clickwise.operators.negatives import draw_unclicked_ads
+from clickwise.operators.product_search import best_unrated_ads
 from clickwise.operators.reports import unique_displays
 from clickwise.operators.sampling import DEFAULT_SEED, split_train_valid, train_display_keys
 from clickwise.operators.skew import hot_keys, salted_join
@@ -191,13 +192,31 @@ def als_user_recommendations(spark: SparkSession, data_dir: str, fraction: float
                              reg_param: float = 0.01, k: int = 12) -> DataFrame:
     """For each viewer with factors, the k unclicked ads with the highest
     predicted rating (ties by smaller ad id)."""
-    fitted = _fit(spark, data_dir, 1.0, fraction, seed, rank, iterations, reg_param,
-                  save_model=True)
-    recommended = fz.recommend_unrated(ALSModel.load(fitted.model_path), fitted.ratings, k)
-    order = Window.partitionBy("user_idx").orderBy(F.col("rating").desc(),
-                                                   F.col("ad_id").asc())
-    return (recommended.join(fitted.ads.select("ad_idx", "ad_id"), "ad_idx")
-            .withColumn("rank", F.row_number().over(order))
-            .where(F.col("rank") <= k)
-            .join(fitted.users.select("user_idx", "uuid"), "user_idx")
-            .select("uuid", "rank", "ad_id", F.col("rating").cast("double").alias("rating")))
+    fitted = _fit(spark, data_dir, 1.0, fraction, seed, rank, iterations, reg_param)
+    return recommend_unrated(fitted, k).join(fitted.users.select("user_idx", "uuid"), "user_idx").select(
+        "uuid", "rank", "ad_id", "rating")
+
+
+def recommend_unrated(fitted: FittedFactors, k: int = 12) -> DataFrame:
+    """(user_idx, rank, ad_id, rating, compared): the best ads a viewer has not rated."""
+    rated = fitted.ratings.join(fitted.ads.select("ad_idx", "ad_id"), "ad_idx")
+    return best_unrated_ads(fitted.users, fitted.ads, rated, k)
+
+
+def sample_unclicked_ads(spark: SparkSession, data_dir: str, n: int = 10, seed: int = DEFAULT_SEED,
+                         fraction: float = 0.2, split_seed: int = DEFAULT_SEED) -> DataFrame:
+    """Draw unclicked training ads for each modelled viewer, as negative examples.
+
+    Beside them, the table ``ratings`` of the run holds 1.0 for every clicked and
+    0.0 for every drawn pair of viewer and ad.
+    """
+    display_log = load_display_log(spark, data_dir)
+    train, _ = split_train_valid(load_impressions(spark, data_dir), 1.0, fraction, split_seed)
+    clicks = persist_table(spark, "clicks", fz.user_ad_clicks(train, display_log))
+    draws = draw_unclicked_ads(fz.training_viewers(train, display_log).select("uuid").distinct(),
+                               train.select("ad_id"), clicks, n, seed)
+    stored = persist_table(spark, "unclicked_ads", draws)
+    persist_table(spark, "rating_table", name="ratings", df=(
+        clicks.select("uuid", "ad_id", F.lit(1.0).alias("rating")).distinct()
+        .unionByName(stored.select("uuid", "ad_id", F.lit(0.0).alias("rating")))))
+    return stored

@@ -5,9 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, DateType, LongType, StructField, StructType
 
-from clickwise.operators import ingest
+from clickwise.operators import ingest, sketches
 from clickwise.session import new_run_dir
 from clickwise.sources import SCHEMAS, CsvFolder, load_impressions, read_table
 from clickwise.sources.merge_table import MergeTable
@@ -19,6 +19,11 @@ AD_COUNTS_SCHEMA = StructType([
     StructField("clicks", LongType(), True),
 ])
 
+READER_SUMMARIES_SCHEMA = StructType([
+    StructField("day", DateType(), True),
+    StructField("readers", BinaryType(), True),
+])
+
 # Declared, so that tables without any row can be read back.
 CHECKED_SCHEMA = "display_id bigint, ad_id bigint, clicked int, reason string, outcome string"
 
@@ -90,7 +95,7 @@ def ingest_doc_meta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ad_catalog_table(spark: SparkSession, path: str) -> MergeTable:
     """The ad dimension: one catalogue row per ad."""
-    return MergeTable(spark, path, SCHEMAS["promoted_ads"])
+    return MergeTable(spark, path, SCHEMAS["promoted_ads"], "ad_id")
 
 
 def merge_ad_catalog_batch(table: MergeTable, batch: DataFrame, batch_id: str) -> DataFrame:
@@ -100,9 +105,23 @@ def merge_ad_catalog_batch(table: MergeTable, batch: DataFrame, batch_id: str) -
 
 def ad_counts_table(spark: SparkSession, path: str) -> MergeTable:
     """The per-ad impressions and clicks table."""
-    return MergeTable(spark, path, AD_COUNTS_SCHEMA)
+    return MergeTable(spark, path, AD_COUNTS_SCHEMA, "ad_id")
 
 
 def merge_ad_counts_batch(table: MergeTable, batch: DataFrame, batch_id: str) -> DataFrame:
     """Add a batch of impression rows to the per-ad counts, at most once."""
     return table.merge(ingest.batch_ad_counts(batch), batch_id, ingest.merge_ad_counts)
+
+
+def reader_summaries_table(spark: SparkSession, path: str) -> MergeTable:
+    """One small summary of the readers per day of the page-view log."""
+    return MergeTable(spark, path, READER_SUMMARIES_SCHEMA, "day")
+
+
+def merge_page_views_batch(table: MergeTable, batch: DataFrame, batch_id: str) -> DataFrame:
+    """Add a batch of page views to the days' summaries, late rows included.
+
+    ``sketches.returning_readers`` answers from the summaries; the page views are
+    not read again.
+    """
+    return table.merge(sketches.reader_summaries(batch), batch_id, sketches.merge_reader_summaries)

@@ -103,6 +103,20 @@ def compare_rankers(spark: SparkSession, data_dir: str, fraction: float = 0.2,
                                       load_doc_meta(spark, data_dir), fraction, seed, k=k)
 
 
+def ranker_confidence(spark: SparkSession, data_dir: str, fraction: float = 0.2,
+                      seed: int = DEFAULT_SEED, k: int = 12) -> DataFrame:
+    """95 % intervals of the rankers' MAP@k and of their lead over the CTR ranking."""
+    return evaluation.ranker_confidence(load_impressions(spark, data_dir),
+                                        load_promoted_ads(spark, data_dir),
+                                        load_doc_meta(spark, data_dir), fraction, seed, k=k)
+
+
+def learn_ctr_smoothing(spark: SparkSession, data_dir: str, fraction: float = 0.2,
+                        seed: int = DEFAULT_SEED, k: int = 12) -> DataFrame:
+    """How strongly to smooth click rates, learned from the log, and the MAP@k of it."""
+    return evaluation.learned_smoothing(load_impressions(spark, data_dir), fraction, seed, k)
+
+
 def map_by_display_size(spark: SparkSession, data_dir: str, fraction: float = 0.2,
                         seed: int = DEFAULT_SEED, k: int = 12) -> DataFrame:
     """MAP@k of the CTR ranking by the size of a held-out display."""

@@ -1,8 +1,8 @@
 """Stored tables that batches are merged into, each batch at most once.
 
 A table is a series of immutable Parquet folders plus a commit log: one
-small JSON record per merged batch naming the batch and the folder it
-produced.  A merge writes a new folder and then appends its record; the record is the commit, so a merge that dies before
+small JSON record per merged batch naming the batch, the folder it
+produced and the parts of the table that the folder replaces.  A merge writes a new folder and then appends its record; the record is the commit, so a merge that dies before
 it leaves no trace that readers see, and a batch whose id is already in
 the log is skipped.  Nothing is ever overwritten or deleted.  One writer
 at a time is assumed.
@@ -16,15 +16,16 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from clickwise.sources.sinks import write_table
+from clickwise.sources.sinks import persist_table, write_table
 
 COMMIT_SCHEMA = StructType([
     StructField("seq", LongType(), False),
     StructField("batch_id", StringType(), False),
     StructField("snapshot", StringType(), False),
     StructField("kind", StringType(), True),
+    StructField("buckets", ArrayType(IntegerType()), True),
 ])
 
 
@@ -49,31 +50,62 @@ class _CommitLog:
     def merged_batches(self) -> set[str]:
         return {r["batch_id"] for r in self.commits()}
 
-    def _commit(self, seq: int, batch_id: str, snapshot: str, kind: str) -> None:
-        record = self.spark.createDataFrame([(seq, batch_id, snapshot, kind)], COMMIT_SCHEMA)
+    def _commit(self, seq: int, batch_id: str, snapshot: str, kind: str,
+                buckets: list[int] | None = None) -> None:
+        record = self.spark.createDataFrame([(seq, batch_id, snapshot, kind, buckets)],
+                                            COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").json(self._log_dir)
 
 
+BUCKET = "_bucket"
+
+
 class MergeTable(_CommitLog):
-    """Each merge writes the whole merged table as a new snapshot."""
+    """Rows lie in buckets by a hash of their key; a merge rewrites only the
+    buckets that its batch has keys of.  A bucket is written by one task, so
+    ``buckets`` should grow with the table."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str,
+                 buckets: int = 32):
+        super().__init__(spark, path, schema)
+        self.key = key
+        self.buckets = buckets
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(self.key), F.lit(self.buckets)).cast("int")
+
+    def _read(self, commits: list, only: set[int]) -> DataFrame:
+        """The rows of some buckets, each from the last folder that holds it."""
+        latest = {bucket: r["snapshot"] for r in commits for bucket in r["buckets"]}
+        folders: dict[str, list[int]] = {}
+        for bucket, folder in latest.items():
+            if bucket in only:
+                folders.setdefault(folder, []).append(bucket)
+        schema = StructType([*self.schema.fields, StructField(BUCKET, IntegerType())])
+        rows = self.spark.createDataFrame([], self.schema)
+        for folder, held in folders.items():
+            stored = self.spark.read.schema(schema).parquet(folder).where(F.col(BUCKET).isin(held))
+            rows = rows.unionByName(stored.drop(BUCKET))
+        return rows
 
     def read(self) -> DataFrame:
-        commits = self.commits()
-        if not commits:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(commits[-1]["snapshot"])
+        return self._read(self.commits(), set(range(self.buckets)))
 
     def merge(self, batch: DataFrame, batch_id: str,
               combine: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-        """Merge one batch with ``combine(current, batch)``; a no-op when the
-        batch id was merged before."""
+        """Merge one batch with ``combine(current, batch)``, which must keep each
+        key's rows together; a no-op when the batch id was merged before."""
         commits = self.commits()
         if batch_id in {r["batch_id"] for r in commits}:
             return self.read()
         seq = commits[-1]["seq"] + 1 if commits else 1
-        snapshot = f"{self.path}/snapshot-{seq:06d}-{uuid.uuid4().hex[:8]}"
-        write_table(combine(self.read(), batch).select(*self.schema.names), snapshot)
-        self._commit(seq, batch_id, snapshot, "snapshot")
+        folder = f"{self.path}/snapshot-{seq:06d}-{uuid.uuid4().hex[:8]}"
+        batch = persist_table(self.spark, "merge-batch", batch)
+        touched = sorted(r[0] for r in batch.select(self._bucket()).distinct().collect())
+        merged = combine(self._read(commits, set(touched)), batch).select(*self.schema.names)
+        write_table(merged.withColumn(BUCKET, self._bucket()).repartition(BUCKET), folder,
+                    partition_by=[BUCKET])
+        self._commit(seq, batch_id, folder, "snapshot", touched)
         return self.read()
 
 

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import itertools
+from functools import reduce
+from operator import add, mul
 
 import pytest
 from pyspark.sql import functions as F
 
 from clickwise.operators import factorization as fz
+from clickwise.operators.negatives import draw_unclicked_ads
+from clickwise.operators.product_search import best_unrated_ads
 from clickwise.plans import factorization_jobs as fj
 from clickwise.plans.sql import statement
 from tests.oracle import assert_matches, duck_rows
@@ -140,21 +144,62 @@ def test_ad_mean_rating_equals_the_explicit_grid(spark, sf0001):
         assert got[ad_id] == pytest.approx(score, rel=1e-4, abs=1e-5)
 
 
-def test_recommendations_equal_an_exhaustive_top_k(spark, sf0001):
-    import numpy as np
-
-    from pyspark.ml.recommendation import ALSModel
-
-    fitted = fj._fit(spark, sf0001, 1.0, 0.2, 123, 5, 10, 0.01, save_model=True)
-    users, ads, ratings, u, v = _fitted_arrays(fitted)
-    grid = u @ v.T
-    rated = set(map(tuple, ratings.itertuples(index=False)))
-    got = fz.recommend_unrated(ALSModel.load(fitted.model_path), fitted.ratings, 12).toPandas()
-    for i, user_idx in enumerate(users["user_idx"]):
-        scores = [(-grid[i, j], ads["ad_idx"][j]) for j in range(len(ads))
-                  if (user_idx, ads["ad_idx"][j]) not in rated]
-        best = sorted(scores)[:12]
-        mine = got[got["user_idx"] == user_idx].sort_values("rating", ascending=False)
-        assert len(mine) >= min(12, len(scores))
-        top = mine["rating"].head(12).to_numpy()
-        assert np.allclose(top, [-s for s, _ in best], rtol=1e-4, atol=1e-5)
+@pytest.mark.parametrize("block", [20, 50_000])
+def test_recommendations_equal_an_exhaustive_top_k(spark, sf0001, block):
+    fitted = fj._fit(spark, sf0001, 1.0, 0.2, 123, 5, 10, 0.01)
+    ads, ratings, users = (frame.toPandas() for frame in (fitted.ads, fitted.ratings, fitted.users))
+    ad_of = dict(zip(ads["ad_idx"], ads["ad_id"]))
+    rated = {(u, ad_of[a]) for u, a in zip(ratings["user_idx"], ratings["ad_idx"])}
+    pairs = spark.createDataFrame(sorted(rated), "user_idx int, ad_id bigint")
+    # Some ads get equal factors, so that ids decide.
+    twins = fitted.ads.withColumn("features", F.when(F.col("ad_id") % 3 > 0, F.col("features"))
+                                  .otherwise(F.array(*[F.lit(0.3).cast("float")] * 5)))
+    found = best_unrated_ads(fitted.users, twins, pairs, 12, block).collect()
+    mine = {user: [(r["ad_id"], r["rating"]) for r in sorted(rows, key=lambda r: r["rank"])]
+            for user, rows in itertools.groupby(sorted(found, key=lambda r: r["user_idx"]),
+                                                key=lambda r: r["user_idx"])}
+    factors = [(r["ad_id"], [float(x) for x in r["features"]]) for r in twins.collect()]
+    for user, own in zip(users["user_idx"], users["features"]):
+        own = [float(x) for x in own]
+        # Plain additions: sum() would round less.
+        scores = sorted((-reduce(add, map(mul, own, other)), ad)
+                        for ad, other in factors if (user, ad) not in rated)
+        assert mine[user] == [(ad, -score) for score, ad in scores[:12]]
+
+
+def test_short_factors_are_skipped(spark):
+    # Made-up factors of falling length; rating 1.0 is the length of the longest.
+    ads = spark.createDataFrame([(i, [1 / (1 + i / 50), 0.0]) for i in range(5000)],
+                                "ad_id bigint, features array<float>")
+    users = spark.createDataFrame([(u, [1.0, u / 10]) for u in range(5)],
+                                  "user_idx int, features array<float>")
+    rated = spark.createDataFrame([(0, 0), (0, 1)], "user_idx int, ad_id bigint")
+    found = best_unrated_ads(users, ads, rated, 3, block_ads=1000).collect()
+    best = {u: [r["ad_id"] for r in found if r["user_idx"] == u] for u in range(5)}
+    assert best == {0: [2, 3, 4], **{u: [0, 1, 2] for u in range(1, 5)}}
+    assert max(r["compared"] for r in found) <= 64
+
+
+def test_unclicked_ads_are_drawn_evenly(spark):
+    viewers = [(f"v{i}",) for i in range(4000)]
+    clicks = [(v, ad) for v, in viewers for ad in (3, 7)] + [("v1", ad) for ad in range(1, 28)]
+    def draws(seed, parts):
+        return draw_unclicked_ads(
+            spark.createDataFrame(viewers, "uuid string").repartition(parts),
+            spark.createDataFrame([(ad,) for ad in range(1, 32)] * 2, "ad_id bigint").repartition(parts),
+            spark.createDataFrame(clicks, "uuid string, ad_id bigint"), 10, seed).collect()
+    found = draws(1, 2)
+    assert sorted(found) == sorted(draws(1, 5)) != sorted(draws(2, 2))
+    assert len({(r["uuid"], r["ad_id"]) for r in found}) == len(found) == 3999 * 10 + 4
+    assert not {(r["uuid"], r["ad_id"]) for r in found} & set(clicks)
+    times = [sum(r["ad_id"] == ad for r in found) for ad in range(1, 32) if ad not in (3, 7)]
+    mean = 39990 / 29
+    # 28 degrees of freedom; draws without repeats spread a little less.
+    assert sum((t - mean) ** 2 / mean for t in times) < 57
+
+
+def test_unclicked_ads_of_the_log(spark, odd):
+    found = fj.sample_unclicked_ads(spark, odd)
+    assert found.select("uuid").distinct().count() == fj.user_index(spark, odd).count()
+    assert found.join(fj.user_ad_clicks(spark, odd), ["uuid", "ad_id"]).count() == 0
+    assert found.count() == found.select("uuid", "ad_id").distinct().count()

@@ -63,6 +63,27 @@ def test_ad_count_merge_skips_a_replayed_batch(spark):
     assert sorted(out.collect()) == [(10, 3, 1), (11, 1, 0), (12, 1, 0)]
 
 
+def test_a_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+    schema = SCHEMAS["impressions"]
+    table = ingest_jobs.ad_counts_table(spark, str(tmp_path / "counts"))
+
+    def files():
+        return {str(f): f.read_bytes() for f in (tmp_path / "counts").rglob("*.parquet")}
+
+    ads = [None if ad == 0 else ad for ad in range(200)]
+    ingest_jobs.merge_ad_counts_batch(table, spark.createDataFrame([(1, ad, 0) for ad in ads], schema), "a")
+    before = files()
+    out = ingest_jobs.merge_ad_counts_batch(table, spark.createDataFrame([(2, 7, 1)], schema), "b")
+    after = files()
+    assert {r["ad_id"]: (r["views"], r["clicks"]) for r in out.collect()} == {
+        ad: (2, 1) if ad == 7 else (1, 0) for ad in range(1, 200)}
+    assert before.items() <= after.items() and len(after) == len(before) + 1
+    assert len(before) == table.buckets
+    ingest_jobs.merge_ad_counts_batch(table, spark.createDataFrame([(2, 7, 1)], schema), "b")
+    nothing = ingest_jobs.merge_ad_counts_batch(table, spark.createDataFrame([], schema), "c")
+    assert files().keys() == after.keys() and nothing.count() == 199
+
+
 def test_rejection_reason_order(spark):
     df = spark.createDataFrame([(None, None, 5)], SCHEMAS["impressions"])
     assert df.select(ingest.rejection_reason()).first()[0] == "null_display"
