@@ -25,6 +25,7 @@ import struct
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -123,6 +124,7 @@ class TokenCodes:
         return values
 
 
+@lru_cache(maxsize=1)  # a worker keeps its encoded words from task to task
 def word_encoder(tokenizer_file: str) -> Callable[[bytes], np.ndarray]:
     """A function from UTF-8 text to the tokenizer's ids, without special tokens.
 
