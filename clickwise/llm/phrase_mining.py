@@ -9,11 +9,14 @@ to count few phrases, yet exactly:
    phrases around them that were not proposed.
 3. Where a phrase of the border turns out frequent, the sample had missed it,
    and longer phrases around it are still uncounted.  A further pass counts
-   those, until no frequent phrase has uncounted neighbours.
+   those, and at once all still longer ones that they may lead to, so that
+   afterwards no frequent phrase has uncounted neighbours.
 
-The set of proposed phrases is kept as a bitmap of fixed size over their hashes.
-Two phrases may share a bit; then some more phrases are counted, which costs
-time but changes no result.
+These passes count hashes, which are far smaller than phrases.  A last pass
+counts the phrases themselves, only those whose hash was frequent.  Sets of
+phrases are kept as bitmaps of fixed size over the hashes.  Where two phrases
+share a hash or a bit, some more phrases are counted, which costs time but
+changes no result.
 
 Frequent phrases are scored by how rarely their parts occur without each other,
 and a phrase that mostly occurs inside a longer one gives way to it.
@@ -21,7 +24,6 @@ and a phrase that mostly occurs inside a longer one gives way to it.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,7 +41,9 @@ SAMPLE_SHARE = 0.1
 
 FILTER_BITS = 2 ** 26
 # UTF-8 bytes of text counted together in a task.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 3_000_000
+# Occurrences of phrases that a task sums up before it passes them on.
+COUNTED_AT_ONCE = 8_000_000
 
 # Marks the end of a piece; the byte never occurs in UTF-8.
 BREAK = b"\xff"
@@ -47,8 +51,8 @@ BREAK = b"\xff"
 TEXT_BYTES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\v\f\r",
                              b"abcdefghijklmnopqrstuvwxyz " + BREAK * 10)
 
-PROPOSALS = "hash bigint, count bigint"
-COUNTS = "lang string, phrase string, n_words int, hash bigint, count bigint"
+HASHES = "hash bigint, count bigint"
+COUNTS = "lang string, phrase string, n_words int, count bigint"
 
 # A phrase's score is this many times its count over the summed counts of its parts.
 SCORE_UNIT = 2_000_000
@@ -63,8 +67,10 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list[bytes]
     """
     block: dict[str, list[bytes]] = {}
     size = 0
-    for batch in batches:
-        for lang, text in zip(batch.column(0), batch.column(1).cast(pa.large_binary())):
+    slices = (batch.slice(first, 500) for batch in batches
+              for first in range(0, batch.num_rows, 500))
+    for rows in slices:
+        for lang, text in zip(rows.column(0), rows.column(1).cast(pa.large_binary())):
             rest = (text.as_py() or b"").translate(TEXT_BYTES)
             while rest:
                 end = len(rest)
@@ -91,93 +97,118 @@ def _has(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bitmap[bits >> np.uint64(6)] >> (bits & np.uint64(63))) & np.uint64(1) == 1
 
 
-def _phrases(block: dict[str, list[bytes]], longest: int, proposed: np.ndarray | None,
-             counted: np.ndarray | None) -> Iterator[tuple]:
-    """The block's distinct phrases, one phrase length after the other.
-
-    Each step gives the length, all tokens, and of every phrase its first
-    position, its language's number, its hash and its count.  A phrase takes
-    part if both its longest parts are in the bitmap ``proposed`` (None: all
-    are); those that took part under the bitmap ``counted`` are not given again.
+class _Tokens:
+    """The words of a block in order, numbered and hashed; BREAK ends each piece."""
+
+    def __init__(self, block: dict[str, list[bytes]]):
+        self.tokens: list[bytes] = []
+        ends = []
+        for texts in block.values():
+            self.tokens += BREAK.join(texts).replace(BREAK, b" %b " % BREAK).split()
+            self.tokens.append(BREAK)
+            ends.append(len(self.tokens))
+        coded = pa.array(self.tokens, pa.binary()).dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        self.words = coded.indices.to_numpy().astype(np.int64)
+        self.n_distinct = len(distinct)
+        self.hashes = np.fromiter(map(xxhash.xxh64_intdigest, distinct), np.uint64,
+                                  len(distinct))[self.words]
+        self.langs = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
+        self.lang_hashes = np.fromiter(map(xxhash.xxh64_intdigest, block), np.uint64, len(block))
+        self.starts = np.flatnonzero(self.words != distinct.index(BREAK))
+
+    def empty(self, kind: type) -> np.ndarray:
+        """A value per token, and one after the last."""
+        return np.zeros(len(self.tokens) + 1, kind)
+
+
+def _occurrences(block: dict[str, list[bytes]], longest: int, proposed: np.ndarray | None,
+                 counted: np.ndarray | None) -> Iterator[np.ndarray]:
+    """Per phrase length, the hashes of the block's phrases, repeats included.
+
+    A phrase takes part if both its longest parts do and are in the bitmap
+    ``proposed`` (None: all are).  Those that took part under the bitmap
+    ``counted`` are not given again; of the others nothing is known yet, so they
+    count as proposed.
     """
-    tokens: list[bytes] = []
-    ends = []
-    for texts in block.values():
-        tokens += BREAK.join(texts).replace(BREAK, b" %b " % BREAK).split()
-        tokens.append(BREAK)
-        ends.append(len(tokens))
-    langs = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
-    coded = pa.array(tokens, pa.binary()).dictionary_encode()
-    words, distinct = coded.indices.to_numpy().astype(np.int64), coded.dictionary.to_pylist()
-    word_hashes = np.fromiter(map(xxhash.xxh64_intdigest, distinct), np.uint64, len(distinct))
-    lang_hashes = np.fromiter(map(xxhash.xxh64_intdigest, block), np.uint64, len(block))
-
-    # Of the phrase that starts at each token: its hash and number, whether it
-    # takes part, and whether it took part before.
-    hashes = np.zeros(len(words) + 1, np.uint64)
-    numbers = np.zeros(len(words) + 1, np.int64)
-    takes_part, took_part = (np.zeros(len(words) + 1, bool) for _ in range(2))
-    at = np.flatnonzero(words != distinct.index(BREAK))
-    before = np.full(len(at), counted is not None)
-    codes = langs[at] * len(distinct) + words[at]
+    text = _Tokens(block)
+    at = text.starts
+    took_part = np.full(len(at), counted is not None)
+    hashes = _mix(text.lang_hashes[text.langs[at]], text.hashes[at])
     for length in range(1, longest + 1):
-        if not len(at):
-            return
-        _, first, group, counts = np.unique(codes, return_index=True, return_inverse=True,
-                                            return_counts=True)
-        start = at[first]
-        own = _mix(lang_hashes[langs[start]] if length == 1 else hashes[start],
-                   word_hashes[words[start + length - 1]])
-        new = ~before[first]
-        yield length, tokens, start[new], langs[start[new]], own[new], counts[new]
-        takes_part[:], took_part[:] = False, False
-        hashes[at], numbers[at], takes_part[at], took_part[at] = own[group], group, True, before
-        at = at[takes_part[at] & takes_part[at + 1]]
+        yield hashes[~took_part]
+        # Of the phrase that starts at each token.
+        whole, now, before = text.empty(np.uint64), text.empty(bool), text.empty(bool)
+        whole[at], now[at], before[at] = hashes, True, took_part
         if proposed is not None:
-            at = at[_has(proposed, hashes[at]) & _has(proposed, hashes[at + 1])]
-        before = took_part[at] & took_part[at + 1]
+            now[at] = _has(proposed, hashes) | (~took_part if counted is not None else False)
         if counted is not None:
-            before &= _has(counted, hashes[at]) & _has(counted, hashes[at + 1])
-        codes = numbers[at] * len(distinct) + words[np.minimum(at + length, len(words) - 1)]
+            before[at] &= _has(counted, hashes)
+        at = at[now[at] & now[at + 1]]
+        took_part = before[at] & before[at + 1]
+        hashes = _mix(whole[at], text.hashes[np.minimum(at + length, len(text.hashes) - 1)])
 
 
-def _propose(longest: int):
-    """Arrow batches of (lang, text) to rows of PROPOSALS: phrases that could be
-    part of a longer one, by block."""
+def _count_hashes(longest: int, proposed=None, counted=None):
+    """Arrow batches of (lang, text) to rows of HASHES, COUNTED_AT_ONCE occurrences
+    at a time.  The bitmaps are broadcast values."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[np.ndarray] = []
+
+        def rows() -> pa.RecordBatch:
+            occurrences = np.concatenate(waiting)
+            waiting.clear()
+            occurrences.sort()
+            starts = np.flatnonzero(np.diff(occurrences, prepend=~occurrences[:1]))
+            hashes, counts = occurrences[starts], np.diff(starts, append=len(occurrences))
+            return pa.RecordBatch.from_arrays(
+                [pa.array(hashes.view(np.int64)), pa.array(counts.astype(np.int64))],
+                names=["hash", "count"])
+
         for block in _blocks(batches):
-            for *_, hashes, counts in _phrases(block, longest - 1, None, None):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes.view(np.int64)), pa.array(counts.astype(np.int64))],
-                    names=["hash", "count"])
+            waiting += _occurrences(block, longest, proposed and proposed.value,
+                                    counted and counted.value)
+            if sum(map(len, waiting)) >= COUNTED_AT_ONCE:
+                yield rows()
+        if waiting:
+            yield rows()
     return run
 
 
-def _count(longest: int, proposed, counted):
-    """Arrow batches of (lang, text) to rows of COUNTS, by block.
-
-    Both bitmaps are broadcast values.  The first pass, without ``counted``, also
-    gives the number of all words of each language, as a row without phrase.
-    """
+def _count_phrases(longest: int, frequent):
+    """Arrow batches of (lang, text) to rows of COUNTS, by block: the phrases in the
+    broadcast bitmap ``frequent``, and all words of each language as a row
+    without phrase."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(langs, phrases, length, hashes, counts) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([
-                pa.array(names).take(pa.array(langs)), phrases,
-                pa.array(np.full(len(langs), length, np.int32)),
-                pa.array(hashes.view(np.int64)), pa.array(counts.astype(np.int64))],
-                names=["lang", "phrase", "n_words", "hash", "count"])
-
         for block in _blocks(batches):
-            names = list(block)
-            for length, tokens, at, langs, hashes, counts in _phrases(
-                    block, longest, proposed.value, counted and counted.value):
-                phrases = [b" ".join(tokens[i:i + length]) for i in at.tolist()]
-                yield rows(langs, pa.array(phrases, pa.binary()).cast(pa.string()), length, hashes,
-                           counts)
-                if length == 1 and not counted:
-                    yield rows(np.arange(len(names)), pa.nulls(len(names), pa.string()), 0,
-                               np.zeros(len(names), np.uint64),
-                               np.bincount(langs, counts, len(names)))
+            names, text = pa.array(list(block), pa.string()), _Tokens(block)
+
+            def rows(langs, phrases, length, counts) -> pa.RecordBatch:
+                return pa.RecordBatch.from_arrays([
+                    names.take(pa.array(langs)), phrases,
+                    pa.array(np.full(len(langs), length, np.int32)),
+                    pa.array(counts.astype(np.int64))], names=["lang", "phrase", "n_words", "count"])
+
+            at = text.starts
+            yield rows(np.arange(len(names)), pa.nulls(len(names), pa.string()), 0,
+                       np.bincount(text.langs[at], minlength=len(names)))
+            hashes = _mix(text.lang_hashes[text.langs[at]], text.hashes[at])
+            numbers = text.langs[at]  # of the phrase so far, without its last word
+            for length in range(1, longest + 1):
+                kept = _has(frequent.value, hashes)
+                at, hashes = at[kept], hashes[kept]
+                codes = numbers[kept] * text.n_distinct + text.words[at + length - 1]
+                _, first, numbers, counts = np.unique(codes, return_index=True, return_inverse=True,
+                                                      return_counts=True)
+                phrases = [b" ".join(text.tokens[i:i + length]) for i in at[first].tolist()]
+                yield rows(text.langs[at[first]], pa.array(phrases, pa.binary()).cast(pa.string()),
+                           length, counts)
+                inside = text.empty(bool)
+                inside[at] = True
+                longer = inside[at + 1]
+                at, numbers = at[longer], numbers[longer]
+                hashes = _mix(hashes[longer],
+                              text.hashes[np.minimum(at + length, len(text.hashes) - 1)])
     return run
 
 
@@ -202,27 +233,25 @@ def frequent_phrases(documents: DataFrame, min_count: int = MIN_COUNT, longest:
     not what is found.
     """
     spark = documents.sparkSession
-    lang, text = F.coalesce(column("lang"), F.lit("und")), column("text")
-    texts = documents.select(lang.alias("lang"), text.alias("text"))
-    sample = documents.where(F.pmod(F.xxhash64(column("doc_id"), text), F.lit(1_000_000))
-                             < int(sample_share * 1_000_000))
-    expected = min_count * sample_share
-    enough = max(2, math.floor(expected - 2 * math.sqrt(expected)))
-    proposed = _bitmap(sample.select(lang.alias("lang"), text.alias("text"))
-                       .mapInArrow(_propose(longest), PROPOSALS).groupBy("hash")
-                       .agg(F.sum("count").alias("count")).where(F.col("count") >= enough))
-    counted, found = None, None
-    while counted is None or (proposed != counted).any():
-        run = _count(longest, spark.sparkContext.broadcast(proposed),
-                     None if counted is None else spark.sparkContext.broadcast(counted))
-        part = persist_table(spark, "phrase-counts", (
-            texts.mapInArrow(run, COUNTS).groupBy("lang", "phrase", "n_words")
-            .agg(F.min("hash").alias("hash"), F.sum("count").alias("count"))
-            .where((F.col("count") >= min_count) | F.col("phrase").isNull())))
-        found = part if found is None else found.unionByName(part)
-        frequent = _bitmap(part.where(F.col("n_words").between(1, longest - 1)))
-        counted, proposed = proposed, proposed | frequent
-    return found.drop("hash")
+    lang, text = F.coalesce(column("lang"), F.lit("und")).alias("lang"), column("text").alias("text")
+    texts = documents.select(lang, text)
+    sample = documents.where(F.pmod(F.xxhash64(column("doc_id"), column("text")), F.lit(1_000_000))
+                             < int(sample_share * 1_000_000)).select(lang, text)
+
+    def frequent_in(rows: DataFrame, least: int, length: int, *bitmaps: np.ndarray) -> np.ndarray:
+        run = _count_hashes(length, *map(spark.sparkContext.broadcast, bitmaps))
+        return _bitmap(rows.mapInArrow(run, HASHES).groupBy("hash")
+                       .agg(F.sum("count").alias("count")).where(F.col("count") >= least))
+
+    # What the sample misses costs less to find later than rare phrases to count.
+    proposed = frequent_in(sample, max(2, round(min_count * sample_share)), longest - 1)
+    frequent = frequent_in(texts, min_count, longest, proposed)
+    if (frequent & ~proposed).any():
+        frequent |= frequent_in(texts, min_count, longest, proposed | frequent, proposed)
+    run = _count_phrases(longest, spark.sparkContext.broadcast(frequent))
+    return (texts.mapInArrow(run, COUNTS).groupBy("lang", "phrase", "n_words")
+            .agg(F.sum("count").alias("count"))
+            .where((F.col("count") >= min_count) | F.col("phrase").isNull()))
 
 
 def _least_bound_cuts(counts: DataFrame) -> DataFrame:
