@@ -40,10 +40,12 @@ LONGEST = 4
 SAMPLE_SHARE = 0.1
 
 FILTER_BITS = 2 ** 26
+# Hashes are cut to so many bits before the shuffle, which makes it smaller.
+HASH_BITS = 40
 # UTF-8 bytes of text counted together in a task.
 BLOCK_BYTES = 3_000_000
 # Occurrences of phrases that a task sums up before it passes them on.
-COUNTED_AT_ONCE = 8_000_000
+COUNTED_AT_ONCE = 4_000_000
 
 # Marks the end of a piece; the byte never occurs in UTF-8.
 BREAK = b"\xff"
@@ -158,6 +160,7 @@ def _count_hashes(longest: int, proposed=None, counted=None):
         def rows() -> pa.RecordBatch:
             occurrences = np.concatenate(waiting)
             waiting.clear()
+            occurrences &= np.uint64(2 ** HASH_BITS - 1)
             occurrences.sort()
             starts = np.flatnonzero(np.diff(occurrences, prepend=~occurrences[:1]))
             hashes, counts = occurrences[starts], np.diff(starts, append=len(occurrences))
