@@ -12,7 +12,7 @@ from clickwise.operators import sketches
 from clickwise.operators.confidence import ranker_intervals
 from clickwise.operators.smoothing import fit_click_rates
 from clickwise.plans import ingest_jobs, report_jobs
-from clickwise.sources import load_impressions, load_page_view_log
+from clickwise.sources import load_page_view_log
 
 
 def likelihood(rows, a, b):
