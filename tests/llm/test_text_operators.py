@@ -73,20 +73,24 @@ def test_an_abstention_is_no_objection(spark):
         800: True, 100: False, 5: True}
 
 
-def test_log_probabilities_match_plain_counts(docs):
-    tokens = [(r["doc_id"], WORDS.findall((r["text"] or "").lower()) + [" "]) for r in docs.collect()
-              if not r["text"] or r["text"].isascii()]
-    scored = lm_scoring.score_texts(docs.filter("text is null or text rlike '^[ -~\\n\\t]*$'"))
+@pytest.mark.parametrize("sizes", [{}, {"block_tokens": 700, "part_grams": 900}])
+def test_log_probabilities_match_plain_backoff(docs, sizes):
+    plain = docs.filter("text is null or text rlike '^[ -~\\n\\t]*$'")
+    tokens = [(r["doc_id"], WORDS.findall((r["text"] or "").lower()) + [" "]) for r in plain.collect()]
     train = [t for i, t in tokens if zlib.crc32(str(i).encode()) % 5 != 1]
-    words = Counter(w for t in train for w in t)
-    follow = Counter(p for t in train for p in zip(["^", *t], t))
-    total, weight = sum(words.values()), lm_scoring.BACKOFF_WEIGHT
-    words["^"] = len(train)
-    chance = {w: (words[w] + 0.5) / (total + 0.5 * len(words)) for _, t in tokens for w in t}
-    wanted = {i: (sum(math.log10(chance[w]) for w in t),
-                  sum(math.log10((follow[p, w] + weight * chance[w]) / (words[p] + weight))
-                      for p, w in zip(["^", *t], t))) for i, t in tokens}
-    rows = scored.collect()
+    seen = Counter(tuple(["^", *t][at:at + n]) for t in train for n in (1, 2, 3) for at in range(len(t) + 2 - n))
+    total, weight = sum(map(len, train)), lm_scoring.BACKOFF_WEIGHT
+    distinct = len({w for t in train for w in t})
+
+    def chance(context, word):
+        if not context:
+            return (seen[word,] + 0.5) / (total + 0.5 * (distinct + 1))
+        if len(context) == 2 and seen[context] < lm_scoring.STATE_COUNT:
+            return chance(context[1:], word)
+        return ((seen[*context, word] + weight * chance(context[1:], word)) / (seen[context] + weight))
+    wanted = {i: tuple(sum(math.log10(chance(tuple(["^", *t][max(0, at + 1 - n):at + 1]), w))
+                           for at, w in enumerate(t)) for n in (0, 2)) for i, t in tokens}
+    rows = lm_scoring.score_texts(plain, **sizes).collect()
     assert len(rows) == len(tokens)
     for row in rows:
         assert row["train_tokens"] == total
