@@ -138,11 +138,54 @@ def test_a_long_passage_stays_in_one_document(spark):
      "<div class='entry-header'><h1>Head</h1></div><p>Prose, with stops.</p>"
      "<div class='wide ad-banner'>Buy.</div><div id=comments-area>First!</div></article></main></body></html>",
      "Head\nProse, with stops."),
+    # No end tag of the head; the whole page in one form; comments as articles.
+    ("<html><head><title>T</title><meta charset=utf-8><body><p>Prose, with stops.</body>", "Prose, with stops."),
+    ("<body><form id=page><nav>Home</nav><main><p>Prose, with stops.</p></main></form></body>",
+     "Prose, with stops."),
+    ("<body><form id=page><div><p>" + "Prose, with stops. " * 9 + "</p></div></form><form>Your name</form></body>",
+     ("Prose, with stops. " * 9).strip()),
+    ("<form><p>Name</p><p>Password</p></form>", ""),
+    ("<article><p>Prose, with stops.</p><article class=comment><p>First, a comment!</p></article></article>"
+     "<article class='comment'><p>Second, a comment!</p></article>", "Prose, with stops."),
+    # A list after loose paragraphs, but not a list of links.
+    ("<body><ul><li>Top</ul><p>Long prose, with stops. And more.</p><p>More prose, with stops, and so on.</p>"
+     "<ul><li>One</li><li>Two</li></ul><ul><li><a href=x>Imprint</a></ul></body>",
+     "Long prose, with stops. And more.\nMore prose, with stops, and so on.\nOne\nTwo"),
+    # Named words inside a sentence, an advert in it, and a label of its own.
+    ("<article><p>The <span class='widget'>widget</span> works<span class=ad> Buy!</span>.</p>"
+     "<div><span class=share>Share</span></div></article>", "The widget works."),
+    ("<article><p>See <a href=\"x>this page</a> and <b class=\"y\">that</b>.</p></article>",
+     "See this page and that."),
 ])
 def test_main_text_of_pages(page, text):
     assert html_extraction.main_text(page) == text
 
 
+def test_ratios_pick_the_content_where_no_tag_names_it():
+    # An invented page of plain divs: short labels around long sentences.
+    labels = "".join(f"<div><div><a href={i}>Item {i}</a></div></div>" for i in range(30))
+    prose = [f"Sentence {i} is long enough, has stops, and goes on for a while." for i in range(5)]
+    page = f"<body><div>{labels}</div><div><section>{''.join(f'<p>{p}</p>' for p in prose)}</section></div></body>"
+    assert html_extraction.main_text(page) == "\n".join(prose)
+
+
+def test_deeply_nested_pages_take_linear_time():
+    def steps(depth):
+        reader = html_extraction.PageReader("<div>x" * depth)
+        return len(reader.paths.tag) + len(reader.blocks)
+    assert steps(50_000) == 2 * 50_000 + 1
+    assert html_extraction.main_text("<div>" * 50_000 + "Prose, with stops.") == "Prose, with stops."
+
+
+def test_main_text_of_a_table(spark):
+    page = "<article><p>Ünï, çødé 😀.</article>"
+    rows = [(1, "u", page, "x"), (1, "u", page, "x"), (2, None, None, "x"), (None, "v", "", "x")]
+    frame = spark.createDataFrame(rows, "page_id bigint, url string, html string, text string")
+    assert pairs(html_extraction.extract_main_text(frame)) == sorted(
+        [(1, "u", "Ünï, çødé 😀.", 12)] * 2 + [(2, None, "", 0), (None, "v", "", 0)], key=repr)
+    assert html_extraction.extract_main_text(frame.filter("page_id > 5")).collect() == []
+
+
 def test_languages_of_held_out_documents(spark, sf001):
     frame = jobs.read_text_table(spark, sf001, "documents")
     rows = language_id.identify_languages(frame).join(frame.select("doc_id", "lang"), "doc_id").filter(
