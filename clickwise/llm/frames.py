@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
+from clickwise.sources.sinks import persist_table
+
 # Rows turned into Python objects at a time: bounds a worker's memory.
 ROWS_AT_ONCE = 500
 
@@ -26,6 +28,18 @@ def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def persist_and_free(spark: SparkSession, job: str, frame: DataFrame) -> DataFrame:
+    """``persist_table`` for a frame that is computed only once: the files that
+    it shuffled go from the executors' disks as soon as the table is written."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        return persist_table(spark, job, frame)
+    finally:
+        spark.conf.set(setting, before)
+
+
 def column(name: str):
     """A column by its exact name, dots and all."""
     return F.col("`" + name.replace("`", "``") + "`")

@@ -19,6 +19,7 @@ corpus means more of them and no larger tasks.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,10 +30,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickwise.llm.frames import LOWER_ASCII, id_bucket
+from clickwise.llm.frames import LOWER_ASCII, id_bucket, persist_and_free
 from clickwise.sources.sinks import persist_table
 
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 1_000_000
 # Word sequences of one length, over all blocks, that one part adds up.
 PART_GRAMS = 3_000_000
 # How many observations of a context its failure arc is worth.
@@ -42,7 +43,7 @@ STATE_COUNT = 2
 # Long texts are read in pieces of this many tokens side by side.
 PIECE = 1_024
 
-END_HASH = xxhash.xxh64_intdigest(b" end")  # words have no spaces
+END = b" end"  # words have no spaces
 START_HASH = xxhash.xxh64_intdigest(b" start")
 HASH_BITS = 56
 
@@ -77,6 +78,14 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(at, 1).to_pylist()[0]
 
 
+def _numbers() -> defaultdict[bytes, int]:
+    """Numbers words in the order in which they are first looked up."""
+    numbers: defaultdict[bytes, int] = defaultdict()
+    numbers.default_factory = numbers.__len__
+    numbers[END]
+    return numbers
+
+
 def _blocks(block_tokens: int):
     """(doc_id, held_out, text) batches to blocks of numbered words.
 
@@ -87,12 +96,11 @@ def _blocks(block_tokens: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, made, size = TaskContext.get().partitionId(), 0, 0
-        numbers: dict[bytes, int] = {b" end": 0}
+        numbers = _numbers()
         ids, held, lengths, words = [], [], [], []
 
         def block() -> pa.RecordBatch:
-            hashes = np.fromiter((END_HASH if w == b" end" else xxhash.xxh64_intdigest(w)
-                                  for w in numbers), np.uint64, len(numbers))
+            hashes = np.fromiter(map(xxhash.xxh64_intdigest, numbers), np.uint64, len(numbers))
             train = sum(n for n, out in zip(lengths, held) if not out)
             row = ((task << 32) + made, ids, held, lengths,
                    _pack(np.concatenate(words)), _pack(hashes), train, size)
@@ -103,8 +111,6 @@ def _blocks(block_tokens: int):
             texts = batch.column(2).cast(pa.large_binary())
             for doc_id, out, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), texts):
                 tokens = (text.as_py() or b"").translate(LOWER_ASCII).split()
-                for word in set(tokens):
-                    numbers.setdefault(word, len(numbers))
                 words.append(np.fromiter(map(numbers.__getitem__, tokens), np.uint32, len(tokens)))
                 words.append(np.zeros(1, np.uint32))
                 ids.append(doc_id)
@@ -113,7 +119,7 @@ def _blocks(block_tokens: int):
                 size += lengths[-1]
                 if size >= block_tokens:
                     yield block()
-                    made, size, numbers = made + 1, 0, {b" end": 0}
+                    made, size, numbers = made + 1, 0, _numbers()
                     ids, held, lengths, words = [], [], [], []
         if ids:
             yield block()
@@ -140,9 +146,10 @@ class TextBlock:
         later = np.ones(len(self.words), bool)  # tokens with two words, or the start, before them
         later[self.first] = False
         self.later = np.flatnonzero(later)
-        triples, at, self.triple = np.unique(pair[self.later - 1] * start + self.words[self.later],
-                                             return_index=True, return_inverse=True)
-        self.pair, self.pair_end = pair, pair[self.later[at]]
+        triples, self.triple = np.unique(pair[self.later - 1] * start + self.words[self.later],
+                                         return_inverse=True)
+        self.pair, self.pair_end = pair, np.empty(len(triples), np.int64)
+        self.pair_end[self.triple] = pair[self.later]
         self.pair_context, self.third = triples // start, triples % start
         pair_hashes = _mix(np.append(hashes, np.uint64(START_HASH))[self.context], hashes[self.next])
         kept = np.uint64(64 - HASH_BITS)
@@ -315,7 +322,7 @@ def score_texts(docs: DataFrame, folds: int = 5, held_out_fold: int = 1,
     parts = -(-(size["all"] or 1) // part_grams)
     questions = blocks.mapInArrow(
         _questions(parts), "part int, size int, block bigint, hashes binary, counts binary")
-    answers = persist_table(spark, "lm", questions.groupBy("part", "size").applyInArrow(
+    answers = persist_and_free(spark, "lm", questions.groupBy("part", "size").applyInArrow(
         _answers, "part int, size int, block bigint, totals binary, distinct bigint"))
     distinct = answers.filter("size = 1").agg(F.sum("distinct")).first()[0]
     asked = answers.groupBy("block").agg(F.collect_list(F.struct("part", "size", "totals"))
