@@ -13,8 +13,8 @@ many pieces of text and all languages at once.
 
 from __future__ import annotations
 
+import functools
 import math
-from collections import Counter
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -30,7 +30,10 @@ ALL_CHARS = 200_000
 LANGUAGE_ROWS = 400
 DRAWN = 4  # rows drawn per row wanted
 ALPHABET = 64
-GAP, OTHER = 0, 1  # anything but letters; letters outside the alphabet
+GAP, OTHER = 0, 1  # anything but letters; letters that the reference lacks
+# Where a reference has more letters than numbers, the rare ones share these many.
+SHARED = 32
+CODE_POINTS = 0x32000  # all letters lie below
 # Long texts are parsed in pieces of this many characters side by side.
 PIECE = 1_024
 NEW_PHRASE = np.int32(1 << 30)
@@ -78,33 +81,31 @@ def parsing_table(codes: list[int], offset: int) -> np.ndarray:
     return table
 
 
-class LetterCodes:
-    """Numbers for the letters of a text; runs of other characters are one gap."""
+@functools.cache
+def letter_table() -> np.ndarray:
+    """OTHER per letter, GAP per other code point."""
+    return np.array([OTHER if chr(c).isalpha() else GAP for c in range(CODE_POINTS)], np.uint8)
 
-    def __init__(self, letters: str):
-        self.letters = letters
-        self.table = np.array([OTHER if chr(c).isalpha() else GAP for c in range(1 << 16)], np.int8)
-        for number, letter in enumerate(letters, 2):
-            self.table[ord(letter)] = number
 
-    def __call__(self, text: str) -> np.ndarray:
-        points = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
-        codes = self.table[np.minimum(points, 0xFFFF)]
-        for at in np.flatnonzero(points > 0xFFFF):  # rare scripts and symbols
-            codes[at] = OTHER if chr(points[at]).isalpha() else GAP
-        keep = codes != GAP
-        keep[1:] |= codes[:-1] != GAP
-        return codes[keep]
+def letters_of(text: str) -> np.ndarray:
+    """The code points of a text's letters; runs of other characters are one 0."""
+    points = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
+    points = np.where(points < CODE_POINTS, points, 0)
+    letters = points * letter_table()[points]
+    keep = letters != 0
+    keep[1:] |= letters[:-1] != 0
+    return letters[keep]
 
 
-def common_letters(references: dict[str, str]) -> str:
-    """The most frequent letters of all languages, as many as have a number."""
-    counts: Counter[str] = Counter()
-    for text in references.values():
-        counts.update(text.lower())
-    ranked = sorted((c for c in counts if c.isalpha() and ord(c) < 1 << 16),
-                    key=lambda c: (-counts[c], c))
-    return "".join(ranked[:ALPHABET - 2])
+def reference_codes(letters: np.ndarray) -> np.ndarray:
+    """The number of every code point in a language's own alphabet."""
+    table = letter_table().copy()
+    found, counts = np.unique(letters[letters > 0], return_counts=True)
+    ranked = found[np.argsort(-counts, kind="stable")]
+    own = ALPHABET - 2 if len(ranked) <= ALPHABET - 2 else ALPHABET - 2 - SHARED
+    table[ranked[:own]] = np.arange(2, 2 + len(ranked[:own]))
+    table[ranked[own:]] = ALPHABET - SHARED + ranked[own:] % SHARED
+    return table
 
 
 def language_blocks(references: dict[str, str]) -> list[dict[str, str]]:
@@ -121,19 +122,24 @@ def language_blocks(references: dict[str, str]) -> list[dict[str, str]]:
 
 
 class LanguageModel:
-    """Parses texts against the reference text of each language."""
+    """Parses texts against the reference text of each language.
+
+    Every language numbers the letters of its own reference, so languages of
+    any script keep all their letters."""
 
-    def __init__(self, references: dict[str, str], letters: str):
+    def __init__(self, references: dict[str, str]):
         self.languages = sorted(references)
-        self.codes = LetterCodes(letters)
-        tables, self.starts, weights = [], [], []
+        tables, self.starts, weights, alphabets = [], [], [], []
         for language in self.languages:
-            codes = self.codes(references[language])
+            letters = letters_of(references[language])
+            alphabets.append(reference_codes(letters))
+            codes = alphabets[-1][letters]
             self.starts.append(sum(map(len, tables)))
             tables.append(parsing_table(codes.tolist(), self.starts[-1]))
             weights.append(math.log(len(codes) + 2))
         self.next = np.concatenate(tables).ravel() if tables else np.zeros(0, np.int32)
         self.weights = np.array(weights)
+        self.alphabets = np.array(alphabets)
 
     def phrases(self, texts: list[np.ndarray]) -> np.ndarray:
         """Phrases per text and language."""
@@ -148,7 +154,8 @@ class LanguageModel:
         count = np.ones(state.shape, np.int64)
         for step in range(lengths[0] if len(pieces) else 0):
             active = int(np.searchsorted(-lengths, -step))  # pieces longer than ``step``
-            found = self.next[state[:, :active] * ALPHABET + letters[step, :active]]
+            codes = self.alphabets[:, letters[step, :active]]
+            found = self.next[state[:, :active] * ALPHABET + codes]
             count[:, :active] += found >= NEW_PHRASE
             state[:, :active] = found & (NEW_PHRASE - 1)
         totals = np.zeros((len(texts), len(self.languages)))
@@ -157,12 +164,12 @@ class LanguageModel:
 
     def predict(self, texts: list[str]) -> dict[str, list]:
         """The ``name`` of each text's language, its ``cost`` and that of the ``next`` one."""
-        codes = [self.codes(text) for text in texts]
+        codes = [letters_of(text) for text in texts]
         cost = self.phrases(codes) * self.weights
         found: dict[str, list] = {"cost": [], "name": [], "next": []}
         for row, letters in zip(cost, codes):
             name, costs = UNDETERMINED, [None, None]
-            if (letters != GAP).any() and self.languages:
+            if letters.any() and self.languages:
                 order = np.argsort(row, kind="stable")
                 name, costs = self.languages[order[0]], [*row[order[:2]].tolist(), None]
             for field, value in zip(found, (costs[0], name, costs[1])):
@@ -173,9 +180,11 @@ class LanguageModel:
 def reference_texts(docs: DataFrame) -> dict[str, str]:
     """Texts of each language up to LANGUAGE_CHARS characters together, in hash
     order of their ids.  At most LANGUAGE_ROWS texts per language are
-    considered; of a longer text only its beginning is."""
+    considered; of a longer text a passage from a place drawn by its id is."""
+    spare = F.greatest(F.length("text") - LANGUAGE_CHARS, F.lit(0))
+    start = (F.pmod(F.xxhash64("doc_id"), spare + 1) + 1).cast("int")
     usable = docs.filter(F.col("lang").isNotNull() & (F.length("text") > 0)).select(
-        "doc_id", F.substring("text", 1, LANGUAGE_CHARS).alias("text"), "lang")
+        "doc_id", F.substring(F.col("text"), start, F.lit(LANGUAGE_CHARS)).alias("text"), "lang")
     short = usable.withColumn("chars", F.length("text"))
     # A share of each language that holds several times the rows wanted, so
     # that what reaches a language's task does not grow with the corpus.
@@ -225,11 +234,9 @@ def identify_languages(docs: DataFrame, folds: int = 4, held_out_fold: int = 2)
     held_out = id_bucket("doc_id", folds) == held_out_fold
     references = reference_texts(docs.filter(~held_out))
 
-    letters = common_letters(references)
-
     def parsed(frame: DataFrame, keep: list[str], block: dict[str, str]) -> DataFrame:
         def start():
-            model = LanguageModel(block, letters)
+            model = LanguageModel(block)
             return lambda texts: model.predict([(t or b"").decode("utf-8", "replace") for t in texts])
         return annotate(frame, "text", keep, "language", kind, start)
 

@@ -210,6 +210,23 @@ def test_every_language_is_learned_however_many_there_are(spark, monkeypatch):
         map(tuple, found), key=repr)
 
 
+def test_languages_of_many_scripts(spark):
+    # Invented words; each language draws its letters from its own script.
+    scripts = {"latin": "a", "greek": "α", "cyrillic": "а", "armenian": "ա", "hebrew": "א", "arabic": "غ",
+               "devanagari": "क", "thai": "ก", "georgian": "ა", "korean": "가", "chinese": "一", "gothic": "𐌰"}
+    rng = random.Random(3)
+
+    def text(first, words):
+        letters = [c for c in map(chr, range(ord(first), ord(first) + (2_000 if first in "가一" else 24)))
+                   if c.isalpha()]
+        return " ".join("".join(rng.choices(letters, k=rng.randint(2, 6))) for _ in range(words))
+    rows = [(20 * n + i, text(first, 80), name) for n, (name, first) in enumerate(scripts.items())
+            for i in range(20)]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    found = dict(language_id.identify_languages(frame).select("doc_id", "lang_pred").collect())
+    assert [found[i] for i, _, _ in rows] == [name for _, _, name in rows]
+
+
 def test_texts_without_letters_have_no_language(docs):
     found = {r["doc_id"]: r["lang_pred"] for r in language_id.identify_languages(docs).collect()}
     assert [found[i] for i in (63, 64, 65, 69)] == ["und"] * 4
