@@ -235,24 +235,29 @@ class BackoffAutomaton:
             [np.iinfo(np.int64).max]])
         self.weights = np.log10(np.concatenate([after_one[one], after_two[two]]))
         self.targets = np.concatenate([reached[one], reached[block.pair_end][two]])
+        # Each state's first arc, and whether it has several.
+        first = np.searchsorted(self.keys, np.arange(len(self.shorter) + 1) * self.words)
+        self.first, self.several = first[:-1], np.diff(first) > 1
 
     def step(self, state: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The next states, and the weights of the arcs taken to them."""
         weight, target = np.zeros(len(state)), word.copy()
         open_ = np.arange(len(state))
         while len(open_):
-            key = state[open_] * self.words + word[open_]
-            arc = np.searchsorted(self.keys, key)
+            key, arc = state * self.words + word, self.first[state]
+            several = np.flatnonzero(self.several[state])
+            arc[several] = np.searchsorted(self.keys, key[several])
             found = self.keys[arc] == key
-            done, arc = open_[found], arc[found]
+            done, arc, missed = open_[found], arc[found], ~found
             weight[done] += self.weights[arc]
             target[done] = self.targets[arc]
-            open_ = open_[~found]
-            weight[open_] += self.failure[state[open_]]
-            state[open_] = self.shorter[state[open_]]
-            empty = state[open_] < 0
-            weight[open_[empty]] += self.empty[word[open_[empty]]]
-            open_ = open_[~empty]
+            open_, state, word = open_[missed], state[missed], word[missed]
+            weight[open_] += self.failure[state]
+            state = self.shorter[state]
+            if len(state) and state.min() < 0:
+                empty, left = state < 0, state >= 0
+                weight[open_[empty]] += self.empty[word[empty]]
+                open_, state, word = open_[left], state[left], word[left]
         return target, weight
 
     def read(self, block: TextBlock) -> np.ndarray:
