@@ -5,7 +5,8 @@ not for their combinations.  Iterative proportional fitting finds token
 weights for the combinations: it scales them to the source shares, then to the
 language shares, then to the topic shares, and again, until all three hold.
 Each document is then drawn with a probability in proportion to its
-combination's weight, calibrated to the wanted sample size.
+combination's weight, calibrated to the wanted sample size: by default the
+largest sample that has the wanted mix.
 
 Only the table of combinations is fitted, with one aggregation per round.
 Neither the number of documents nor of sources matters to the driver, which
@@ -25,11 +26,12 @@ DIMENSIONS = ("source", "lang", "topic")
 TOPICS = 16
 # A topic word occurs in this range of the documents' share.
 TOPIC_RANGE = (0.005, 0.1)
-# Wanted shares are the present ones to this power: large groups shrink.
-TEMPER = 0.8
-# Languages with a smaller share of the tokens form one group.
+# Without given targets, larger groups are thinned to this share of the corpus.
+LARGEST_GROUP = 1 / 3
+# Languages with a smaller share of the tokens are fitted together, then each on its own.
 LANGUAGE_SHARE = 0.001
-SAMPLE_SHARE = 0.3
+# How much of the wanted mix may be missing because its documents are used up.
+SHORTFALL = 0.01
 ROUNDS = 20
 TOLERANCE = 0.005
 # Combinations up to this many are sent to every executor.
@@ -62,13 +64,24 @@ def topic_of(text: Column, words: list[str]) -> Column:
     return F.coalesce(best["word"], F.lit(""))
 
 
-def tempered_targets(cells: DataFrame, dimension: str, power: float = TEMPER) -> DataFrame:
-    """(value, wanted) with the present token shares to a power, summing to 1."""
-    sums = cells.groupBy(F.col(dimension).alias("value")).agg(F.sum("tokens").alias("tokens"))
-    raised = sums.select("value", F.pow(F.col("tokens").cast("double"), power).alias("raised"))
-    whole = raised.agg(F.sum("raised").alias("whole"))
-    return raised.crossJoin(F.broadcast(whole)).select(  # one row
-        "value", (F.col("raised") / F.col("whole")).alias("wanted"))
+def thinned_shares(cells: DataFrame, largest: float = LARGEST_GROUP) -> dict[str, DataFrame]:
+    """Per dimension (value, wanted): the shares once every large group is thinned.
+
+    A group with more than ``largest`` of all tokens shrinks to that many; at most
+    1 / ``largest`` groups a dimension do.  The shares are those of one thinned
+    corpus, so they never contradict each other, as separately chosen ones may
+    where a topic exists in one language only."""
+    limit = largest * (cells.agg(F.sum("tokens").alias("tokens")).first()["tokens"] or 0)
+    left = F.col("tokens").cast("double")
+    for dimension in DIMENSIONS:
+        sums = cells.groupBy(dimension).agg(F.sum("tokens").alias("tokens"))
+        for row in sums.filter(F.col("tokens") > limit).collect():
+            left = left * F.when(F.col(dimension) == row[dimension], limit / row["tokens"]).otherwise(1.0)
+    thinned = cells.withColumn("left", left)
+    whole = thinned.agg(F.sum("left")).scalar()
+    return {dimension: thinned.groupBy(F.col(dimension).alias("value")).agg(F.sum("left").alias("left")).select(
+        "value", F.coalesce(F.try_divide("left", whole), F.lit(0.0)).alias("wanted"))
+        for dimension in DIMENSIONS}
 
 
 def rake(cells: DataFrame, targets: dict[str, DataFrame], rounds: int = ROUNDS) -> DataFrame:
@@ -130,36 +143,68 @@ def common_languages(cells: DataFrame, share: float = LANGUAGE_SHARE) -> list[st
     return [row["lang"] for row in sums.filter(F.col("tokens") >= share * whole).select("lang").collect()]
 
 
-def inclusion_probabilities(cells: DataFrame, share: float = SAMPLE_SHARE) -> DataFrame:
+def fit_cells(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
+    """``rake`` for any number of languages.
+
+    Rare languages are fitted as one group with the sum of their targets.  Each
+    language's cells are then scaled to its own target, which moves the other
+    shares by no more than the rare languages weigh."""
+    common = common_languages(cells)
+
+    def group(language: Column) -> Column:
+        return F.when(language.isin(common), F.concat(F.lit("="), language)).otherwise("")
+    grouped = cells.withColumn("lang", group(F.col("lang"))).groupBy(*DIMENSIONS).agg(
+        F.sum("tokens").alias("tokens"))
+    shares = targets["lang"].groupBy(group(F.col("value")).alias("value")).agg(
+        F.sum("wanted").alias("wanted"))
+    density = rake(grouped, targets | {"lang": shares}).select(
+        "source", F.col("lang").alias("group"), "topic", F.try_divide("weight", "tokens").alias("density"))
+    spread = cells.withColumn("group", group(F.col("lang"))).join(density, ["source", "group", "topic"]).select(
+        *DIMENSIONS, "tokens", (F.col("tokens") * F.coalesce("density", F.lit(0.0))).alias("weight"))
+    scales = spread.groupBy("lang").agg(F.sum("weight").alias("whole")).join(
+        targets["lang"].withColumnRenamed("value", "lang"), "lang").select(
+        "lang", F.try_divide("wanted", "whole").alias("scale"))
+    return spread.join(scales, "lang", "left").select(
+        *DIMENSIONS, "tokens", (F.col("weight") * F.coalesce("scale", F.lit(0.0))).alias("weight"))
+
+
+def largest_share(cells: DataFrame, shortfall: float = SHORTFALL) -> float:
+    """The largest share of all tokens, in whole percents, that can be sampled in
+    the wanted mix with at most ``shortfall`` of it missing.
+
+    A cell falls short where the mix asks for more tokens than it has."""
+    sizes = [percent / 100 for percent in range(1, 101)]
+    whole = cells.agg(F.sum("tokens")).scalar()
+    missing = cells.select("weight", F.try_divide("tokens", whole).alias("present")).agg(
+        F.sum("weight").alias("weight"),
+        *[F.sum(F.greatest(F.lit(0.0), F.col("weight") - F.col("present") / size)).alias(str(at))
+          for at, size in enumerate(sizes)]).first()
+    met = [size for at, size in enumerate(sizes)
+           if (missing[str(at)] or 0.0) <= shortfall * (missing["weight"] or 0.0)]
+    return max(met, default=sizes[0])
+
+
+def inclusion_probabilities(cells: DataFrame, share: float | None = None) -> DataFrame:
     """Cells with ``probability``: in proportion to weight per token, at most 1,
     and such that ``share`` of all tokens is expected in the sample.
 
-    Where a probability would exceed 1 the cell is taken whole and the others
-    are raised, until no more cells are full."""
-    density = F.when(F.col("tokens") > 0, F.col("weight") / F.col("tokens")).otherwise(0.0)
-    cells = cells.withColumn("density", density)
-    factor, full = 0.0, -1
-    while True:
-        taken = F.col("density") * factor >= 1
-        sums = cells.agg(
-            F.sum("tokens").alias("all"), F.sum(F.when(taken, F.col("tokens"))).alias("full"),
-            F.sum(F.when(~taken, F.col("weight"))).alias("open"),
-            F.count(F.when(taken, 1)).alias("cells")).first()
-        wanted = share * (sums["all"] or 0) - (sums["full"] or 0)
-        if sums["cells"] == full or not sums["open"] or wanted <= 0:
-            break
-        full, factor = sums["cells"], wanted / sums["open"]
-    return cells.withColumn("probability", F.least(F.lit(1.0), F.col("density") * factor)).drop("density")
+    Without ``share`` the sample is the largest one that has the wanted mix.
+    A larger one takes the cells that are used up whole and leaves their part out."""
+    share = largest_share(cells) if share is None else share
+    whole = cells.agg(F.sum("tokens")).scalar()
+    return cells.withColumn("probability", F.least(F.lit(1.0), F.coalesce(
+        F.try_divide(F.col("weight") * share * whole, F.col("tokens")), F.lit(0.0))))
 
 
-def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, share: float = SAMPLE_SHARE,
+def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, share: float | None = None,
         seed: int = 7) -> tuple[DataFrame, str]:
     """The documents with a struct column of their part in the mix, and its name.
 
     The struct holds the topic, the number of tokens (words), the probability
-    and whether the document is sampled.  A draw depends only on the document,
-    so it is the same on every run.  Missing sources form a group of their
-    own, '', and so do missing and rare languages.  Texts without words (null, empty) weigh nothing
+    and whether the document is sampled.  Without ``share``, as many documents
+    are sampled as the wanted mix allows.  A draw depends only on the document,
+    so it is the same on every run.  Missing sources and missing languages form
+    a group of their own, ''.  Texts without words (null, empty) weigh nothing
     and are never sampled; repeated rows share one draw.
     """
     name = free_name(docs, "mix")
@@ -172,21 +217,13 @@ def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, share: flo
                                            tokens.alias("tokens")))
     cells = persist_table(docs.sparkSession, "mixing", facts.select(f"{name}.*").groupBy(
         *DIMENSIONS).agg(F.sum("tokens").alias("tokens")))
-    languages = ([row["value"] for row in targets["lang"].select("value").collect()] if targets
-                 else common_languages(cells))
-
-    def group(language: Column) -> Column:
-        return F.when(language.isin(languages), language).otherwise("")
-    cells = (cells.withColumn("lang", group(F.col("lang"))).groupBy(*DIMENSIONS)
-             .agg(F.sum("tokens").alias("tokens")))
-    targets = targets or {d: tempered_targets(cells, d) for d in DIMENSIONS}
+    targets = targets or thinned_shares(cells)
     cell, chance = free_name(facts, "cell"), free_name(facts, "chance")
-    fitted = persist_table(docs.sparkSession, "mixing", inclusion_probabilities(
-        rake(cells, targets), share).select(F.struct(*DIMENSIONS).alias(cell),
-                                            F.col("probability").alias(chance)))
+    weighted = persist_table(docs.sparkSession, "mixing", fit_cells(cells, targets))
+    fitted = persist_table(docs.sparkSession, "mixing", inclusion_probabilities(weighted, share).select(
+        F.struct(*DIMENSIONS).alias(cell), F.col("probability").alias(chance)))
     parts = column(name)
-    keyed = facts.withColumn(cell, F.struct(parts["source"].alias("source"), group(
-        parts["lang"]).alias("lang"), parts["topic"].alias("topic")))
+    keyed = facts.withColumn(cell, F.struct(*[parts[d].alias(d) for d in DIMENSIONS]))
     if fitted.count() <= BROADCAST_ROWS:
         joined = keyed.join(F.broadcast(fitted), cell, "left")
     else:
@@ -200,7 +237,7 @@ def mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None, share: flo
 
 
 def sample_mix(docs: DataFrame, targets: dict[str, DataFrame] | None = None,
-               share: float = SAMPLE_SHARE) -> DataFrame:
+               share: float | None = None) -> DataFrame:
     """The sampled documents, with all their columns."""
     mixed, name = mix(docs, targets, share)
     return mixed.filter(column(name)["sampled"]).drop(name)
