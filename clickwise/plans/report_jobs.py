@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickwise.operators import journeys, profiling, reports
+from clickwise.operators import audiences, history, journeys, profiling, reports
 from clickwise.operators.sampling import DEFAULT_SEED
 from clickwise.plans import evaluation
 from clickwise.sources import (
@@ -178,3 +178,24 @@ def enriched_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return persist_table(spark, "enriched_impressions", journeys.enriched_impressions(
         load_impressions(spark, data_dir), load_display_log(spark, data_dir),
         load_promoted_ads(spark, data_dir), load_doc_meta(spark, data_dir)))
+
+
+def campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Viewers that each campaign reached per day, the new ones, and all so far."""
+    return audiences.campaign_reach(load_impressions(spark, data_dir), load_display_log(spark, data_dir),
+                                    load_promoted_ads(spark, data_dir))
+
+
+def advertiser_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The publishers that each advertiser's clickers read more than others do."""
+    return audiences.advertiser_audiences(
+        load_impressions(spark, data_dir), load_display_log(spark, data_dir),
+        load_promoted_ads(spark, data_dir), load_page_view_log(spark, data_dir),
+        load_doc_meta(spark, data_dir))
+
+
+def click_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the training table of a click model: impressions with their past."""
+    return persist_table(spark, "click-history", history.click_history_features(
+        load_impressions(spark, data_dir), load_display_log(spark, data_dir),
+        load_page_view_log(spark, data_dir)))

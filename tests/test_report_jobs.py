@@ -31,6 +31,9 @@ JOBS = [
     "ctr_by_prior_exposures",
     "landing_page_visits",
     "enriched_impressions",
+    "campaign_reach",
+    "advertiser_audiences",
+    "click_history_features",
 ]
 
 
@@ -39,6 +42,7 @@ def test_job_matches_sql_on_odd_rows(spark, odd, name):
     assert_matches(getattr(report_jobs, name)(spark, odd), odd, statement(name))
 
 
-@pytest.mark.parametrize("name", ["compare_rankers", "click_log_shape", "daily_ctr_trend"])
+@pytest.mark.parametrize("name", ["compare_rankers", "click_log_shape", "daily_ctr_trend",
+                                  "campaign_reach", "advertiser_audiences", "click_history_features"])
 def test_job_matches_sql_at_sf001(spark, sf001, name):
     assert_matches(getattr(report_jobs, name)(spark, sf001), sf001, statement(name))
