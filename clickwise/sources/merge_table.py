@@ -91,6 +91,13 @@ class MergeTable(_CommitLog):
     def read(self) -> DataFrame:
         return self._read(self.commits(), set(range(self.buckets)))
 
+    def replaced_folders(self) -> list[str]:
+        """The bucket folders that later merges replaced and no reader needs."""
+        commits = self.commits()
+        latest = {bucket: r["snapshot"] for r in commits for bucket in r["buckets"]}
+        return [f"{r['snapshot']}/{BUCKET}={bucket}" for r in commits for bucket in r["buckets"]
+                if latest[bucket] != r["snapshot"]]
+
     def merge(self, batch: DataFrame, batch_id: str,
               combine: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
         """Merge one batch with ``combine(current, batch)``, which must keep each
