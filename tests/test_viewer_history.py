@@ -42,6 +42,15 @@ def test_reach_counts_a_viewer_once(logs):
     assert sorted(tuple(r)[2:] for r in found) == [(1, 1, 0, 2), (4, 2, 2, 2)]
 
 
+def test_audiences_are_compared_with_all_readers(spark, logs):
+    # Two of four readers read publisher 1; the only clicker among them does.
+    views = spark.createDataFrame([(u, d, at(1), 1, None, 1) for u, d in [("a", 5), ("a", 5), ("b", 5), ("c", 6), ("d", 6)]],
+                                  SCHEMAS["page_view_log"])
+    pages = spark.createDataFrame([(5, 1, 1, at(1)), (6, 1, 2, at(1))], SCHEMAS["doc_meta"])
+    found = audiences.advertiser_audiences(logs["impressions"], logs["display_log"], logs["promoted_ads"], views, pages)
+    assert [tuple(r) for r in found.collect()] == [(7, 1, 1, 1, 1, 0.5)]
+
+
 def test_erasure_can_stop_midway_and_repeat(spark, tmp_path, logs):
     stored = erasure.stored_logs(spark, str(tmp_path), buckets=4)
     views = logs["page_view_log"].unionByName(spark.createDataFrame(
