@@ -10,10 +10,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwise.functions import is_click, utc_date
+from clickwise.operators.overlaps import best_overlaps
 from clickwise.operators.reports import unique_displays
 from clickwise.operators.sampling import valid_rows
 from clickwise.operators.similarity import catalog_rows
 from clickwise.operators.skew import salted_join
+from clickwise.sources.sinks import persist_tables
 
 TOP_PUBLISHERS = 10
 
@@ -71,14 +73,11 @@ def advertiser_audiences(impressions: DataFrame, display_log: DataFrame, promote
                 .select("advertiser_id", "uuid").distinct()
                 .join(views.select("uuid").distinct(), "uuid", "left_semi"))
 
-    readers = views.agg(F.count_distinct("uuid")).scalar()
-    common = (audience.join(read, "uuid").groupBy("advertiser_id", "publisher_id")
-              .agg(F.count(F.lit(1)).alias("common")))
-    sizes = audience.groupBy("advertiser_id").agg(F.count(F.lit(1)).alias("audience"))
-    known = read.groupBy("publisher_id").agg(F.count(F.lit(1)).alias("publisher_readers"))
+    stored = persist_tables(impressions.sparkSession, "audiences", {"audience": audience, "read": read})
+    readers = views.agg(F.count_distinct("uuid")).first()[0]
     excess = F.round(F.col("common") - F.col("audience") * F.col("publisher_readers") / readers, 6)
     best = Window.partitionBy("advertiser_id").orderBy(F.desc("excess"), "publisher_id")
-    return (common.join(sizes, "advertiser_id").join(known, "publisher_id")
+    return (best_overlaps(stored["audience"], stored["read"], readers, n)
             .withColumn("excess", excess).where(F.col("excess") > 0)
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
             .select("advertiser_id", "rank", "publisher_id", "audience", "common", "excess"))
