@@ -9,12 +9,14 @@ import tempfile
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from clickwise.plans import stream_jobs
 from clickwise.plans.sql import statement
 from clickwise.session import new_run_dir
 from clickwise.sources import SCHEMAS
 from clickwise.sources.merge_table import ChangeLogTable
+from clickwise.streaming import aggregates
 from clickwise.plans.ingest_jobs import AD_COUNTS_SCHEMA
 from tests.oracle import assert_matches
 
@@ -145,3 +147,17 @@ def test_sessions_split_after_more_than_thirty_minutes(spark, gap_microseconds,
     spark.createDataFrame(views, SCHEMAS["page_view_log"]).write.parquet(
         f"{folder}/page_view_log.parquet")
     assert stream_jobs.stream_reading_sessions(spark, folder).count() == sessions
+
+
+def test_a_long_session_keeps_a_small_state(spark):
+    # A made-up reader opens a page every 10 seconds for a day, each page twice.
+    start = dt.datetime(2020, 1, 1)
+    views = [("a" * 14, i // 2, start + dt.timedelta(seconds=10 * i), 1, "US", 1) for i in range(8640)]
+    folder = tempfile.mkdtemp(prefix="stream-long-session-")
+    spark.createDataFrame(views, SCHEMAS["page_view_log"]).write.parquet(f"{folder}/page_view_log.parquet")
+    found = stream_jobs.stream_reading_sessions(spark, folder).collect()
+    assert [(r["session_start"], r["views"], r["documents"]) for r in found] == [(start, 8640, 4320)]
+    stream = spark.readStream.schema(SCHEMAS["page_view_log"]).parquet(f"{folder}/page_view_log.parquet")
+    state = aggregates.reading_sessions(stream.withColumn("_end_of_input", F.lit(False)), "1 day")
+    assert not [f for f in state.schema if f.dataType.typeName() == "array"]
+    assert "documents" not in state.columns
