@@ -69,3 +69,12 @@ def test_erasure_can_stop_midway_and_repeat(spark, tmp_path, logs):
     assert [r["rows_erased"] for r in again] == [0, 0, 0]
     replaced = stored["page_view_log"].replaced_folders()
     assert replaced and all(glob.glob(f"{folder}/*.parquet") for folder in replaced)
+
+
+def test_totals_before_are_added_to_the_rows_themselves(spark):
+    # Made-up events: equal times do not count each other, and a later hour adds up the earlier ones.
+    rows = [(1, "a", at(1, 9), 1), (2, "a", at(1, 9), 10), (3, "a", at(1, 9, 5), 100),
+            (4, "a", at(1, 10), 1000), (5, "b", at(1, 10), 1), (6, "a", None, 5)]
+    events = spark.createDataFrame(rows, "id int, key string, event_time timestamp, n int")
+    found = history.add_totals_before(events, "key", ("n",)).collect()
+    assert {r["id"]: r["n"] for r in found} == {1: 0, 2: 0, 3: 11, 4: 111, 5: 0, 6: None}
