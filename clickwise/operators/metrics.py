@@ -9,7 +9,7 @@ up a position.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickwise.operators.ranking import CLICK_COLUMN, ranking_window, with_click_column
@@ -73,6 +73,27 @@ def display_ap(scored: DataFrame, k: int = 12, ascending: bool = False,
                       k, keys, with_rows)
 
 
+def list_ap(items: Column, scorer: int, k: int = 12) -> Column:
+    """AP@k of one display from the list of its rows, each a struct of ad_id,
+    click (1 or 0) and scores, ranked by the score at index ``scorer``."""
+    if k < 1:
+        raise ValueError("k must be positive")
+    ranked = F.slice(F.array_sort(F.transform(items, lambda row: F.struct(
+        (-row["scores"][scorer]).alias("order"), row["ad_id"].alias("ad_id"),
+        (-row["click"]).alias("unclicked")))), 1, k)
+
+    def add(so_far: Column, row: Column) -> Column:
+        place = so_far["place"] + 1
+        hit = (row["unclicked"] == -1) & ~row["ad_id"].eqNullSafe(so_far["ad_id"])
+        hits = so_far["hits"] + hit.cast("int")
+        return F.struct(place.alias("place"), hits.alias("hits"), row["ad_id"].alias("ad_id"),
+                        (so_far["total"] + F.when(hit, hits / place).otherwise(0.0)).alias("total"))
+    start = F.struct(F.lit(0).alias("place"), F.lit(0).alias("hits"),
+                     F.lit(None).cast("bigint").alias("ad_id"), F.lit(0.0).alias("total"))
+    clicks = F.aggregate(items, F.lit(0), lambda total, row: total + row["click"])
+    return F.when(clicks > 0, F.aggregate(ranked, start, add)["total"] / F.least(clicks, F.lit(k))).otherwise(0.0)
+
+
 def mean_ap(ap: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """n_displays and map_at_k, the unweighted mean AP (NULL if none).
 

@@ -26,6 +26,7 @@ from clickwise.operators.metrics import (
     display_ap,
     display_precision,
     display_totals,
+    list_ap,
     mean_ap,
 )
 from clickwise.operators.platform_ctr import add_platform, attach_platform_scores, platform_ctr
@@ -142,11 +143,9 @@ def evaluate_many(valid: DataFrame, ad_values: DataFrame, scorers: dict, key: st
     and ``scorers`` maps each key value to a score expression over them
     (NULL scores count as 0).  Every key gets a row, with 0 displays and a
     NULL metric when there is nothing to rank.  The validation rows are joined to
-    ``ad_values`` once and shuffled by display once; only then is each row
-    repeated per scorer, so the shuffle carries one copy of each row, and
-    the hash partitioning by display already serves the ranking window on
-    (key, display_id).  Click totals do not depend on the scorer and come
-    from the validation rows once.
+    ``ad_values`` once, shuffled by display once and gathered into one list per
+    display, which every scorer ranks in turn.  So a task never holds a copy of
+    its rows per scorer.
     """
     found = mean_ap(display_ap_of_many(valid, ad_values, scorers, key, k, hot), by=(key,))
     names = valid.sparkSession.range(1).select(
@@ -160,15 +159,15 @@ def display_ap_of_many(valid: DataFrame, ad_values: DataFrame, scorers: dict, ke
     """(key, display_id, ap) of every scorer; see ``evaluate_many``."""
     joined = salted_join(valid.select("display_id", "ad_id", "clicked"), ad_values,
                          ["ad_id"], "left", salt_columns=["display_id"], hot=hot)
-    choices = F.array(*[F.struct(F.lit(name).alias(key), expr.cast("double").alias("score"))
-                        for name, expr in scorers.items()])
-    spread = (joined.repartition("display_id")
-              .select("display_id", "ad_id", "clicked", F.explode(choices).alias("_s"))
-              .select(F.col(f"_s.{key}").alias(key), "display_id", "ad_id", "clicked",
-                      F.coalesce(F.col("_s.score"), F.lit(0.0)).alias("score")))
-    precision = display_precision(spread, k, keys=(key, "display_id"))
-    totals = display_totals(valid.select("display_id", "clicked"))
-    return combine_ap(totals, precision, k, (key, "display_id"))
+    scores = F.array(*[F.coalesce(expr.cast("double"), F.lit(0.0)) for expr in scorers.values()])
+    items = (joined.repartition("display_id")
+             .select("display_id", F.struct("ad_id", click_flag().alias("click"),
+                                            scores.alias("scores")).alias("_item"))
+             .groupBy("display_id").agg(F.collect_list("_item").alias("_items")))
+    found = F.array(*[F.struct(F.lit(name).alias(key), list_ap(F.col("_items"), i, k).alias("ap"))
+                      for i, name in enumerate(scorers)])
+    return (items.select("display_id", F.explode(found).alias("_found"))
+            .select(F.col(f"_found.{key}").alias(key), "display_id", F.col("_found.ap").alias("ap")))
 
 
 REG_SWEEP = [0, 1, 2, 5, 10, 20, 50, 100, 200]
