@@ -23,7 +23,8 @@ def enriched_impressions(impressions: DataFrame, display_log: DataFrame,
 
     Repeated rows stay; whatever is not known is NULL.  Page attributes are
     added to the displays and landing-page attributes to the ads first, so the
-    impressions themselves are joined only twice.
+    impressions themselves are joined only twice: to the ads while they are narrow,
+    then to the displays, whose text is never sent once per impression.
     """
     documents = doc_meta.where(F.col("document_id").isNotNull())
 
@@ -38,8 +39,9 @@ def enriched_impressions(impressions: DataFrame, display_log: DataFrame,
     ads = (catalog_rows(promoted_ads).withColumnRenamed("document_id", "landing_document_id")
            .join(described("landing"), "landing_document_id", "left"))
     rows = valid_rows(impressions).select("display_id", "ad_id", "clicked")
-    return (salted_join(rows.join(displays, "display_id", "left"), ads, ["ad_id"], "left",
-                        salt_columns=["display_id"], hot=hot_keys(rows, ["ad_id"]))
+    return (salted_join(rows, ads, ["ad_id"], "left", salt_columns=["display_id"],
+                        hot=hot_keys(rows, ["ad_id"]))
+            .join(displays, "display_id", "left")
             .select("display_id", "ad_id", "clicked", "uuid", "event_time", "platform",
                     "geo_location", "page_document_id", "page_source_id", "page_publisher_id",
                     "landing_document_id", "campaign_id", "advertiser_id", "landing_source_id",
