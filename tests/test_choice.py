@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from clickwise.operators.choice import choice_strengths
+from clickwise.operators.choice import _block_shares, choice_strengths
 from clickwise.operators.sampling import split_train_valid
 from clickwise.plans import ranking_jobs
 from clickwise.sources import SCHEMAS, load_impressions
@@ -53,6 +54,20 @@ def test_beating_a_strong_ad_counts_more(spark):
     assert found[9]["strength"] == found[8]["strength"] == 1 and found[1]["wins"] == 70
 
 
+def test_a_block_sends_each_ad_once(spark, sf0001):
+    # 1,000 displays of ads 7 and 9, one click each: the sums are 1,000 / (1 + 3).
+    displays = pa.table({"ads": [[7, 9]] * 1000, "clicks": [1] * 1000})
+    strengths = pa.table({"ad_id": [9, 7], "strength": [1.0, 3.0]})
+    assert _block_shares(displays, strengths).to_pydict() == {"ad_id": [9, 7], "share": [250.0, 250.0]}
+
+    train, _ = split_train_valid(load_impressions(spark, sf0001))
+    few, many = ({r["ad_id"]: (r["wins"], r["strength"]) for r in choice_strengths(
+        train, block_choices=size).collect()} for size in (10 ** 6, 200))
+    assert few.keys() == many.keys()
+    for ad, (wins, strength) in few.items():
+        assert many[ad] == (wins, pytest.approx(strength, rel=1e-9))
+
+
 def test_ranking_by_strength_and_empty_log(spark, sf0001):
     result = ranking_jobs.evaluate_choice_ranking(spark, sf0001).first()
     assert result["n_displays"] > 0 and 0.3 < result["map_at_k"] < 1
