@@ -28,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,6 +43,8 @@ SAMPLE_SHARE = 0.1
 FILTER_BITS = 2 ** 26
 # Hashes are cut to so many bits before the shuffle, which makes it smaller.
 HASH_BITS = 40
+# The low bits of a hash that pass the shuffle one by one; hashes share a row by the others.
+LOW_BITS = 30
 # UTF-8 bytes of text counted together in a task.
 BLOCK_BYTES = 3_000_000
 # Occurrences of phrases that a task sums up before it passes them on.
@@ -53,7 +56,7 @@ BREAK = b"\xff"
 TEXT_BYTES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\v\f\r",
                              b"abcdefghijklmnopqrstuvwxyz " + BREAK * 10)
 
-HASHES = "hash bigint, count bigint"
+HASHES = "part int, hashes array<int>, counts array<int>"
 COUNTS = "lang string, phrase string, n_words int, count bigint"
 
 # A phrase's score is this many times its count over the summed counts of its parts.
@@ -164,9 +167,14 @@ def _count_hashes(longest: int, proposed=None, counted=None):
             occurrences.sort()
             starts = np.flatnonzero(np.diff(occurrences, prepend=~occurrences[:1]))
             hashes, counts = occurrences[starts], np.diff(starts, append=len(occurrences))
+            parts = hashes >> np.uint64(LOW_BITS)
+            firsts = np.flatnonzero(np.diff(parts, prepend=~parts[:1]))
+            offsets = pa.array(np.append(firsts, len(parts)), pa.int32())
+            low = (hashes & np.uint64(2 ** LOW_BITS - 1)).astype(np.int32)
             return pa.RecordBatch.from_arrays(
-                [pa.array(hashes.view(np.int64)), pa.array(counts.astype(np.int64))],
-                names=["hash", "count"])
+                [pa.array(parts[firsts].astype(np.int32)), pa.ListArray.from_arrays(offsets, low),
+                 pa.ListArray.from_arrays(offsets, counts.astype(np.int32))],
+                names=["part", "hashes", "counts"])
 
         for block in _blocks(batches):
             waiting += _occurrences(block, longest, proposed and proposed.value,
@@ -178,6 +186,17 @@ def _count_hashes(longest: int, proposed=None, counted=None):
     return run
 
 
+def _frequent_hashes(least: int):
+    """The rows of HASHES of one part to the hashes with ``least`` occurrences."""
+    def run(rows: pa.Table) -> pa.Table:
+        counts = pa.table([pc.list_flatten(rows["hashes"]), pc.list_flatten(rows["counts"])],
+                          ["hash", "count"])
+        sums = counts.group_by("hash", use_threads=False).aggregate([("count", "sum")])
+        low = sums.filter(pc.field("count_sum") >= least)["hash"].to_numpy().astype(np.int64)
+        return pa.table({"hash": low + (rows["part"][0].as_py() << LOW_BITS)})
+    return run
+
+
 def _count_phrases(longest: int, frequent):
     """Arrow batches of (lang, text) to rows of COUNTS, by block: the phrases in the
     broadcast bitmap ``frequent``, and all words of each language as a row
@@ -243,8 +262,8 @@ def frequent_phrases(documents: DataFrame, min_count: int = MIN_COUNT, longest:
 
     def frequent_in(rows: DataFrame, least: int, length: int, *bitmaps: np.ndarray) -> np.ndarray:
         run = _count_hashes(length, *map(spark.sparkContext.broadcast, bitmaps))
-        return _bitmap(rows.mapInArrow(run, HASHES).groupBy("hash")
-                       .agg(F.sum("count").alias("count")).where(F.col("count") >= least))
+        return _bitmap(rows.mapInArrow(run, HASHES).groupBy("part")
+                       .applyInArrow(_frequent_hashes(least), "hash bigint"))
 
     # What the sample misses costs less to find later than rare phrases to count.
     proposed = frequent_in(sample, max(2, round(min_count * sample_share)), longest - 1)

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from clickwise.llm import phrase_mining
@@ -70,3 +71,16 @@ def test_phrases_match_plain_counts(spark, rows, monkeypatch, share):
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id bigint, lang string, text string")
     assert phrase_mining.collocations(docs).count() == 0
+
+
+def test_counted_hashes_share_rows():
+    words = [f"w{i}" for i in range(20_000)] + ["w7"] * 3
+    texts = pa.record_batch({"lang": ["en"], "text": [" ".join(words)]})
+    rows = pa.Table.from_batches(phrase_mining._count_hashes(1)([texts]))
+    assert rows.num_rows <= 2 ** (phrase_mining.HASH_BITS - phrase_mining.LOW_BITS)
+
+    def frequent(least):
+        return [h for i in range(rows.num_rows)
+                for h in phrase_mining._frequent_hashes(least)(rows.slice(i, 1))["hash"].to_pylist()]
+    assert len(set(frequent(1))) == 20_000 and len(frequent(4)) == 1 and not frequent(5)
+    assert set(frequent(4)) < set(frequent(1)) and max(frequent(1)) < 2 ** phrase_mining.HASH_BITS
