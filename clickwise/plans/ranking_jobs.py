@@ -14,8 +14,7 @@ from clickwise.operators import choice, ranking, sampling
 from clickwise.operators.ctr import ad_counts as count_ads
 from clickwise.operators.ctr import attach_scores
 from clickwise.operators.ctr import smoothed_ctr as smoothed_ctr_op
-from clickwise.operators.metrics import display_ap as display_average_precision
-from clickwise.operators.metrics import mean_ap
+from clickwise.operators.metrics import combine_ap, display_precision, display_totals, mean_ap
 from clickwise.operators.platform_ctr import add_platform, platform_ctr
 from clickwise.operators.sampling import DEFAULT_SEED
 from clickwise.plans import evaluation
@@ -154,9 +153,10 @@ def evaluate_choice_ranking(spark: SparkSession, data_dir: str, fraction: float
     """MAP@k of ranking held-out displays by choice strength; unseen ads score 1."""
     _, valid = sampling.split_train_valid(load_impressions(spark, data_dir), 1.0, fraction, seed)
     strengths = ad_choice_strengths(spark, data_dir, fraction, seed, reg)
-    scored = attach_scores(valid.select("display_id", "ad_id", "clicked"), strengths, "strength",
-                           default=1.0)
-    return mean_ap(display_average_precision(scored, k))
+    rows = valid.select("display_id", "ad_id", "clicked")
+    precision = display_precision(attach_scores(rows, strengths, "strength", default=1.0), k)
+    # The click totals need no scores, so they are taken from the rows themselves.
+    return mean_ap(combine_ap(display_totals(rows), precision, k, ("display_id",)))
 
 
 def ad_ctr_by_platform(spark: SparkSession, data_dir: str, fraction: float = 0.2,

@@ -73,3 +73,12 @@ def test_ranking_by_strength_and_empty_log(spark, sf0001):
     assert result["n_displays"] > 0 and 0.3 < result["map_at_k"] < 1
     empty = load_impressions(spark, sf0001).where(F.lit(False))
     assert choice_strengths(empty).count() == 0
+
+
+def test_held_out_rows_meet_the_strengths_once(spark, sf0001, monkeypatch):
+    strengths = spark.createDataFrame([(1, 0, 2.0)], "ad_id bigint, wins bigint, strength double")
+    monkeypatch.setattr(ranking_jobs.choice, "choice_strengths", lambda rows, reg: strengths)
+    result = ranking_jobs.evaluate_choice_ranking(spark, sf0001)
+    plan = result._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join LeftOuter" in line and "_salt" in line]
+    assert len(joins) == 1 and result.first()["n_displays"] > 0
