@@ -2,35 +2,42 @@
 
 Two ads are as similar as their clickers overlap: common clickers over the
 clickers of at least one.  Listing all pairs of ads of every viewer would cost
-the square of a robot's clicks.  The exact nearest ``n`` come from three sets of
+the square of a robot's clicks, and moving the pairs between tasks would cost far
+more than moving the clicks.  The exact nearest ``n`` come from three sets of
 candidates that stay small.
 
-Where two ads have exactly the viewers C in common, the similarity depends on C
-and their sizes only.  Among all ads that hold C, the ``n`` + 1 smallest (ties by
-id) then leave no room for a larger one.  So short lists suffice for
-
-1. pairs that share only *core* viewers, the few most active of all: one list
-   per set of core viewers;
-2. pairs that share one other viewer, and maybe core viewers: one list per viewer
-   and set of core viewers.
-
-3. Pairs that share two or more other viewers are listed through the shared
-   viewers, without each ad's most active one: two shared viewers cannot both
-   be it.  So a viewer with very many clicks pairs only ads that an even more
-   active one clicked too.
+1. Pairs that share only *core* viewers, the few most active of all.  Their
+   similarity depends on the set of common core viewers and the ads' sizes only.
+   Among all ads that hold such a set, the ``n`` + 1 smallest (ties by id) leave no
+   room for a larger one, so one short list per set of core viewers suffices.
+2. Pairs that share other viewers.  The ads are cut into blocks.  A viewer's list of
+   clicked ads goes once to each block with one of them, where one task counts the
+   common clickers of the block's ads and keeps the nearest ``n`` of each.
+3. Pairs of *popular* ads, the few with the most clickers.  A block would receive
+   the lists of too many viewers for such an ad, so it is in none: the blocks of the
+   other ads find its neighbours, and the few pairs of popular ads are counted apart.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickwise.operators.coclick_counts import FOUND, nearest_in_block
 from clickwise.operators.factorization import user_ad_clicks
 from clickwise.operators.sampling import valid_rows
 from clickwise.sources.sinks import persist_table, persist_tables
 
 # Sets of core viewers are few because these are: 2 ** 8 at most.
 CORE_VIEWERS = 8
+POPULAR_ADS = 64
+# Clicks on the ads of a block, about: one task holds the lists of their viewers in
+# memory.  There are always some blocks, to use several tasks.
+BLOCK_CLICKS, LEAST_BLOCKS = 250_000, 32
+# Partitions per block, so that few blocks share one.
+SPREAD = 2
 
 
 def ad_clickers(impressions: DataFrame, display_log: DataFrame) -> DataFrame:
@@ -49,6 +56,10 @@ def _as_neighbor(ads: DataFrame) -> DataFrame:
                                    "core": "neighbor_core"})
 
 
+def _similarity(size: F.Column, neighbor_size: F.Column, common: F.Column) -> F.Column:
+    return common / (size + neighbor_size - common)
+
+
 def _common_core() -> F.Column:
     return F.bit_count(F.col("core").bitwiseAND(F.col("neighbor_core")))
 
@@ -57,47 +68,53 @@ PAIR = ["ad_id", "size", "neighbor_id", "neighbor_size"]
 
 
 def _core_pairs(ads: DataFrame, n: int) -> DataFrame:
-    """Candidates that share core viewers.  Everything here but ``ads`` has at
-    most one row per set, or pair of sets, of core viewers and place in a list."""
+    """Each ad's nearest ``n`` by the core viewers alone.  Everything here but ``ads``
+    has at most one row per set, or pair of sets, of core viewers and place in a list."""
     with_core = ads.where(F.col("core") > 0)
     sets = with_core.select("core").distinct()
     neighbors = _as_neighbor(_smallest(with_core, ["core"], n + 1))
     pairs = sets.join(F.broadcast(neighbors), _common_core() > 0).withColumn("common", _common_core())
     order = Window.partitionBy("core", "common").orderBy("neighbor_size", "neighbor_id")
-    lists = pairs.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= n + 1)
-    return with_core.join(F.broadcast(lists), "core").select(*PAIR, "common")
-
-
-def _single_pairs(clicks: DataFrame, n: int) -> DataFrame:
-    """Candidates that share a viewer outside the core."""
-    entries = clicks.select("uuid", "ad_id", "size", "core")
-    neighbors = _as_neighbor(_smallest(entries, ["uuid", "core"], n + 1))
-    return entries.join(neighbors, "uuid").select(*PAIR, (_common_core() + 1).alias("common"))
-
-
-def _multiple_pairs(clicks: DataFrame) -> DataFrame:
-    """Pairs that share two or more viewers outside the core, with the exact
-    number of common viewers; some sharing one are among them."""
-    entries = clicks.where(F.col("uuid") != F.col("top")).select("uuid", "ad_id", "size", "core", "top")
-    others = _as_neighbor(entries).withColumnRenamed("top", "neighbor_top")
-    pairs = (entries.join(others, "uuid").where(F.col("ad_id") < F.col("neighbor_id"))
-             .groupBy(*PAIR, "core", "neighbor_core", "top", "neighbor_top")
-             .agg(F.count(F.lit(1)).alias("shared")))
-    # Each ad's most active viewer was left out: look it up at the other ad.
-    clicked = clicks.select("ad_id", "uuid", F.lit(1).alias("_hit"))
-    for ad, viewer, hit in (("ad_id", "neighbor_top", "_one"), ("neighbor_id", "top", "_other")):
-        pairs = pairs.join(clicked.select(F.col("ad_id").alias(ad), F.col("uuid").alias(viewer),
-                                          F.col("_hit").alias(hit)), [ad, viewer], "left")
-    tops = F.when(F.col("top") == F.col("neighbor_top"), 1).otherwise(
-        F.coalesce("_one", F.lit(0)) + F.coalesce("_other", F.lit(0)))
-    found = pairs.select(*PAIR, (F.col("shared") + tops + _common_core()).alias("common"))
-    turned = found.select(F.col("neighbor_id").alias("ad_id"), F.col("neighbor_size").alias("size"),
-                          F.col("ad_id").alias("neighbor_id"), F.col("size").alias("neighbor_size"),
-                          "common")
-    return found.unionByName(turned)
-
-
-def also_clicked_ads(clickers: DataFrame, n: int = 10, core_viewers: int = CORE_VIEWERS) -> DataFrame:
+    lists = (pairs.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= n + 1)
+             .groupBy("core").agg(F.collect_list(F.struct("neighbor_id", "neighbor_size", "common")).alias("_near")))
+
+    def scored(other: F.Column) -> F.Column:
+        return F.struct((-_similarity(F.col("size"), other["neighbor_size"], other["common"])).alias("_far"),
+                        other["neighbor_id"].alias("neighbor_id"),
+                        other["neighbor_size"].alias("neighbor_size"), other["common"].alias("common"))
+    others = F.filter("_near", lambda other: other["neighbor_id"] != F.col("ad_id"))
+    nearest = F.slice(F.array_sort(F.transform(others, scored)), 1, n)
+    return (with_core.join(F.broadcast(lists), "core")
+            .select("ad_id", "size", F.inline(nearest)).select(*PAIR, "common"))
+
+
+def _block_pairs(clicks: DataFrame, blocks: int, popular: list[int], n: int) -> DataFrame:
+    """Each ad's nearest ``n`` that share a viewer outside the core, and for popular
+    ads the nearest ``n`` of each block."""
+    block = F.pmod(F.xxhash64("ad_id"), F.lit(blocks)).cast("int").alias("block")
+    # Dealt by viewer first, so that both groupings and their join need no further shuffle.
+    dealt = clicks.repartition("uuid")
+    lists = (dealt.groupBy("uuid").agg(F.collect_list(F.struct("ad_id", "size", "core")).alias("_all"))
+             .where(F.size("_all") > 1))
+    own = (dealt.where(~F.col("ad_id").isin(popular)).groupBy("uuid", block)
+           .agg(F.collect_list("ad_id").alias("own")))
+    viewers = own.join(lists, "uuid").select(
+        "block", "own", F.col("_all.ad_id").alias("ads"), F.col("_all.size").alias("sizes"),
+        F.col("_all.core").alias("cores"))
+    return (viewers.repartition(blocks * SPREAD, "block").groupBy("block")
+            .applyInArrow(nearest_in_block(n, popular), FOUND))
+
+
+def _popular_pairs(clicks: DataFrame, popular: list[int]) -> DataFrame:
+    """All pairs of popular ads that share a viewer outside the core."""
+    entries = clicks.where(F.col("ad_id").isin(popular))
+    return (entries.join(_as_neighbor(entries), "uuid").where(F.col("ad_id") != F.col("neighbor_id"))
+            .groupBy(*PAIR, "core", "neighbor_core").agg(F.count(F.lit(1)).alias("shared"))
+            .select(*PAIR, (F.col("shared") + _common_core()).cast("int").alias("common")))
+
+
+def also_clicked_ads(clickers: DataFrame, n: int = 10, core_viewers: int = CORE_VIEWERS,
+                     popular_ads: int = POPULAR_ADS, block_clicks: int = BLOCK_CLICKS) -> DataFrame:
     """(ad_id, rank, neighbor_id, common, similarity): the ``n`` ads whose clickers
     overlap most with an ad's own, ties by smaller id.
 
@@ -110,25 +127,23 @@ def also_clicked_ads(clickers: DataFrame, n: int = 10, core_viewers: int = CORE_
         raise ValueError("there may be 0 to 16 core viewers")
     spark = clickers.sparkSession
     clickers = persist_table(spark, "ad-clickers", clickers)
-    activity = clickers.groupBy("uuid").agg(F.count(F.lit(1)).alias("ads"))
-    most_active = activity.orderBy(F.col("ads").desc(), "uuid").limit(core_viewers)
+    most_active = (clickers.groupBy("uuid").agg(F.count(F.lit(1)).alias("ads"))
+                   .orderBy(F.col("ads").desc(), "uuid").limit(core_viewers))
     bit = F.expr("shiftleft(1, row_number() over (order by uuid) - 1)")
     core = F.broadcast(most_active.select("uuid", bit.alias("_bit")))
-    marked = clickers.join(core, "uuid", "left")
-    outside = (marked.where(F.col("_bit").isNull()).select("ad_id", "uuid")
-               .join(activity, "uuid"))
-    tops = outside.groupBy("ad_id").agg(F.max(F.struct("ads", "uuid")).alias("_top"))
-    ads = (marked.groupBy("ad_id").agg(F.count(F.lit(1)).alias("size"),
-                                       F.coalesce(F.sum("_bit"), F.lit(0)).cast("int").alias("core"))
-           .join(tops, "ad_id", "left").select("ad_id", "size", "core", F.col("_top.uuid").alias("top")))
-    stored = persist_tables(spark, "also-clicked", {"ads": ads})["ads"]
-    clicks = persist_table(spark, "also-clicked", outside.select("ad_id", "uuid").join(stored, "ad_id"))
-    candidates = (_core_pairs(stored.drop("top"), n).unionByName(_single_pairs(clicks, n))
-                  .unionByName(_multiple_pairs(clicks)).where(F.col("ad_id") != F.col("neighbor_id")))
-    # Short lists may count too few common clickers; the largest count holds.
-    pairs = candidates.groupBy(*PAIR).agg(F.max("common").cast("bigint").alias("common"))
-    similarity = F.col("common") / (F.col("size") + F.col("neighbor_size") - F.col("common"))
+    marked = persist_table(spark, "also-clicked", clickers.join(core, "uuid", "left"), "marked")
+    ads = persist_table(spark, "also-clicked", marked.groupBy("ad_id").agg(
+        F.count(F.lit(1)).cast("int").alias("size"),
+        F.coalesce(F.sum("_bit"), F.lit(0)).cast("int").alias("core")), "ads")
+    popular = [row["ad_id"] for row in ads.orderBy(F.col("size").desc(), "ad_id").limit(popular_ads).collect()]
+    clicks = marked.where(F.col("_bit").isNull()).select("ad_id", "uuid").join(ads, "ad_id")
+    blocks = max(LEAST_BLOCKS, math.ceil(marked.count() / block_clicks))
+    candidates = (_core_pairs(ads, n).unionByName(_block_pairs(clicks, blocks, popular, n))
+                  .unionByName(_popular_pairs(clicks, popular)))
+    # Core viewers alone may count too few common clickers; the largest count holds.
+    pairs = (candidates.repartition("ad_id").groupBy(*PAIR)
+             .agg(F.max("common").cast("bigint").alias("common")))
     order = Window.partitionBy("ad_id").orderBy(F.col("similarity").desc(), "neighbor_id")
-    return (pairs.withColumn("similarity", similarity)
+    return (pairs.withColumn("similarity", _similarity(F.col("size"), F.col("neighbor_size"), F.col("common")))
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= n)
             .select("ad_id", "rank", "neighbor_id", "common", "similarity"))
